@@ -6,6 +6,7 @@ Both are null for a field that is null or missing. Every reader gives null for a
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,19 +27,26 @@ def _entirely(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
-def _if_shaped(text: Column, pattern: str) -> Column:
-    return F.regexp_substr(text, F.lit(_entirely(pattern)))
+def _if_shaped(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of `pattern` if that matches the whole text, else null. The text is evaluated only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(_entirely(pattern)), group), 0)
 
 
 def _json_of(field: Column) -> Column:
     return F.when(~field["quoted"], field["text"])
 
 
+def _wrapper_pattern(wrappers: Sequence[str], content: str = _SCALAR) -> str:
+    """A wrapper around a scalar. Group 1 is its name and group 2 its value, the last if the name repeats."""
+    names = "|".join(map(re.escape, wrappers))
+    return rf'\{{"({names})":(?:(?:{_SCALAR}),"\1":)*?({content})\}}'
+
+
 def _unwrap(field: Column, *wrappers: str, content: str = _SCALAR) -> Column:
-    """What a wrapper holds, as text, if it has the shape `content`. Of a repeated member, the last."""
-    name = "|".join(map(re.escape, wrappers))
-    wrapper = _entirely(rf'\{{("(?:{name})":)(?:(?:{_SCALAR}),\1)*+({content})\}}')
-    return F.get_json_object(F.regexp_extract(_json_of(field), wrapper, 2), "$")
+    """What a wrapper holds, as text, if it has the shape `content`."""
+    value = _if_shaped(_json_of(field), _wrapper_pattern(wrappers, content), 2)
+    has_escapes = field["text"].contains("\\")
+    return F.when(has_escapes, F.get_json_object(value, "$")).otherwise(F.btrim(value, F.lit('"')))
 
 
 def string_of(field: Column) -> Column:
@@ -82,12 +90,16 @@ def key_of(field: Column) -> Column:
 def kind_of(field: Column) -> Column:
     """The JSON type of a field that is present; a wrapper goes by its member's name."""
     text = field["text"]
-    members = F.array_join(F.array_distinct(F.json_object_keys(text)), ",")
-    wrapper = F.when(text.startswith('{"$'), _if_shaped(members, "|".join(map(re.escape, WRAPPERS))))
+    names = F.array_join(F.array_distinct(F.json_object_keys(text)), ",")
+    # The pattern is the quick way, and covers all wrappers but those around an object or array.
+    wrapper = F.coalesce(
+        _if_shaped(text, _wrapper_pattern(WRAPPERS), 1), _if_shaped(names, "|".join(map(re.escape, WRAPPERS)))
+    )
     return (
         F.when(text.isNull(), "null")
         .when(field["quoted"], "string")
-        .when(text.startswith("{"), F.coalesce(wrapper, F.lit("object")))
+        .when(text.startswith('{"$'), F.coalesce(wrapper, F.lit("object")))
+        .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
         .when(text.rlike(_entirely(_INTEGER)), "integer")

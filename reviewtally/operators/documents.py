@@ -18,8 +18,6 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _READER_OPTIONS = {"allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false"}
 
-# Text that the reader could have made of a value that is not a string.
-_UNQUOTED_SHAPE = r'\A(?:[\[{"]|(?:true|false|-?\d[-.\dE]*+)\z)'
 _ANY_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _STRING_MARK = ":"
 
@@ -45,21 +43,40 @@ def _quote_numbers(line: Column) -> Column:
     return F.regexp_replace(line, up_to_number, '$1"$2"')
 
 
-def _is_doubtful(line: Column, text: Column) -> Column:
-    """Whether a field needs the second reading.
+def _looks_like_object(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
 
-    An integer or an object is beyond doubt if the line holds no string that begins in the same way,
+
+def _may_be_unquoted(text: Column) -> Column:
+    """Whether the reader could have made this text of a value that is not a string."""
+    first = F.substring(text, 1, 1)
+    is_number = first.between("-", "9") & text.rlike(r"\A-?\d[-.\dE]*+\z")
+    return _looks_like_object(text) | first.isin("[", '"') | is_number | text.isin("true", "false")
+
+
+def _is_doubtful(line: Column, texts: Sequence[Column]) -> Column:
+    """Whether any of a line's fields needs the second reading.
+
+    An object or an integer is beyond doubt if the line holds no string that ends in the same way,
     and no escape that could hide one.
     """
-    start = F.regexp_extract(text, r"\A(?:\{|-?[1-9]\d*+\z)", 0)
-    could_be_string = reduce(or_, (line.contains(F.concat(F.lit(quote), start)) for quote in "\"'"))
-    return text.rlike(_UNQUOTED_SHAPE) & ((start == "") | could_be_string | line.contains("\\u00"))
+
+    def has_string_ending(end: Column) -> Column:
+        quoted = [line.contains(F.concat(end, F.lit(quote))) for quote in "\"'"]
+        return reduce(or_, quoted, line.contains("\\u00"))
+
+    def is_doubtful_scalar(text: Column) -> Column:
+        is_integer = text.rlike(r"\A-?[1-9]\d*+\z")
+        return ~_looks_like_object(text) & _may_be_unquoted(text) & (~is_integer | has_string_ending(text))
+
+    doubtful_object = reduce(or_, map(_looks_like_object, texts)) & has_string_ending(F.lit("}"))
+    return reduce(or_, map(is_doubtful_scalar, texts), doubtful_object)
 
 
 def _field(text: Column, marked: Column) -> Column:
     return F.struct(
         F.when(marked.rlike(r"\A[-\d]"), marked).otherwise(text).alias("text"),
-        F.coalesce(marked.startswith(_STRING_MARK), ~text.rlike(_UNQUOTED_SHAPE)).alias("quoted"),
+        F.coalesce(marked.startswith(_STRING_MARK), ~_may_be_unquoted(text)).alias("quoted"),
     )
 
 
@@ -72,7 +89,7 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     line = F.col("raw_line")
     shape = StructType([StructField(name, StringType()) for name in names])
     first, second = F.col("_first"), F.col("_second")
-    doubtful = reduce(or_, (_is_doubtful(line, first[name]) for name in names))
+    doubtful = _is_doubtful(line, [first[name] for name in names])
     reread = F.get(_read(_quote_numbers(_mark_strings(line)), shape), 0)
     parsed = F.struct(
         first.isNotNull().alias("is_document"),
@@ -95,19 +112,22 @@ def documents(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def document_members(lines: DataFrame) -> DataFrame:
     """One row per document and top-level name in it, with `field_name` and `field`.
 
-    A number keeps its kind, integer or not, but may be respelt.
+    The field is good for telling its kind. Numbers may be respelt, and strings inside objects are marked.
     """
     members = _read(_mark_strings(F.col("raw_line")), MapType(StringType(), StringType()))
-    names, text = F.map_keys("_members"), F.col("_text")
-    newest_first = F.array_position(F.reverse(names), F.col("field_name")).cast("int")
-    quoted = text.startswith(_STRING_MARK)
-    field = F.struct(
-        F.when(quoted, F.substr(text, F.lit(2))).otherwise(text).alias("text"), quoted.alias("quoted")
+    entries, text = F.map_entries("_members"), F.col("_text")
+    names = F.map_keys("_members")
+    last_of_each = F.filter(
+        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"])
     )
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    quoted = text.startswith(_STRING_MARK)
+    content = F.when(quoted, F.substr(text, F.lit(2))).otherwise(text)
     return (
         lines.withColumn("_read", members)
         .withColumn("_members", _sole_object(F.col("_read")))
-        .withColumn("field_name", F.explode(F.array_distinct(names)))
-        .withColumn("_text", F.element_at(F.map_values("_members"), -newest_first))
-        .select(*lines.columns, "field_name", field.alias("field"))
+        .withColumn("_entries", F.when(has_repeats, last_of_each).otherwise(entries))
+        .select(*lines.columns, F.inline_outer("_entries").alias("field_name", "_text"))
+        .where(F.col("field_name").isNotNull())
+        .select(*lines.columns, "field_name", F.struct(content.alias("text"), quoted.alias("quoted")).alias("field"))
     )

@@ -1,12 +1,20 @@
 """Graph algorithms as repeated joins. Every step is saved, and no step gathers a node's edges in one task."""
 
+from collections import defaultdict, deque
 from functools import reduce
+from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtally.folders import checkpointed
+from reviewtally.operators import ordering
 from reviewtally.operators.lookups import Lookup
+from reviewtally.operators.ranking import count_by
+
+# Finding the components of a graph costs about as much as this many hops.
+_HOPS_PER_SPLIT = 8
 
 
 def _follow(rows: DataFrame, column: str, parents: Lookup) -> DataFrame:
@@ -35,18 +43,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges)
     parents = _parents(edges, seed=0)
     components = parents.rows.toDF("node", "component")
-    passes = 1
-    while True:
+    for seed in count(1):
         merged = _follow(_follow(edges, "node", parents), "peer", parents).where("node != peer")
         undirected = merged.select(F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer"))
         edges = checkpointed(undirected.distinct())
         if edges.isEmpty():
-            return components
-        parents = _parents(edges, seed=passes)
+            break
+        parents = _parents(edges, seed)
         components = _follow(components, "component", parents)
         if not parents.is_small:
             components = checkpointed(components)
-        passes += 1
+    return components
 
 
 def nearest_labels(members: DataFrame) -> DataFrame:
@@ -54,6 +61,9 @@ def nearest_labels(members: DataFrame) -> DataFrame:
 
     Returns each unlabelled node that can reach a labelled one, with the fewest `hops` and the smallest
     `label` at that distance. Labels travel from node to link to node, so no group is expanded into pairs.
+
+    Each hop is a set of joins, which suits a large, tangled graph but not a long chain. So every few hops,
+    the components that have become small enough are split off and finished in a task each.
     """
 
     def smallest_label(rows: DataFrame, key: str) -> Lookup:
@@ -62,11 +72,52 @@ def nearest_labels(members: DataFrame) -> DataFrame:
     members = checkpointed(members)
     waiting = members.where(F.col("label").isNull()).drop("label")
     links = smallest_label(members.where(F.col("label").isNotNull()), "link")
-    rings: list[DataFrame] = []
-    while True:
+    found: list[DataFrame] = []
+    for hops in count(1):
         reached = smallest_label(links.join_to(waiting), "node")
-        rings.append(reached.rows.withColumn("hops", F.lit(len(rings) + 1)))
+        found.append(reached.rows.withColumn("hops", F.lit(hops)))
         if not reached.count:
-            return reduce(lambda a, b: a.unionByName(b), rings)
+            break
         links = smallest_label(reached.join_to(waiting), "link")
         waiting = checkpointed(reached.join_to(waiting, "left_anti"))
+        if hops % _HOPS_PER_SPLIT == 0:
+            small, waiting = _split_off_small_components(waiting)
+            found.append(_search_each_component(links.join_to(small, "left"), hops))
+    return reduce(lambda a, b: a.unionByName(b), found)
+
+
+def _split_off_small_components(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `(link, node)` rows whose `component` fits one task, and all other rows."""
+    # A collision of hashes would only put two components into one task.
+    vertex = F.xxhash64("node", F.lit("node"))
+    edges = members.select(vertex.alias("node"), F.xxhash64("link", F.lit("link")).alias("peer"))
+    components = Lookup(connected_components(edges).toDF("_vertex", "component"), ["_vertex"])
+    placed = checkpointed(components.join_to(members.withColumn("_vertex", vertex)).drop("_vertex"))
+    sizes = count_by(placed, "component")
+    large = Lookup(sizes.where(F.col("n") > ordering.ONE_TASK_ROWS).drop("n"), ["component"])
+    return large.join_to(placed, "left_anti"), large.join_to(placed, "left_semi").drop("component")
+
+
+def _search_each_component(members: DataFrame, hops_so_far: int) -> DataFrame:
+    """Finish the search within each component. Rows have a `label` where their link has just been reached."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        nodes_of, links_of, frontier, found = defaultdict(list), defaultdict(list), set(), {}
+        for link, node, label in zip(*(rows[name].to_pylist() for name in ("link", "node", "label"))):
+            nodes_of[link].append(node)
+            links_of[node].append(link)
+            if label is not None:
+                frontier.add((label, link, hops_so_far + 1))
+        # Starting in order of label keeps every later ring in that order, so the first arrival is the smallest.
+        queue = deque(sorted(frontier))
+        while queue:
+            label, link, hops = queue.popleft()
+            for node in nodes_of.pop(link, ()):
+                if node not in found:
+                    found[node] = {"node": node, "label": label, "hops": hops}
+                    queue.extend((label, onward, hops + 1) for onward in links_of[node])
+        columns = [rows.field("node"), rows.field("label"), pa.field("hops", pa.int32())]
+        return pa.Table.from_pylist(list(found.values()), pa.schema(columns))
+
+    schema = members.select("node", "label").schema.add("hops", "integer")
+    return members.groupBy("component").applyInArrow(search, schema)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a call site for every column expression doubles the planning time of a trigger.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Ids that never expire outgrow the heap, so streaming state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtally import folders
+from reviewtally import folders, schemas
 
 
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -51,6 +51,11 @@ class TriggerLog(Table):
         self._write(rows, f"{self.path}/trigger={trigger}")
 
 
+def quarantine(spark: SparkSession, folder: str) -> TriggerLog:
+    """The lines that a streaming job rejected, each with its text and the reason."""
+    return TriggerLog(spark, folder, "quarantine", f"{schemas.FEED}, reason STRING")
+
+
 class PartitionedTable(Table):
     """A table with one subfolder per batch or day, each of which is replaced as a whole."""
 

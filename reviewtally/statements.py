@@ -11,7 +11,18 @@ from pathlib import Path
 
 _SHARED = Path(__file__).parent / "operators"
 # Views that any definition may use, each listed after the views it uses itself.
-_VIEWS = ("feed_members", "feed_documents", "brand_aliases", "title_brands", "dated_reviews", "rule_matches")
+_VIEWS = (
+    "feed_members",
+    "feed_documents",
+    "brand_aliases",
+    "every_brand",
+    "feed_brand_counts",
+    "title_brands",
+    "dated_reviews",
+    "rule_aliases",
+    "title_rules",
+    "title_links",
+)
 
 
 def statement_for(job: Callable) -> str | None:

@@ -38,8 +38,8 @@ def first_comments(spark: SparkSession, folder: str) -> TriggerLog:
 
 def start_first_comments(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
     """Append the first line of every comment id to `first_comments`, and every line that has no id."""
-    own_identity = F.when(F.col("comment_key") == NULL_KEY, F.col("line_id"))
-    firsts = first_arrivals(identified_lines(feed).withColumn("_own", own_identity), "comment_key", "_own")
+    lines, has_id = identified_lines(feed), F.col("comment_key") != NULL_KEY
+    firsts = first_arrivals(lines.where(has_id), "comment_key").unionByName(lines.where(~has_id))
     return start_job(firsts, folder, first_comments(feed.sparkSession, folder).write, interval, "update")
 
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally import schemas
 from reviewtally.functions.text import rank_line
 from reviewtally.operators.ordering import spread_groups
 from reviewtally.operators.ranking import add_up, rank
 from reviewtally.operators.tallies import Tally
 from reviewtally.sinks.displays import Sink, cached, console_preview, fan_out
-from reviewtally.sinks.tables import PartitionedTable, TriggerLog
+from reviewtally.sinks.tables import PartitionedTable, quarantine
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, start_job
 
 FAIL = "fail"
@@ -80,11 +79,6 @@ class Leaderboard(PartitionedTable):
         )
 
 
-def quarantine(spark: SparkSession, folder: str) -> TriggerLog:
-    """The lines that a job rejected, each with its text and the reason."""
-    return TriggerLog(spark, folder, "quarantine", f"{schemas.FEED}, reason STRING")
-
-
 def start_leaderboard(
     feed: DataFrame,
     folder: str,

@@ -1,7 +1,7 @@
 """The current title and time of every review: the stored ones, overlaid with what the feed has sent since.
 
 The starting table may be vast and a trigger small, so the start is never rewritten. The latest document
-per id is kept beside it, and reading joins the two. To fold them together, create a new store from the
+per id is kept beside it, and reading joins the two. To fold them together, start a new store from the
 current rows of the old one.
 """
 
@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally.folders import work_folder
+from reviewtally import folders
 from reviewtally.operators.tallies import MALFORMED, review_lines
 from reviewtally.sinks.displays import cached
-from reviewtally.sinks.tables import Table
+from reviewtally.sinks.tables import Table, quarantine
 from reviewtally.sources.streams import recorded_feed
 from reviewtally.sources.tables import stored_reviews
-from reviewtally.streaming.leaderboards.publishing import quarantine
-from reviewtally.streaming.runner import EVERY_SECOND, UNTIL_DRAINED, Interval, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
 from reviewtally.streaming.state import RunningTable
 
 NO_OBJECT_ID = "no_object_id"
@@ -38,14 +37,19 @@ def _latest_documents(spark: SparkSession, folder: str) -> RunningTable:
     return RunningTable(spark, folder, "latest_documents", schema, _latest_per_id)
 
 
-def create_store(reviews: DataFrame, folder: str) -> None:
-    """Write the table that the feed is merged into."""
-    _starting_table(reviews.sparkSession, folder).overwrite(reviews)
+def start_review_store(
+    feed: DataFrame, folder: str, history: DataFrame, interval: Interval = EVERY_SECOND
+) -> StreamingQuery:
+    """Merge the feed's documents into a store. The last one received wins, in any order of delivery.
 
-
-def start_store_updates(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
-    """Merge the feed's documents into a store. The last one received wins, in any order of delivery."""
-    latest, rejects = _latest_documents(feed.sparkSession, folder), quarantine(feed.sparkSession, folder)
+    The first run writes the reviews in `history` as the starting table.
+    """
+    spark = feed.sparkSession
+    started = f"{folder}/progress/started"
+    if not folders.exists(spark, started):
+        _starting_table(spark, folder).overwrite(history)
+        folders.touch(spark, started)
+    latest, rejects = _latest_documents(spark, folder), quarantine(spark, folder)
     reason = F.when(~F.col("is_document"), MALFORMED).when(F.col("object_id").isNull(), NO_OBJECT_ID)
     is_bad = F.col("reason").isNotNull()
 
@@ -71,7 +75,5 @@ def read_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored titles and times up to date from the feed, and show what that did to each review."""
-    folder = work_folder(spark, "store")
-    create_store(stored_reviews(spark, data_dir), folder)
-    start_store_updates(recorded_feed(spark, data_dir), folder, UNTIL_DRAINED).awaitTermination()
+    folder = drain(start_review_store, recorded_feed(spark, data_dir), history=stored_reviews(spark, data_dir))
     return read_store(spark, folder)

@@ -67,7 +67,8 @@ class RunningTable(Table):
         newest_first = sorted(map(int, folders.names_in(self.spark, self.path)), reverse=True)
         complete = (last for last in newest_first if folders.exists(self.spark, f"{self.path}/{last}/_complete"))
         parts = self._parts(next(complete, -1) + 1)
-        return self._combine(self._read(*parts)) if len(parts) > 1 else self._read(*parts)
+        rows = self._read(*parts)
+        return self._combine(rows).select(*self.columns) if len(parts) > 1 else rows
 
     def _parts(self, triggers: int) -> list[str]:
         """The parts that hold the first `triggers` triggers, oldest first, each named by its last one."""
