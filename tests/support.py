@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewtally.sources.streams import open_feed
 from reviewtally.statements import statement_for
@@ -57,8 +58,12 @@ def feed_rows(lines: Iterable[tuple[float, str]]) -> list[dict]:
     ]
 
 
+def _from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
-    return spark.createDataFrame(pa.Table.from_pylist(rows, SCHEMAS[table]))
+    return _from_arrow(spark, pa.Table.from_pylist(rows, SCHEMAS[table]))
 
 
 def reviews_frame(spark: SparkSession, reviews: Iterable[dict]) -> DataFrame:
@@ -66,7 +71,7 @@ def reviews_frame(spark: SparkSession, reviews: Iterable[dict]) -> DataFrame:
 
 
 def columns_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+    return _from_arrow(spark, pa.table({name: list(values) for name, values in columns.items()}))
 
 
 def write_data_dir(folder: Path, **tables: list[dict]) -> str:
