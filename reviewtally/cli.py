@@ -1,12 +1,14 @@
 """Leaderboards and analytics over product reviews."""
 
 import argparse
+import re
 import signal
 import socket
 import threading
 from collections.abc import Sequence
 from contextlib import ExitStack
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,9 +25,9 @@ from reviewtally.streaming.alerts.board_changes import start_board_changes
 from reviewtally.streaming.alerts.first_seen import start_first_comments, start_new_products
 from reviewtally.streaming.alerts.repeats import start_repeat_alerts
 from reviewtally.streaming.leaderboards.live import start_micro_batches
-from reviewtally.streaming.leaderboards.publishing import BAD_LINE_POLICIES, FAIL, start_leaderboard
+from reviewtally.streaming.leaderboards.publishing import BAD_LINE_POLICIES, FAIL, BadLineError, start_leaderboard
 from reviewtally.streaming.leaderboards.time_stamps import start_stamp_sort
-from reviewtally.streaming.runner import EVERY_SECOND, UNTIL_DRAINED, stop_cleanly
+from reviewtally.streaming.runner import EVERY_SECOND, UNTIL_DRAINED, FolderInUseError, stop_cleanly
 from reviewtally.streaming.serving.archive import start_archive
 from reviewtally.streaming.serving.product_totals import start_product_totals
 from reviewtally.streaming.serving.review_store import start_review_store
@@ -66,7 +68,15 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{args.job} needs --history")
     if args.command == "leaderboard" and args.viewer and not _TALLIES[args.by].ranked:
         parser.error(f"--viewer shows rankings, and {args.by} counts are not ranked")
-    args.action(build_session(args.master), args)
+    try:
+        args.action(build_session(args.master), args)
+    except FolderInUseError as error:
+        parser.error(str(error))
+    except StreamingQueryException as error:
+        # Spark hands an error from inside a trigger on as text, between a traceback and the query's plan.
+        if bad_line := re.search(rf"\.{BadLineError.__name__}: (.*)", str(error)):
+            parser.exit(1, f"stopped at a bad line; --on-bad-line quarantine sets such lines aside\n{bad_line[1]}\n")
+        raise
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:

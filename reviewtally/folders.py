@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reviewtally/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder for an intermediate copy, which is removed at the end of the block."""
+    own = OwnFolders(spark)
+    try:
+        yield own.create(work_folder(spark, purpose))
+    finally:
+        own.keep_only()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and save them in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
@@ -35,7 +47,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -49,6 +61,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

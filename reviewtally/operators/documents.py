@@ -47,11 +47,15 @@ def _looks_like_object(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
 
+def _starts_like_number(text: Column) -> Column:
+    return F.substring(text, 1, 1).between("-", "9")
+
+
 def _may_be_unquoted(text: Column) -> Column:
     """Whether the reader could have made this text of a value that is not a string."""
-    first = F.substring(text, 1, 1)
-    is_number = first.between("-", "9") & text.rlike(r"\A-?\d[-.\dE]*+\z")
-    return _looks_like_object(text) | first.isin("[", '"') | is_number | text.isin("true", "false")
+    is_number = _starts_like_number(text) & text.rlike(r"\A-?\d[-.\dE]*+\z")
+    is_word = text.isin("true", "false", '"Infinity"', '"-Infinity"')
+    return _looks_like_object(text) | text.like("[%]") | is_number | is_word
 
 
 def _is_doubtful(line: Column, texts: Sequence[Column]) -> Column:
@@ -73,10 +77,10 @@ def _is_doubtful(line: Column, texts: Sequence[Column]) -> Column:
     return reduce(or_, map(is_doubtful_scalar, texts), doubtful_object)
 
 
-def _field(text: Column, marked: Column) -> Column:
+def _field(text: Column, may_be_unquoted: Column, marked: Column) -> Column:
     return F.struct(
-        F.when(marked.rlike(r"\A[-\d]"), marked).otherwise(text).alias("text"),
-        F.coalesce(marked.startswith(_STRING_MARK), ~_may_be_unquoted(text)).alias("quoted"),
+        F.when(_starts_like_number(marked), marked).otherwise(text).alias("text"),
+        F.coalesce(marked.startswith(_STRING_MARK), ~may_be_unquoted).alias("quoted"),
     )
 
 
@@ -88,17 +92,18 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     line = F.col("raw_line")
     shape = StructType([StructField(name, StringType()) for name in names])
-    first, second = F.col("_first"), F.col("_second")
-    doubtful = _is_doubtful(line, [first[name] for name in names])
+    texts = [F.col("_first")[name] for name in names]
     reread = F.get(_read(_quote_numbers(_mark_strings(line)), shape), 0)
-    parsed = F.struct(
-        first.isNotNull().alias("is_document"),
-        F.struct(*(_field(first[name], second[name]).alias(name) for name in names)).alias("doc"),
-    )
+    fields = [
+        _field(text, F.col("_may_be_unquoted")[i], F.col("_second")[name]).alias(name)
+        for i, (name, text) in enumerate(zip(names, texts))
+    ]
+    parsed = F.struct(F.col("_first").isNotNull().alias("is_document"), F.struct(*fields).alias("doc"))
     return (
         lines.withColumn("_read", _read(line, shape))
         .withColumn("_first", _sole_object(F.col("_read")))
-        .withColumn("_second", F.when(doubtful, reread))
+        .withColumn("_may_be_unquoted", F.array(*map(_may_be_unquoted, texts)))
+        .withColumn("_second", F.when(_is_doubtful(line, texts), reread))
         # A filter cannot be pushed through a generator, where it would parse every line over again.
         .select(*lines.columns, F.inline(F.array(parsed)))
     )

@@ -2,10 +2,11 @@
 
 A window function sorts each group in a single task. These operators sort into ranges of even size
 instead, work within each range, and pass only a summary of each range on to the next. A caller who can
-bound the size of the groups says so with `largest_group`, and gets the cheaper window if that is safe.
+bound the size of the groups says so with `bounds`, and gets the cheaper window if that is safe.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,22 +21,31 @@ _BATCHES_PER_BLOCK = 65_536
 Order = Sequence[Column | str]
 
 
+class GroupBounds(NamedTuple):
+    """Upper bounds on the rows of any one group and, if known, on the number of groups."""
+
+    rows: int
+    groups: int | None = None
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fits_one_task(largest_group: int | None) -> bool:
-    return largest_group is not None and largest_group <= ONE_TASK_ROWS
+def _fits_one_task(bounds: GroupBounds | None) -> bool:
+    return bounds is not None and bounds.rows <= ONE_TASK_ROWS
 
 
-def spread_groups(
-    rows: DataFrame, within: Sequence[str], order: Order, largest_group: int | None = None
-) -> DataFrame:
-    """Keep each group in as few tasks as its size allows, as a write with one folder per group needs."""
-    if _fits_one_task(largest_group):
-        return rows.repartition(shuffle_width(rows), *within) if within else rows
-    return rows.repartitionByRange(shuffle_width(rows), *within, *order)
+def spread_groups(rows: DataFrame, within: Sequence[str], order: Order, bounds: GroupBounds | None = None) -> DataFrame:
+    """Keep each group in as few tasks as its size allows, as a write with one folder per group needs.
+
+    The number of tasks is fixed here. Going by bytes, Spark would give one task many small folders to write.
+    """
+    tasks = shuffle_width(rows)
+    if not _fits_one_task(bounds):
+        return rows.repartitionByRange(tasks, *within, *order)
+    return rows.repartition(min(tasks, bounds.groups or tasks), *within) if within else rows
 
 
 def _sorted_ranges(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
@@ -50,12 +60,12 @@ def _sorted_ranges(rows: DataFrame, within: Sequence[str], order: Order) -> Data
 
 
 def with_position(
-    rows: DataFrame, order: Order, within: Sequence[str] = (), largest_group: int | None = None
+    rows: DataFrame, order: Order, within: Sequence[str] = (), bounds: GroupBounds | None = None
 ) -> DataFrame:
     """Add `pos`, which numbers the rows of each group from 1. `order` should leave no ties."""
-    if _fits_one_task(largest_group):
+    if _fits_one_task(bounds):
         position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return spread_groups(rows, within, order, largest_group).withColumn("pos", position.cast("long"))
+        return spread_groups(rows, within, order, bounds).withColumn("pos", position.cast("long"))
 
     ranges = _sorted_ranges(rows, within, order)
     pieces = ranges.groupBy(*within, "_range").agg(F.count("*").alias("_size"), F.max("_row").alias("_last"))
@@ -77,10 +87,10 @@ def first_rows(rows: DataFrame, order: Order, within: Sequence[str], k: int) ->
     return numbered.where(F.col("pos") <= k).withColumn("pos", F.col("pos").cast("long"))
 
 
-def with_previous(rows: DataFrame, key: str, order: Order, largest_group: int | None = None) -> DataFrame:
+def with_previous(rows: DataFrame, key: str, order: Order, bounds: GroupBounds | None = None) -> DataFrame:
     """Add `previous`, a struct of the row directly before each row that has the same non-null `key`."""
     row = F.struct(*rows.columns)
-    if _fits_one_task(largest_group):
+    if _fits_one_task(bounds):
         return rows.withColumn("previous", F.lag(row).over(Window.partitionBy(key).orderBy(*order)))
 
     ranges = _sorted_ranges(rows, [key], order)

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtally.operators.ordering import first_rows, with_position
+from reviewtally.operators.ordering import GroupBounds, first_rows, with_position
 
 PER_BATCH = ("batch_id",)
 
@@ -45,10 +45,10 @@ def leader(key: str, count: str = "n") -> Column:
 
 
 def rank(
-    counts: DataFrame, key: str, within: Sequence[str] = PER_BATCH, largest_group: int | None = None
+    counts: DataFrame, key: str, within: Sequence[str] = PER_BATCH, bounds: GroupBounds | None = None
 ) -> DataFrame:
     """Add `pos`, each key's place in the full ranking of its group."""
-    return with_position(counts, ranking_order(key), within, largest_group)
+    return with_position(counts, ranking_order(key), within, bounds)
 
 
 def top(counts: DataFrame, key: str, k: int, within: Sequence[str] = PER_BATCH) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally import folders
+from reviewtally.actions import cached
 from reviewtally.operators.history import dated
 from reviewtally.operators.ordering import spread_groups
 from reviewtally.operators.ranking import count_by, side_by_side
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.tables import stored_reviews
 

@@ -18,10 +18,9 @@ from reviewtally.sources.tables import stored_reviews
 def _candidate_terms(reviews: DataFrame) -> DataFrame:
     """Unbranded reviews, counted by the set of their terms that occur mostly in unbranded reviews."""
     unbranded, n = F.col("entry_no").isNull(), F.col("n_reviews")
-    titles = with_entry_no(title_counts(reviews)).select(
-        F.monotonically_increasing_id().alias("title_id"), "entry_no", n, terms_of(F.lower("reference_name")).alias("terms")
-    )
-    uses = checkpointed(titles).withColumn("term", F.explode("terms")).drop("terms")
+    terms, title_id = terms_of(F.lower("reference_name")), F.monotonically_increasing_id()
+    titles = with_entry_no(title_counts(reviews)).withColumns({"title_id": title_id, "terms": terms})
+    uses = checkpointed(titles.drop("reference_name")).withColumn("term", F.explode("terms")).drop("terms")
     balance = uses.groupBy("term").agg(F.sum(F.when(unbranded, n).otherwise(-n)).alias("balance"))
     candidates = Lookup(balance.where("balance > 0").select("term"), ["term"])
     per_title = (

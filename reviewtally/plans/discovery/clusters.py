@@ -36,39 +36,47 @@ def _names(uses: DataFrame) -> Lookup:
     return Lookup(words.where("n_titles > 0 AND NOT is_common").drop("is_common"), ["word"])
 
 
-def cluster_titles(reviews: DataFrame) -> DataFrame:
-    """Every unbranded title with its cluster, which is called after the name that most of its titles begin with.
-
-    Titles made of common wording alone share the cluster with the empty name.
-    """
+def _named_titles(reviews: DataFrame) -> DataFrame:
+    """Each unbranded title with its `names` and its `lead`, the first of them or else the empty string."""
     words = terms_of(normalized_title(F.col("reference_name")))
     titles = checkpointed(with_entry_no(title_counts(reviews)).withColumn("words", words))
     uses = titles.select("reference_name", "entry_no", F.posexplode("words").alias("place", "word"))
     named = (
         _names(uses)
-        .join_to(uses.where(F.col("entry_no").isNull()))
+        .join_to(uses.where("entry_no IS NULL"))
         .groupBy("reference_name")
         .agg(F.min_by("word", "place").alias("lead"), F.collect_list(F.struct("word", "n_titles")).alias("names"))
     )
-    unbranded = titles.where(F.col("entry_no").isNull()).select("reference_name", "n_reviews")
-    unbranded = checkpointed(unbranded.join(named, "reference_name", "left").fillna({"lead": ""}))
+    unbranded = titles.where("entry_no IS NULL").select("reference_name", "n_reviews")
+    return unbranded.join(named, "reference_name", "left").fillna({"lead": ""})
+
 
-    # A name joins the lead name of most of its titles, so it cannot bridge two clusters.
-    followers = unbranded.select("lead", F.inline("names")).where("word != lead")
+def _kindred_names(titles: DataFrame) -> DataFrame:
+    """An edge from each name to the lead of most of its titles. With only one, it cannot bridge two clusters."""
+    followers = titles.select("lead", F.inline("names")).where("word != lead")
     together = count_by(followers, "word", "n_titles", "lead").where("n * 2 >= n_titles")
-    edges = together.groupBy("word").agg(leader("lead")).toDF("node", "peer")
-    leads = (
-        unbranded.groupBy("lead")
+    return together.groupBy("word").agg(leader("lead")).toDF("node", "peer")
+
+
+def cluster_titles(reviews: DataFrame) -> DataFrame:
+    """Every unbranded title with its cluster, which is called after the name that most of its titles begin with.
+
+    Titles made of common wording alone share the cluster with the empty name.
+    """
+    titles = checkpointed(_named_titles(reviews))
+    components = Lookup(connected_components(_kindred_names(titles)).toDF("lead", "cluster"), ["lead"])
+    placed = components.join_to(titles.drop("names"), "left").withColumn("cluster", F.coalesce("cluster", "lead"))
+    clusters = (
+        placed.groupBy("cluster", "lead")
         .agg(F.count("*").alias("n"), F.sum("n_reviews").alias("n_reviews"))
-        .join(connected_components(edges).toDF("lead", "cluster"), "lead", "left")
-        .withColumn("cluster", F.coalesce("cluster", "lead"))
-    )
-    clusters = leads.groupBy("cluster").agg(
-        leader("lead").alias("cluster_name"), F.sum("n").alias("cluster_size"), F.sum("n_reviews").alias("cluster_reviews")
+        .groupBy("cluster")
+        .agg(
+            leader("lead").alias("cluster_name"),
+            F.sum("n").alias("cluster_size"),
+            F.sum("n_reviews").alias("cluster_reviews"),
+        )
     )
-    membership = Lookup(Lookup(clusters, ["cluster"]).join_to(leads.select("lead", "cluster")), ["lead"])
-    clustered = membership.join_to(unbranded.drop("names"))
-    return clustered.select("reference_name", "n_reviews", "cluster_name", "cluster_size", "cluster_reviews")
+    return Lookup(clusters, ["cluster"]).join_to(placed).drop("cluster", "lead")
 
 
 def cluster_unbranded_titles(spark: SparkSession, data_dir: str) -> DataFrame:

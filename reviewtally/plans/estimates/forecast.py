@@ -52,7 +52,8 @@ def forecast_week(reviews: DataFrame, first_day: date) -> DataFrame:
 
 def mean_errors(forecast: DataFrame) -> tuple[float, float]:
     """The mean absolute error of the model, and that of repeating the week before."""
-    return tuple(forecast.agg(*(F.avg(F.abs(F.col("actual_n") - F.col(n))) for n in ("predicted_n", "naive_n"))).first())
+    errors = [F.avg(F.abs(F.col("actual_n") - F.col(guess))) for guess in ("predicted_n", "naive_n")]
+    return tuple(forecast.agg(*errors).first())
 
 
 def forecast_brand_volume(spark: SparkSession, data_dir: str, first_day: date = date(2024, 6, 24)) -> DataFrame:

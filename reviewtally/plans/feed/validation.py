@@ -1,6 +1,6 @@
 """The two ways to deal with bad lines: set them aside, or fail the batch they are in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally import schemas
@@ -8,7 +8,7 @@ from reviewtally.folders import checkpointed, work_folder
 from reviewtally.functions.clock import arrival_batch
 from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ranking import count_by
-from reviewtally.operators.tallies import BRAND, TALLIES, parse_for_all_tallies
+from reviewtally.operators.tallies import BRAND, TALLIES, Tally, parse_for_all_tallies
 from reviewtally.sinks.tables import Table, save
 from reviewtally.sources.tables import feed_lines
 
@@ -31,21 +31,30 @@ def split_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     return written("accepted", "batch_id BIGINT"), written("rejected", "batch_id BIGINT, reason STRING")
 
 
+def _as_each_job_sees(lines: DataFrame) -> DataFrame:
+    """A row per line and `job` with its `batch_id` and `key`, and in `bad` the line itself if it is rejected."""
+
+    def view_of(tally: Tally) -> Column:
+        job, key = F.lit(tally.name).alias("job"), F.col(tally.key).alias("key")
+        return F.struct(job, key, tally.reject_reason().alias("reason"))
+
+    bad_line = F.when(F.col("reason").isNotNull(), F.struct("received_at", "line_id", "reason", "raw_line"))
+    return (
+        parse_for_all_tallies(lines)
+        .withColumn("batch_id", arrival_batch())
+        .select("*", F.inline(F.array(*map(view_of, TALLIES))))
+        .select("job", "batch_id", "key", bad_line.alias("bad"))
+    )
+
+
 def validate_batches(lines: DataFrame, folder: str) -> DataFrame:
-    """Judge every second for every tally, failing it for a single bad line, and return the verdicts.
+    """Check every second for every tally, failing it for a single bad line, and return the verdicts.
 
     Writes the table `counts` for the batches that passed, and `failures` with each other batch's first
     bad line and its reason.
     """
     batch = ["job", "batch_id"]
-    views = [
-        F.struct(F.lit(tally.name).alias("job"), F.col(tally.key).alias("key"), tally.reject_reason().alias("reason"))
-        for tally in TALLIES
-    ]
-    bad_line = F.when(F.col("reason").isNotNull(), F.struct("received_at", "line_id", "reason", "raw_line"))
-    per_job = parse_for_all_tallies(lines).withColumn("batch_id", arrival_batch()).select("*", F.inline(F.array(*views)))
-    checked = checkpointed(per_job.select(*batch, "key", bad_line.alias("bad")))
-
+    checked = checkpointed(_as_each_job_sees(lines))
     failed = checked.where(F.col("bad").isNotNull()).groupBy(*batch)
     first_bad = failed.agg(F.count("*").alias("n_bad"), F.min("bad").alias("bad")).select(*batch, "n_bad", "bad.*")
     failures = save(first_bad, folder, "failures")

@@ -11,7 +11,7 @@ from reviewtally.functions.clock import DAY, HOUR, MINUTE, batch_of
 from reviewtally.functions.text import as_key, rank_line
 from reviewtally.operators.branding import with_brand
 from reviewtally.operators.history import in_batches, titled
-from reviewtally.operators.ordering import first_rows
+from reviewtally.operators.ordering import GroupBounds, first_rows
 from reviewtally.operators.ranking import count_by, rank, top
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT
 from reviewtally.sinks.displays import console_preview
@@ -35,11 +35,11 @@ def comment_counts(reviews: DataFrame, batch_seconds: int = DAY) -> DataFrame:
     return count_by(in_batches(reviews, batch_seconds), "batch_id", "comment_id").select("batch_id", key, "n")
 
 
-def backfill_ranking(counts: DataFrame, key: str, folder: str, most_keys: int | None = None) -> DataFrame:
+def backfill_ranking(counts: DataFrame, key: str, folder: str, bounds: GroupBounds | None = None) -> DataFrame:
     """Rank the batches in `counts` and replace just those in the folder's ranking table, which is returned."""
     schema = f"batch_id BIGINT, pos BIGINT, {key} STRING, n BIGINT"
     table = PartitionedTable(counts.sparkSession, folder, f"ranking_by_{key}", schema)
-    table.replace(rank(counts, key, largest_group=most_keys))
+    table.replace(rank(counts, key, bounds=bounds))
     return table.read()
 
 
@@ -87,7 +87,7 @@ def rank_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full brand ranking of every day to a table by batch."""
     counts = brand_counts(stored_reviews(spark, data_dir))
-    return backfill_ranking(counts, "brand", work_folder(spark, "rankings"), len(BRANDS))
+    return backfill_ranking(counts, "brand", work_folder(spark, "rankings"), GroupBounds(len(BRANDS)))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:

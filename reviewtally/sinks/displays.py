@@ -1,29 +1,19 @@
 """Outputs for people to watch, and the fan-out that feeds one ranking to several outputs."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from itertools import groupby
 from typing import TextIO
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtally.actions import cached
 from reviewtally.functions.text import rank_line
 from reviewtally.operators.ordering import first_rows
 
 Sink = Callable[[DataFrame], None]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block that reads them more than once."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def fan_out(rows: DataFrame, sinks: Iterable[Sink]) -> None:
     """Compute `rows` once and hand them to each sink in turn."""
     with cached(rows):

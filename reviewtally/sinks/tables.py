@@ -4,12 +4,13 @@ A job is given a folder and keeps its tables in named subfolders of it. Writing
 that table, or a part of it, and nothing else in the folder.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally import folders, schemas
+from reviewtally.operators.ordering import GroupBounds
 
 
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -34,6 +35,12 @@ class Table:
     def overwrite(self, rows: DataFrame) -> None:
         self._write(rows, self.path)
 
+    def write_once(self, rows: DataFrame) -> None:
+        """Write the table unless an earlier run has finished doing so."""
+        if not folders.exists(self.spark, f"{self.path}/_complete"):
+            self.overwrite(rows)
+            folders.touch(self.spark, f"{self.path}/_complete")
+
     def _read(self, *paths: str, **options: str) -> DataFrame:
         if not paths:
             return self._no_rows
@@ -92,6 +99,12 @@ class PartitionedTable(Table):
             folders.touch(self.spark, complete)
         return self._read(rows) if folders.exists(self.spark, rows) else self._no_rows
 
+    def reopen(self, trigger: int, sizes: Mapping[int, int]) -> tuple[DataFrame, GroupBounds]:
+        """`rows_before` a trigger that adds `sizes` rows to some batches, and how large these can then be."""
+        earlier = self.rows_before(trigger, sizes)
+        n_earlier = 0 if earlier is self._no_rows else earlier.count()
+        return earlier, GroupBounds(max(sizes.values(), default=0) + n_earlier, len(sizes))
+
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
         if not folders.exists(self.spark, self.path):
             return []

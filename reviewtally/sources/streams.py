@@ -16,6 +16,9 @@ Options = Mapping[str, str]
 # Keeps a long backlog from becoming one huge trigger, all of which a failure would have to repeat.
 BOUNDED_TRIGGERS = {"maxBytesPerTrigger": str(256 * 2**30)}
 
+# Spark does not cut a file into pieces under 4 MB, so below this size per core, half of the cores get none.
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+
 
 def file_stream(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", options: Options | None = None
@@ -37,6 +40,14 @@ def stamp_on_arrival(lines: DataFrame) -> DataFrame:
     )
 
 
+def _spread_small_file(lines: DataFrame, path: str) -> DataFrame:
+    """Deal out the lines of one small file, which a few tasks would otherwise parse while the rest stand idle."""
+    spark = lines.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = folders.is_file(spark, path) and folders.file_size(spark, path) < cores * _SMALL_BYTES_PER_CORE
+    return lines.repartition(cores, "line_id") if is_small else lines
+
+
 def open_feed(
     spark: SparkSession, source: str, source_format: str = "parquet", options: Options | None = None
 ) -> DataFrame:
@@ -52,7 +63,7 @@ def open_feed(
     if source_format == "text":
         return stamp_on_arrival(file_stream(spark, source, "value STRING", "text", options))
     recorded = file_stream(spark, source, schemas.FEED, source_format, options)
-    return recorded.select("line_id", "received_at", "raw_line")
+    return _spread_small_file(recorded.select("line_id", "received_at", "raw_line"), source)
 
 
 def recorded_feed(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:

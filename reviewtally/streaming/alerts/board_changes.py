@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewtally.actions import cached, concurrently
 from reviewtally.operators.ordering import with_earlier_max
 from reviewtally.operators.ranking import add_up, top
 from reviewtally.operators.tallies import titled_lines
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import Table, TriggerLog
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import Handover
 
 _CHANGES = "batch_id BIGINT, reference_name STRING, old_pos BIGINT, new_pos BIGINT, movement STRING"
@@ -56,6 +56,7 @@ def start_board_changes(
     counts in the second that is open.
     """
     spark = feed.sparkSession
+    claim(spark, folder, "board_changes", k=k)
     finished, unfinished = final_changes(spark, folder), open_changes(spark, folder)
     # All counts of the open second, and the board of the second before it.
     handover = Handover(spark, folder, "boards", "batch_id BIGINT, reference_name STRING, n BIGINT")
@@ -69,10 +70,12 @@ def start_board_changes(
         with cached(counts), cached(top(counts, "reference_name", k)) as tops:
             newest = [row.batch_id for row in tops.where("pos = 1").orderBy(batch.desc()).take(2)]
             is_open, is_last_finished = batch.isin(newest[:1]), batch.isin(newest[1:])
-            with cached(board_changes(tops).where(batch >= F.coalesce(was_open, batch))) as changes:
-                finished.write(changes.where(~is_open), trigger)
-                unfinished.overwrite(changes.where(is_open))
-            handover.pass_on(counts.where(is_open).unionByName(tops.where(is_last_finished).drop("pos")), trigger)
+            changes = board_changes(tops).where(batch >= F.coalesce(was_open, batch))
+            still_needed = counts.where(is_open).unionByName(tops.where(is_last_finished).drop("pos"))
+            with concurrently(spark) as start:
+                start(finished.write, changes.where(~is_open), trigger)
+                start(unfinished.overwrite, changes.where(is_open))
+                handover.pass_on(still_needed, trigger)
 
     return start_job(titled_lines(feed).select("batch_id", "reference_name"), folder, publish, interval)
 

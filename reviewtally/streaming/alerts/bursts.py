@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewtally.operators.history import in_batches, titled
 from reviewtally.sources.streams import recorded_reviews
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import RunningTable
 
 GAP_SECONDS = 600
@@ -40,7 +40,9 @@ def start_review_sessions(
     Reviews within one tumbling batch as wide as the gap always share a session. They are combined first,
     so a title's window holds one row per such batch even if the title has a third of all reviews.
     """
-    sessions = review_sessions(reviews.sparkSession, folder, gap_seconds)
+    spark = reviews.sparkSession
+    claim(spark, folder, "review_sessions", gap_seconds=gap_seconds)
+    sessions = review_sessions(spark, folder, gap_seconds)
 
     def accumulate(arrived: DataFrame, trigger: int) -> None:
         spans = arrived.groupBy("reference_name", "batch_id").agg(

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewtally.functions.text import NULL_KEY
 from reviewtally.operators.history import titled
 from reviewtally.operators.tallies import identified_lines, titled_lines
-from reviewtally.sinks.displays import cached
-from reviewtally.sinks.tables import TriggerLog, save
-from reviewtally.sources.streams import recorded_feed
+from reviewtally.sinks.tables import Table, TriggerLog
+from reviewtally.sources.streams import file_stream, recorded_feed
 from reviewtally.sources.tables import stored_reviews
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 
 
 def first_arrivals(lines: DataFrame, *keys: str) -> DataFrame:
@@ -38,9 +37,11 @@ def first_comments(spark: SparkSession, folder: str) -> TriggerLog:
 
 def start_first_comments(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
     """Append the first line of every comment id to `first_comments`, and every line that has no id."""
+    spark = feed.sparkSession
+    claim(spark, folder, "first_comments")
     lines, has_id = identified_lines(feed), F.col("comment_key") != NULL_KEY
     firsts = first_arrivals(lines.where(has_id), "comment_key").unionByName(lines.where(~has_id))
-    return start_job(firsts, folder, first_comments(feed.sparkSession, folder).write, interval, "update")
+    return start_job(firsts, folder, first_comments(spark, folder).write, interval, "update")
 
 
 def stream_first_seen_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +60,18 @@ def start_new_products(
 ) -> StreamingQuery:
     """Append to `new_products` each title that no review in `history` has, once.
 
-    History is boiled down to its titles at the start, and only a title's first line is checked against them.
+    A join would read all stored titles again in every trigger. Instead they enter the state in the first
+    one, as lines without an arrival time, which sort before all others.
     """
-    announcements = new_products(feed.sparkSession, folder)
-    known = save(titled(history).select("reference_name").distinct(), folder, "progress/known_titles")
-    firsts = first_arrivals(titled_lines(feed), "reference_name").withColumnsRenamed(
-        {"line_id": "first_line_id", "batch_id": "first_batch_id"}
-    )
-
-    def announce(titles: DataFrame, trigger: int) -> None:
-        with cached(titles):
-            if titles.count():
-                announcements.write(titles.join(known, "reference_name", "left_anti"), trigger)
-
-    return start_job(firsts, folder, announce, interval, "update")
+    spark = feed.sparkSession
+    claim(spark, folder, "new_products")
+    schema = "reference_name STRING"
+    known = Table(spark, folder, "progress/known_titles", schema)
+    known.write_once(titled(history).select("reference_name").distinct())
+    titles = titled_lines(feed).unionByName(file_stream(spark, known.path, schema), allowMissingColumns=True)
+    unknown = first_arrivals(titles, "reference_name").where(F.col("received_at").isNotNull())
+    announcements = unknown.withColumnsRenamed({"line_id": "first_line_id", "batch_id": "first_batch_id"})
+    return start_job(announcements, folder, new_products(spark, folder).write, interval, "update")
 
 
 def stream_new_products(spark: SparkSession, data_dir: str) -> DataFrame:

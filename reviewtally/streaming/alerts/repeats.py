@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewtally.actions import cached, concurrently
 from reviewtally.functions.clock import epoch_micros
 from reviewtally.functions.text import NULL_KEY
-from reviewtally.operators.ordering import with_previous
+from reviewtally.operators.ordering import GroupBounds, with_previous
 from reviewtally.operators.tallies import COMMENT_ID
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import TriggerLog
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import Handover
 
 
@@ -20,6 +20,17 @@ def repeat_alerts(spark: SparkSession, folder: str) -> TriggerLog:
     return TriggerLog(spark, folder, "repeat_alerts", schema)
 
 
+def _with_gaps(sightings: DataFrame, bounds: GroupBounds) -> DataFrame:
+    return with_previous(sightings, "comment_key", ["micros", "line_id"], bounds).withColumns(
+        {"previous_line_id": F.col("previous.line_id"), "gap_micros": F.col("micros") - F.col("previous.micros")}
+    )
+
+
+def _last_per_id(sightings: DataFrame) -> DataFrame:
+    last = F.max(F.struct("micros", "line_id")).alias("last")
+    return sightings.groupBy("comment_key").agg(last).select("comment_key", "last.*")
+
+
 def start_repeat_alerts(
     feed: DataFrame, folder: str, within_seconds: int = 10, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
@@ -28,20 +39,20 @@ def start_repeat_alerts(
     The state is the last line of each id seen within that time, so it does not grow with the age of the
     feed. Triggers must follow arrival order.
     """
-    alerts = repeat_alerts(feed.sparkSession, folder)
-    handover = Handover(feed.sparkSession, folder, "recent_ids", "comment_key STRING, micros BIGINT, line_id BIGINT")
+    spark = feed.sparkSession
+    claim(spark, folder, "repeat_alerts", within_seconds=within_seconds)
+    alerts = repeat_alerts(spark, folder)
+    handover = Handover(spark, folder, "recent_ids", "comment_key STRING, micros BIGINT, line_id BIGINT")
     within_micros = within_seconds * 1_000_000
-    link = {"previous_line_id": F.col("previous.line_id"), "gap_micros": F.col("micros") - F.col("previous.micros")}
 
     def alert(lines: DataFrame, trigger: int) -> None:
         remembered = handover.received(trigger).withColumn("is_new", F.lit(False))
-        with cached(lines.withColumn("is_new", F.lit(True)).unionByName(remembered)) as sightings:
+        sightings = lines.withColumn("is_new", F.lit(True)).unionByName(remembered)
+        with cached(sightings), concurrently(spark) as start:
             n_sightings, newest = sightings.agg(F.count("*"), F.max("micros")).first()
-            linked = with_previous(sightings, "comment_key", ["micros", "line_id"], n_sightings).withColumns(link)
-            alerts.write(linked.where(F.col("is_new") & (F.col("gap_micros") <= within_micros)), trigger)
-            recent = sightings.where(F.lit(newest) - F.col("micros") <= within_micros)
-            last = recent.groupBy("comment_key").agg(F.max(F.struct("micros", "line_id")).alias("last"))
-            handover.pass_on(last.select("comment_key", "last.*"), trigger)
+            gaps = _with_gaps(sightings, GroupBounds(n_sightings))
+            start(alerts.write, gaps.where(F.col("is_new") & (F.col("gap_micros") <= within_micros)), trigger)
+            handover.pass_on(_last_per_id(sightings.where(F.lit(newest) - F.col("micros") <= within_micros)), trigger)
 
     identified = COMMENT_ID.accepted(feed).where(F.col("comment_key") != NULL_KEY)
     arrivals = identified.select("comment_key", epoch_micros(F.col("received_at")).alias("micros"), "line_id")

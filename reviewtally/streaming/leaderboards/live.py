@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally.folders import work_folder
+from reviewtally.folders import scratch_folder
+from reviewtally.operators.ordering import GroupBounds
 from reviewtally.operators.ranking import count_by, rank
 from reviewtally.operators.tallies import BRAND, PRODUCT, Tally
 from reviewtally.sinks.displays import viewer_feed
@@ -16,14 +17,15 @@ from reviewtally.sinks.tables import Table, save
 from reviewtally.sources.streams import replay_lines
 from reviewtally.sources.tables import feed_lines
 from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 
 _REPLAY_TRIGGERS = 2
 
 
 def rank_trigger(lines: DataFrame, tally: Tally = PRODUCT) -> DataFrame:
     """One ranking over all the given feed lines, whenever they arrived."""
-    return rank(count_by(tally.accepted(lines), tally.key), tally.key, within=(), largest_group=lines.count())
+    counts = count_by(tally.accepted(lines), tally.key)
+    return rank(counts, tally.key, within=(), bounds=GroupBounds(tally.most_keys or lines.count()))
 
 
 def start_micro_batches(
@@ -33,6 +35,8 @@ def start_micro_batches(
     interval: Interval = EVERY_SECOND,
 ) -> StreamingQuery:
     """Apply any `query` to each trigger by itself, and publish the result under the trigger's number."""
+    spark = feed.sparkSession
+    claim(spark, folder, "micro_batches")
 
     def publish(lines: DataFrame, trigger: int) -> None:
         save(query(lines), folder, f"results/trigger={trigger}")
@@ -50,13 +54,14 @@ def start_live_leaderboard(
     return start_leaderboard(feed, folder, tally, on_bad_line=QUARANTINE, sinks=sinks, interval=interval)
 
 
-def _replayed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_lines(feed_lines(spark, data_dir), work_folder(spark, "replayed_lines"), _REPLAY_TRIGGERS)
+def _drain_replay(start: Callable[..., StreamingQuery], recorded: DataFrame, **arguments) -> str:
+    with scratch_folder(recorded.sparkSession, "replay") as scratch:
+        return drain(start, replay_lines(recorded, f"{scratch}/lines", _REPLAY_TRIGGERS), **arguments)
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the products of each delivery as it comes, and sum up how every product fared in the rankings."""
-    folder = drain(start_micro_batches, _replayed_feed(spark, data_dir))
+    folder = _drain_replay(start_micro_batches, feed_lines(spark, data_dir))
     rankings = Table(spark, folder, "results", "reference_name STRING, n BIGINT, pos BIGINT").read()
     return rankings.groupBy("reference_name").agg(
         F.sum("n").alias("total_n"), F.count("*").alias("n_batches"), F.min("pos").alias("best_pos")
@@ -69,5 +74,5 @@ def live_socket_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     The recorded feed stands in for the TCP source and standard output for the viewer. The rows are those
     that were sent, end markers included.
     """
-    folder = drain(start_live_leaderboard, _replayed_feed(spark, data_dir), viewer=sys.stdout)
+    folder = _drain_replay(start_live_leaderboard, feed_lines(spark, data_dir), viewer=sys.stdout)
     return Leaderboard(spark, folder, BRAND).read()

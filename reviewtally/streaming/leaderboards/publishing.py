@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewtally.actions import cached, concurrently
 from reviewtally.functions.text import rank_line
-from reviewtally.operators.ordering import spread_groups
+from reviewtally.operators.ordering import GroupBounds, spread_groups
 from reviewtally.operators.ranking import add_up, rank
 from reviewtally.operators.tallies import Tally
-from reviewtally.sinks.displays import Sink, cached, console_preview, fan_out
+from reviewtally.sinks.displays import Sink, console_preview, fan_out
 from reviewtally.sinks.tables import PartitionedTable, quarantine
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, start_job
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
@@ -49,34 +50,31 @@ class Leaderboard(PartitionedTable):
         if not sizes:
             return
         key = self._tally.key
-        earlier = self.rows_before(trigger, sizes).select("batch_id", key, "n").where(F.col("n").isNotNull())
-        arrived = lines.select("batch_id", key, F.lit(1).alias("n"))
-        counts = add_up(arrived.unionByName(earlier), "batch_id", key)
-        fan_out(self.arrange(counts, max(sizes.values()) + earlier.count()), [self.replace, *sinks])
+        earlier, bounds = self.reopen(trigger, sizes)
+        published = earlier.where("n IS NOT NULL").select("batch_id", key, "n")
+        counts = add_up(lines.selectExpr("batch_id", key, "1 AS n").unionByName(published), "batch_id", key)
+        fan_out(self.arrange(counts, bounds), [self.replace, *sinks])
 
-    def arrange(self, counts: DataFrame, largest_batch: int | None = None) -> DataFrame:
+    def arrange(self, counts: DataFrame, bounds: GroupBounds | None = None) -> DataFrame:
         """The table's rows for the whole counts of some batches."""
         tally = self._tally
-        largest_batch = tally.most_keys or largest_batch
+        if tally.most_keys:
+            bounds = GroupBounds(tally.most_keys, bounds.groups if bounds else None)
         if not tally.ranked:
-            return spread_groups(counts, ["batch_id"], [tally.key], largest_batch)
-        ranking = rank(counts, tally.key, largest_group=largest_batch)
+            return spread_groups(counts, ["batch_id"], [tally.key], bounds)
+        ranking = rank(counts, tally.key, bounds=bounds)
         lines = ranking.withColumn("rank_line", rank_line(tally.key, tally.line_end))
         return (self._with_end_markers(lines) if tally.line_end else lines).select(*self.columns)
 
     def _with_end_markers(self, ranking: DataFrame) -> DataFrame:
+        """Explodes each batch's last row into itself and a marker, which keeps the batch in one task and file."""
+        key = self._tally.key
+        row = F.struct(*self.columns)
+        blanks = [F.lit(None).alias(key), F.lit(None).alias("n")]
+        marker = F.struct("batch_id", F.expr("pos + 1 AS pos"), *blanks, F.lit(self._tally.line_end).alias("rank_line"))
         is_last = F.col("pos") == F.max("pos").over(Window.partitionBy("batch_id"))
-        with_marker = F.when(is_last, F.lit([False, True])).otherwise(F.lit([False]))
-        marker = F.col("_marker")
-        rows = ranking.withColumn("_rows", with_marker).withColumn("_marker", F.explode("_rows"))
-        return rows.withColumns(
-            {
-                "pos": F.col("pos") + marker.cast("long"),
-                self._tally.key: F.when(~marker, F.col(self._tally.key)),
-                "n": F.when(~marker, F.col("n")),
-                "rank_line": F.when(marker, self._tally.line_end).otherwise(F.col("rank_line")),
-            }
-        )
+        rows = F.when(is_last, F.array(row, marker)).otherwise(F.array(row))
+        return ranking.select(rows.alias("rows")).select(F.inline("rows"))
 
 
 def start_leaderboard(
@@ -97,20 +95,21 @@ def start_leaderboard(
         raise ValueError(f"on_bad_line must be one of {BAD_LINE_POLICIES}, not {on_bad_line!r}")
     if batch_seconds < 1:
         raise ValueError(f"batch_seconds must be at least 1, not {batch_seconds}")
-    board = Leaderboard(feed.sparkSession, folder, tally)
-    rejects = quarantine(feed.sparkSession, folder)
+    spark = feed.sparkSession
+    claim(spark, folder, "leaderboard", by=tally.name, batch_seconds=batch_seconds)
+    board, rejects = Leaderboard(spark, folder, tally), quarantine(spark, folder)
     outputs = [console_preview(tally.key, tally.preview_rows)] if sinks is None else sinks
     is_bad = F.col("reason").isNotNull()
 
     def publish(lines: DataFrame, trigger: int) -> None:
-        with cached(lines):
+        with cached(lines), concurrently(spark) as start:
             # Bad lines are counted under the batch None.
             sizes = dict(lines.groupBy(F.when(~is_bad, F.col("batch_id"))).count().collect())
             if sizes.pop(None, 0):
                 if on_bad_line == FAIL:
                     bad = lines.where(is_bad).orderBy("received_at", "line_id").first()
                     raise BadLineError(f"{bad.reason}: line {bad.line_id}, batch {bad.batch_id}: {bad.raw_line!r}")
-                rejects.write(lines.where(is_bad), trigger)
+                start(rejects.write, lines.where(is_bad), trigger)
             board.add(lines.where(~is_bad), trigger, sizes, outputs)
 
     checked = tally.check(feed, batch_seconds).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))

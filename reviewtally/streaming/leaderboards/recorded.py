@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtally.folders import work_folder
+from reviewtally.folders import scratch_folder, work_folder
 from reviewtally.functions.clock import epoch_micros
 from reviewtally.operators.ranking import count_by
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT, Tally
@@ -61,14 +61,14 @@ def resume_leaderboard_after_stop(spark: SparkSession, data_dir: str) -> DataFra
     run finds the rest, and the last finds nothing new.
     """
     folder = work_folder(spark, "restart")
-    inbox, output = f"{folder}/inbox", f"{folder}/output"
     lines, arrival = feed_lines(spark, data_dir), epoch_micros(F.col("received_at"))
     early = arrival * 2 < F.lit(lines.agg(F.min(arrival) + F.max(arrival)).first()[0])
-    for run_no, delivery in enumerate([lines.where(early), lines.where(~early), None], 1):
-        if delivery is not None:
-            delivery.write.mode("append").parquet(inbox)
-        feed = open_feed(spark, inbox)
-        job = start_leaderboard(feed, output, BRAND, on_bad_line=QUARANTINE, sinks=[], interval=UNTIL_DRAINED)
-        job.awaitTermination()
-        save(Leaderboard(spark, output, BRAND).counts(), folder, f"runs/run_no={run_no}")
+    with scratch_folder(spark, "inbox") as inbox:
+        for run_no, delivery in enumerate([lines.where(early), lines.where(~early), None], 1):
+            if delivery is not None:
+                delivery.write.mode("append").parquet(inbox)
+            feed = open_feed(spark, inbox)
+            job = start_leaderboard(feed, folder, BRAND, on_bad_line=QUARANTINE, sinks=[], interval=UNTIL_DRAINED)
+            job.awaitTermination()
+            save(Leaderboard(spark, folder, BRAND).counts(), folder, f"runs/run_no={run_no}")
     return Table(spark, folder, "runs", "run_no INT, batch_id BIGINT, brand STRING, n BIGINT").read()

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally.folders import work_folder
+from reviewtally.actions import cached, concurrently
+from reviewtally.folders import scratch_folder
 from reviewtally.functions.clock import DAY, batch_of, epoch_seconds
 from reviewtally.functions.json_values import timestamp_of
 from reviewtally.operators.ranking import count_by
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT, TALLIES, parse_for_all_tallies
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.json_lines import export_reviews
 from reviewtally.sources.streams import BOUNDED_TRIGGERS, file_stream
 from reviewtally.sources.tables import stored_reviews
 from reviewtally.streaming.leaderboards.publishing import Leaderboard
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import batch_sizes
 
 
@@ -25,14 +25,16 @@ def start_replay(
 
     A review arrives at the time it was crawled; one without that time is left out.
     """
-    boards = {tally: Leaderboard(exported.sparkSession, folder, tally) for tally in TALLIES}
+    spark = exported.sparkSession
+    claim(spark, folder, "replay", batch_seconds=batch_seconds)
+    boards = {tally: Leaderboard(spark, folder, tally) for tally in TALLIES}
 
     def publish(lines: DataFrame, trigger: int) -> None:
-        with cached(lines):
+        with cached(lines), concurrently(spark) as start:
             timed = lines.where(F.col("batch_id").isNotNull())
             sizes = batch_sizes(timed)
             for tally, board in boards.items():
-                board.add(timed.where(f"counts_for_{tally.name}"), trigger, sizes)
+                start(board.add, timed.where(f"counts_for_{tally.name}"), trigger, sizes)
 
     keyed = parse_for_all_tallies(exported, also=["crawled_at"]).select(
         batch_of(epoch_seconds(timestamp_of(F.col("doc.crawled_at"))), batch_seconds).alias("batch_id"),
@@ -63,6 +65,7 @@ def summarize_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the collection, stream the export through all three leaderboards, and summarize each day."""
-    export = export_reviews(stored_reviews(spark, data_dir), work_folder(spark, "export"))
-    exported = file_stream(spark, export, "raw_line STRING", "text", BOUNDED_TRIGGERS)
-    return summarize_replay(spark, drain(start_replay, exported))
+    with scratch_folder(spark, "export") as scratch:
+        export = export_reviews(stored_reviews(spark, data_dir), scratch)
+        exported = file_stream(spark, export, "raw_line STRING", "text", BOUNDED_TRIGGERS)
+        return summarize_replay(spark, drain(start_replay, exported))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewtally.actions import cached
 from reviewtally.operators.ordering import with_position
 from reviewtally.operators.tallies import stamped_lines
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import batch_sizes
 
 
@@ -19,15 +19,16 @@ def sorted_stamps(spark: SparkSession, folder: str) -> PartitionedTable:
 
 def start_stamp_sort(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
     """Keep `sorted_stamps` up to date. A second that gains lines later is sorted again as a whole."""
-    table = sorted_stamps(feed.sparkSession, folder)
+    spark = feed.sparkSession
+    claim(spark, folder, "stamp_sort")
+    table = sorted_stamps(spark, folder)
 
     def publish(stamps: DataFrame, trigger: int) -> None:
         with cached(stamps):
             if sizes := batch_sizes(stamps):
-                earlier = table.rows_before(trigger, sizes).drop("pos")
-                largest = max(sizes.values()) + earlier.count()
-                order = [F.desc("time_stamp"), "line_id"]
-                table.replace(with_position(stamps.unionByName(earlier), order, ["batch_id"], largest))
+                earlier, bounds = table.reopen(trigger, sizes)
+                whole_seconds = stamps.unionByName(earlier.drop("pos"))
+                table.replace(with_position(whole_seconds, [F.desc("time_stamp"), "line_id"], ["batch_id"], bounds))
 
     return start_job(stamped_lines(feed).select("batch_id", "time_stamp", "line_id"), folder, publish, interval)
 

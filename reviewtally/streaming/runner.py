@@ -3,10 +3,10 @@
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from reviewtally.folders import work_folder
+from reviewtally import folders
 
 # An interval is the time between triggers, or UNTIL_DRAINED to process what has arrived and then stop.
 Interval = str | None
@@ -16,6 +16,23 @@ UNTIL_DRAINED = None
 _POLL_SECONDS = 0.05
 
 
+class FolderInUseError(ValueError):
+    """An output folder holds the progress of a different job."""
+
+
+def claim(spark: SparkSession, folder: str, job: str, **settings: object) -> None:
+    """Tie a folder to one job and the settings that shape its tables, and refuse it to any other.
+
+    Another job would take over this one's progress and silently skip the lines that it has read.
+    """
+    identity = ",".join([job, *(f"{name}={value}" for name, value in settings.items())])
+    owners = folders.names_in(spark, f"{folder}/progress/job")
+    if not owners:
+        folders.touch(spark, f"{folder}/progress/job/{identity}")
+    elif owners != [identity]:
+        raise FolderInUseError(f"{folder} belongs to the job '{owners[0]}', so '{identity}' needs another folder")
+
+
 def launch(writer: DataStreamWriter, folder: str, interval: Interval) -> StreamingQuery:
     """Start a writer that saves its progress in the job's folder."""
     paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -35,7 +52,7 @@ def start_job(
 
 def drain(start: Callable[..., StreamingQuery], stream: DataFrame, **arguments) -> str:
     """Run a job over all that a stream holds now, into a new work folder, and return that folder."""
-    folder = work_folder(stream.sparkSession, start.__name__.removeprefix("start_"))
+    folder = folders.work_folder(stream.sparkSession, start.__name__.removeprefix("start_"))
     start(stream, folder, interval=UNTIL_DRAINED, **arguments).awaitTermination()
     return folder
 

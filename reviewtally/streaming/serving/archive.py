@@ -9,7 +9,7 @@ from reviewtally.functions.clock import arrival_batch
 from reviewtally.operators.ordering import spread_groups
 from reviewtally.sinks.tables import Table
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, launch
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, launch
 
 
 def archive(spark: SparkSession, folder: str) -> Table:
@@ -21,9 +21,11 @@ def start_archive(
     feed: DataFrame, folder: str, batch_seconds: int = 1, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
     """Append every line to the `archive`, exactly once, broken and empty ones too."""
+    spark = feed.sparkSession
+    claim(spark, folder, "archive", batch_seconds=batch_seconds)
     batched = spread_groups(feed.withColumn("batch_id", arrival_batch(batch_seconds)), ["batch_id"], ["line_id"])
     writer = batched.writeStream.format("parquet").partitionBy("batch_id")
-    return launch(writer.option("path", archive(feed.sparkSession, folder).path), folder, interval)
+    return launch(writer.option("path", archive(spark, folder).path), folder, interval)
 
 
 def archive_volume(archived: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewtally.actions import cached, concurrently
 from reviewtally.operators.ordering import spread_groups
 from reviewtally.operators.ranking import count_by, leader
 from reviewtally.operators.tallies import titled_lines
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import RunningTable, batch_sizes
 
 
@@ -39,6 +39,7 @@ def start_product_totals(feed: DataFrame, folder: str, interval: Interval = EVER
     trigger began, and how high it has come in that second.
     """
     spark = feed.sparkSession
+    claim(spark, folder, "product_totals")
     totals = product_totals(spark, folder)
     seconds = PartitionedTable(spark, folder, "second_counts", "batch_id BIGINT, reference_name STRING, n BIGINT")
     contribution = {
@@ -50,15 +51,13 @@ def start_product_totals(feed: DataFrame, folder: str, interval: Interval = EVER
     }
 
     def upsert(lines: DataFrame, trigger: int) -> None:
-        with cached(count_by(lines, "batch_id", "reference_name")) as arrived:
-            sizes = batch_sizes(arrived)
-            earlier = seconds.rows_before(trigger, sizes)
+        with cached(count_by(lines, "batch_id", "reference_name")) as arrived, concurrently(spark) as start:
+            earlier, bounds = seconds.reopen(trigger, batch_sizes(arrived))
             both = arrived.withColumn("n_added", F.col("n")).unionByName(earlier.withColumn("n_added", F.lit(0)))
             counts = both.groupBy("batch_id", "reference_name").agg(
                 F.sum("n").alias("n"), F.sum("n_added").alias("n_added")
             )
-            largest = max(sizes.values(), default=0) + earlier.count()
-            seconds.replace(spread_groups(counts, ["batch_id"], ["reference_name"], largest))
+            start(seconds.replace, spread_groups(counts, ["batch_id"], ["reference_name"], bounds))
             totals.add(counts.where("n_added > 0").withColumns(contribution), trigger)
 
     return start_job(titled_lines(feed).select("batch_id", "reference_name"), folder, upsert, interval)

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally import folders
+from reviewtally.actions import cached, concurrently
 from reviewtally.operators.tallies import MALFORMED, review_lines
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import Table, quarantine
 from reviewtally.sources.streams import recorded_feed
 from reviewtally.sources.tables import stored_reviews
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import RunningTable
 
 NO_OBJECT_ID = "no_object_id"
@@ -45,17 +44,15 @@ def start_review_store(
     The first run writes the reviews in `history` as the starting table.
     """
     spark = feed.sparkSession
-    started = f"{folder}/progress/started"
-    if not folders.exists(spark, started):
-        _starting_table(spark, folder).overwrite(history)
-        folders.touch(spark, started)
+    claim(spark, folder, "review_store")
+    _starting_table(spark, folder).write_once(history)
     latest, rejects = _latest_documents(spark, folder), quarantine(spark, folder)
     reason = F.when(~F.col("is_document"), MALFORMED).when(F.col("object_id").isNull(), NO_OBJECT_ID)
     is_bad = F.col("reason").isNotNull()
 
     def merge(lines: DataFrame, trigger: int) -> None:
-        with cached(lines):
-            rejects.write(lines.where(is_bad), trigger)
+        with cached(lines), concurrently(spark) as start:
+            start(rejects.write, lines.where(is_bad), trigger)
             latest.add(lines.where(~is_bad), trigger)
 
     checked = review_lines(feed).withColumn("reason", reason)

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewtally.actions import cached
 from reviewtally.functions.brands import BRANDS
 from reviewtally.operators.branding import fill_brands, with_brand
 from reviewtally.operators.history import titled
-from reviewtally.operators.ordering import spread_groups, with_position
+from reviewtally.operators.ordering import GroupBounds, spread_groups, with_position
 from reviewtally.operators.ranking import add_up, count_by, ranking_order
 from reviewtally.operators.tallies import BRAND
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.streams import recorded_feed
 from reviewtally.sources.tables import stored_reviews
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import batch_sizes
 
 _COUNTS = "batch_id BIGINT, brand STRING, n BIGINT"
@@ -26,11 +26,11 @@ def standings(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, folder, "standings", f"{_COUNTS}, total_n BIGINT, pos BIGINT")
 
 
-def running_standings(counts: DataFrame) -> DataFrame:
+def running_standings(counts: DataFrame, n_batches: int | None = None) -> DataFrame:
     """From counts per batch and brand, the total and place after each batch of every brand seen so far."""
     total = F.sum("n").over(Window.partitionBy("brand").orderBy("batch_id"))
     totals = fill_brands(counts, ["batch_id"]).withColumn("total_n", total).where("total_n > 0")
-    return with_position(totals, ranking_order("brand", "total_n"), ["batch_id"], len(BRANDS))
+    return with_position(totals, ranking_order("brand", "total_n"), ["batch_id"], GroupBounds(len(BRANDS), n_batches))
 
 
 def start_running_totals(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
@@ -39,7 +39,9 @@ def start_running_totals(feed: DataFrame, folder: str, interval: Interval = EVER
     A trigger builds on the last standing before its oldest line and restates all from there on, so lines
     may come in any order.
     """
-    table = standings(feed.sparkSession, folder)
+    spark = feed.sparkSession
+    claim(spark, folder, "running_totals")
+    table = standings(spark, folder)
     published = sorted(map(int, table.partitions()))
 
     def publish(lines: DataFrame, trigger: int) -> None:
@@ -52,8 +54,8 @@ def start_running_totals(feed: DataFrame, folder: str, interval: Interval = EVER
             brought_in = F.when(restated, F.col("n")).otherwise(F.col("total_n")).alias("n")
             earlier = table.rows_before(trigger, published[since:]).select("batch_id", "brand", brought_in)
             counts = add_up(arrived.unionByName(earlier), "batch_id", "brand")
-            table.replace(running_standings(counts).where(restated))
             published[since:] = sorted({*published[since:], *touched})
+            table.replace(running_standings(counts, len(published) - since).where(restated))
 
     return start_job(BRAND.accepted(feed).select("batch_id", "brand"), folder, publish, interval)
 
@@ -72,7 +74,9 @@ def start_brand_lifts(
     feed: DataFrame, folder: str, history: DataFrame, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
     """Keep `brand_lifts` up to date. The reviews in `history` are read once, down to one share per brand."""
-    table = brand_lifts(feed.sparkSession, folder)
+    spark = feed.sparkSession
+    claim(spark, folder, "brand_lifts")
+    table = brand_lifts(spark, folder)
     stored = dict(count_by(with_brand(titled(history)), "brand").collect())
     shares = [stored[brand] / sum(stored.values()) if brand in stored else 0.0 for brand in BRANDS]
     both_shares = {
@@ -82,9 +86,9 @@ def start_brand_lifts(
 
     def publish(lines: DataFrame, trigger: int) -> None:
         with cached(count_by(lines, "batch_id", "brand")) as arrived:
-            earlier = table.rows_before(trigger, batch_sizes(arrived)).select(*arrived.columns)
-            counts = add_up(arrived.unionByName(earlier), "batch_id", "brand")
-            compared = spread_groups(counts, ["batch_id"], ["brand"], len(BRANDS)).withColumns(both_shares)
+            earlier, bounds = table.reopen(trigger, batch_sizes(arrived))
+            counts = add_up(arrived.unionByName(earlier.select(*arrived.columns)), "batch_id", "brand")
+            compared = spread_groups(counts, ["batch_id"], ["brand"], bounds).withColumns(both_shares)
             table.replace(compared.withColumn("lift", F.try_divide("live_share", "stored_share")))
 
     return start_job(BRAND.accepted(feed).select("batch_id", "brand"), folder, publish, interval)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtally import schemas
+from reviewtally.actions import cached, concurrently
 from reviewtally.functions.clock import DAY, review_day
 from reviewtally.operators.ordering import with_earlier_max
 from reviewtally.operators.tallies import stamped_lines
-from reviewtally.sinks.displays import cached
 from reviewtally.sinks.tables import TriggerLog
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import Handover, RunningTable
 
 
@@ -39,19 +39,22 @@ def start_event_time_counts(
     make everything else late.
     """
     spark = feed.sparkSession
+    claim(spark, folder, "event_time_counts", allowed_lateness=allowed_lateness)
     counts, side_table = daily_counts(spark, folder), late_lines(spark, folder)
     handover = Handover(spark, folder, "newest_stamps", "batch_id BIGINT, time_stamp INT")
     is_late = F.coalesce(F.col("horizon").cast("long") - F.col("time_stamp") > allowed_lateness, F.lit(False))
+    day_and_verdict = {"review_day": review_day(), "n_on_time": (~is_late).cast("long"), "n_late": is_late.cast("long")}
 
     def count(lines: DataFrame, trigger: int) -> None:
         stamps = lines.select("batch_id", "time_stamp").unionByName(handover.received(trigger))
         newest = stamps.groupBy("batch_id").agg(F.max("time_stamp").alias("newest"))
         with cached(lines), cached(with_earlier_max(newest, horizon="newest")) as horizons:
+            # This fills the cache, so the join is planned with the true size of `horizons`.
             handover.pass_on(_open_second(horizons), trigger)
             judged = lines.join(horizons, "batch_id")
-            side_table.write(judged.where(is_late), trigger)
-            flags = {"n_on_time": (~is_late).cast("long"), "n_late": is_late.cast("long")}
-            counts.add(judged.withColumns({"review_day": review_day(), **flags}), trigger)
+            with concurrently(spark) as start:
+                start(side_table.write, judged.where(is_late), trigger)
+                counts.add(judged.withColumns(day_and_verdict), trigger)
 
     return start_job(stamped_lines(feed).where("time_stamp <= batch_id"), folder, count, interval)
 

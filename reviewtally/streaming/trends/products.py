@@ -10,7 +10,7 @@ from reviewtally.operators.ranking import count_by, top
 from reviewtally.operators.tallies import titled_lines
 from reviewtally.sinks.tables import Table
 from reviewtally.sources.streams import recorded_feed
-from reviewtally.streaming.runner import EVERY_SECOND, Interval, drain, start_job
+from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import RunningTable
 
 HALF_LIFE_SECONDS = 10
@@ -47,7 +47,9 @@ def start_sliding_top(
     A window's counts are forgotten `delivery_delay` after its end. That must exceed the longest time by
     which the source can deliver a line behind one that was received later.
     """
-    table = window_leaders(feed.sparkSession, folder, k)
+    spark = feed.sparkSession
+    claim(spark, folder, "sliding_top", k=k, window=window, slide=slide)
+    table = window_leaders(spark, folder, k)
     timed = titled_lines(feed).select("reference_name", F.timestamp_seconds("batch_id").alias("arrival"))
     counts = count_by(
         timed.withWatermark("arrival", delivery_delay), F.window("arrival", window, slide), "reference_name"
@@ -93,7 +95,9 @@ def start_decayed_scores(
     feed: DataFrame, folder: str, half_life_seconds: float = HALF_LIFE_SECONDS, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
     """Accumulate a score per title in which each line fades exponentially. Read it with `current_heat`."""
-    table = _heat_table(feed.sparkSession, folder, half_life_seconds)
+    spark = feed.sparkSession
+    claim(spark, folder, "decayed_scores", half_life_seconds=float(half_life_seconds))
+    table = _heat_table(spark, folder, half_life_seconds)
 
     def accumulate(lines: DataFrame, trigger: int) -> None:
         counts = count_by(lines, "reference_name", "batch_id")
@@ -127,7 +131,9 @@ def start_heavy_products(
     The only state is one frequent-items sketch of fixed size. It never underestimates, so no such title
     is missed.
     """
-    table = heavy_products(feed.sparkSession, folder)
+    spark = feed.sparkSession
+    claim(spark, folder, "heavy_products")
+    table = heavy_products(spark, folder)
     # Twice as many candidates as can reach the share leaves room for overestimates.
     candidates = F.lit(2 * math.ceil(1 / share))
     frequent = F.call_function("approx_top_k", F.col("reference_name"), candidates, F.lit(_TRACKED_TITLES))

@@ -2,6 +2,8 @@ import os
 import signal
 import threading
 import time
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pytest
 
@@ -44,6 +46,29 @@ def test_an_export_can_be_imported_and_fed_to_a_leaderboard(spark, awkward_dir,
     assert Leaderboard(spark, board, BRAND).counts().groupBy().sum("n").first()[0] == len(reviews) - untitled
 
 
+def test_leaderboard_sends_its_lines_to_the_viewer_address(spark, awkward_dir, tmp_path, monkeypatch):
+    received, addresses = tmp_path / "received.txt", []
+
+    def connect_to_a_file(address):
+        addresses.append(address)
+        return nullcontext(SimpleNamespace(makefile=received.open))
+
+    monkeypatch.setattr("reviewtally.cli.socket", SimpleNamespace(create_connection=connect_to_a_file))
+    settings = ["--viewer", "viewer.invalid:9090", "--on-bad-line", "quarantine", "--drain"]
+    feed = f"{awkward_dir}/feed_lines.parquet"
+    main(["leaderboard", "brand", "--source", feed, "--output", str(tmp_path), *settings])
+    published = Leaderboard(spark, str(tmp_path), BRAND).read().orderBy("batch_id", "pos").collect()
+    assert addresses == [("viewer.invalid", 9090)]
+    assert received.read_bytes().decode() == "".join(row.rank_line for row in published) != ""
+
+
+def test_a_bad_line_is_reported_in_two_lines(awkward_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["leaderboard", "product", "--source", f"{awkward_dir}/feed_lines.parquet", "--output", str(tmp_path)])
+    _, culprit = capsys.readouterr().err.splitlines()
+    assert culprit.startswith("malformed: line") and culprit.endswith("'}'")
+
+
 def test_a_stream_runs_until_it_is_told_to_stop(spark, awkward_dir, tmp_path):
     def terminate_after_first_trigger():
         while not any(query.lastProgress for query in spark.streams.active):

@@ -14,7 +14,7 @@ from reviewtally.sources.streams import open_feed
 from reviewtally.streaming.alerts import board_changes
 from reviewtally.streaming.leaderboards import live, recorded
 from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
-from reviewtally.streaming.runner import UNTIL_DRAINED, stop_cleanly
+from reviewtally.streaming.runner import UNTIL_DRAINED, FolderInUseError, stop_cleanly
 from reviewtally.streaming.serving import archive, review_store
 from reviewtally.streaming.trends import event_time
 from tests.support import (
@@ -113,6 +113,13 @@ def test_senseless_settings_are_refused(inbox, output, settings):
         start_leaderboard(inbox.feed(), output, PRODUCT, **settings)
 
 
+def test_a_folder_is_refused_to_another_job_or_batch_width(run):
+    run(start_leaderboard, titled(0, "hp"), BRAND)
+    for start, *arguments in [(start_leaderboard, PRODUCT), (start_leaderboard, BRAND, 5), (archive.start_archive,)]:
+        with pytest.raises(FolderInUseError, match="by=brand,batch_seconds=1"):
+            run(start, [], *arguments)
+
+
 def test_sinks_get_the_same_ranking_in_order_and_a_failing_one_loses_nothing(spark, run, output):
     def fail(_ranking):
         raise ConnectionError("viewer went away")

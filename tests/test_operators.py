@@ -43,9 +43,9 @@ def largest_task_share(rows) -> float:
     return max(n for _, n in tuples(rows.groupBy(F.spark_partition_id()).count())) / N_ROWS
 
 
-@pytest.mark.parametrize("largest_group", [None, N_ROWS])
-def test_positions_equal_those_of_a_window(skewed, largest_group):
-    numbered = with_position(skewed, [F.desc("value"), "id"], ["key"], largest_group)
+@pytest.mark.parametrize("bounds", [None, ordering.GroupBounds(N_ROWS)])
+def test_positions_equal_those_of_a_window(skewed, bounds):
+    numbered = with_position(skewed, [F.desc("value"), "id"], ["key"], bounds)
     assert bag(numbered) == bag(skewed.withColumn("pos", F.row_number().over(by_value())))
 
 
@@ -60,9 +60,9 @@ def test_first_rows_for_small_and_large_k(skewed, k):
     assert bag(first_rows(skewed, [F.desc("value"), "id"], ["key"], k)) == bag(expected)
 
 
-@pytest.mark.parametrize("largest_group", [None, N_ROWS])
-def test_previous_row_is_found_across_range_borders(skewed, largest_group):
-    linked = with_previous(skewed, "key", [F.desc("value"), "id"], largest_group)
+@pytest.mark.parametrize("bounds", [None, ordering.GroupBounds(N_ROWS)])
+def test_previous_row_is_found_across_range_borders(skewed, bounds):
+    linked = with_previous(skewed, "key", [F.desc("value"), "id"], bounds)
     assert bag(linked.select("id", "previous.id")) == bag(skewed.select("id", F.lag("id").over(by_value())))
 
 
