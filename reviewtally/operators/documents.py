@@ -16,19 +16,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_READER_OPTIONS = {"allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false"}
+_READER_OPTIONS = {
+    "allowUnquotedFieldNames": "true",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 _ANY_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _STRING_MARK = ":"
 
 
 def _read(line: Column, shape: DataType) -> Column:
-    """Read `[line,null]`. On its own, the reader would ignore whatever follows a complete object."""
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), ArrayType(shape), _READER_OPTIONS)
+    """Read a line inside an envelope. On its own, the reader would ignore whatever follows a complete object."""
+    enveloped = F.concat(F.lit('{"items":['), line, F.lit(",null]}"))
+    schema = StructType().add("items", ArrayType(shape)).add("damaged", StringType())
+    return F.from_json(enveloped, schema, _READER_OPTIONS)
 
 
 def _sole_object(read: Column) -> Column:
-    return F.when((F.size(read) == 2) & F.get(read, 1).isNull(), F.get(read, 0))
+    """The line's object, unless there is more to the line or the reader had to skip over an error."""
+    items = read["items"]
+    return F.when(read["damaged"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
 
 
 def _mark_strings(line: Column) -> Column:
@@ -93,7 +101,7 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     line = F.col("raw_line")
     shape = StructType([StructField(name, StringType()) for name in names])
     texts = [F.col("_first")[name] for name in names]
-    reread = F.get(_read(_quote_numbers(_mark_strings(line)), shape), 0)
+    reread = F.get(_read(_quote_numbers(_mark_strings(line)), shape)["items"], 0)
     fields = [
         _field(text, F.col("_may_be_unquoted")[i], F.col("_second")[name]).alias(name)
         for i, (name, text) in enumerate(zip(names, texts))

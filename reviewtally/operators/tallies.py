@@ -1,6 +1,6 @@
 """The three things the feed is counted by, and which lines each count accepts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,9 +103,9 @@ COMMENT_ID = Tally(
 TALLIES = (PRODUCT, BRAND, COMMENT_ID)
 
 
-def parse_for_all_tallies(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """Parse each line once and add the keys of all three tallies. `also` names further fields to read."""
-    parsed = parse_lines(lines, sorted({*also, *(tally.field for tally in TALLIES)}))
+def parse_for_all_tallies(lines: DataFrame) -> DataFrame:
+    """Parse each line once and add the keys of all three tallies."""
+    parsed = parse_lines(lines, sorted({tally.field for tally in TALLIES}))
     for tally in TALLIES:
         parsed = tally.with_key(parsed)
     return parsed

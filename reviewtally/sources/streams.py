@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewtally import folders, schemas
 from reviewtally.functions.clock import from_epoch_millis
+from reviewtally.functions.exports import review_columns
 from reviewtally.operators.ordering import shuffle_width
 from reviewtally.sources.tables import table_path
 
@@ -80,6 +81,12 @@ def recorded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, "stored_reviews"), schemas.REVIEWS, options=BOUNDED_TRIGGERS)
 
 
+def dump_stream(spark: SparkSession, path: str, options: Options = BOUNDED_TRIGGERS) -> DataFrame:
+    """An exported collection as a stream of typed reviews. A line that does not fit fails the stream."""
+    exported = file_stream(spark, path, schemas.EXPORTED_REVIEW, "json", {"mode": "FAILFAST", **options})
+    return exported.select(*review_columns())
+
+
 def replay_lines(lines: DataFrame, folder: str, triggers: int) -> DataFrame:
     """Play a recorded feed back by the wall clock, in about `triggers` deliveries of neighbouring lines."""
     spark = lines.sparkSession

@@ -7,11 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewtally.actions import cached, concurrently
 from reviewtally.folders import scratch_folder
 from reviewtally.functions.clock import DAY, batch_of, epoch_seconds
-from reviewtally.functions.json_values import timestamp_of
+from reviewtally.functions.text import as_key
+from reviewtally.operators.branding import with_brand
+from reviewtally.operators.history import titled
 from reviewtally.operators.ranking import count_by
-from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT, TALLIES, parse_for_all_tallies
+from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT
 from reviewtally.sinks.json_lines import export_reviews
-from reviewtally.sources.streams import BOUNDED_TRIGGERS, file_stream
+from reviewtally.sources.streams import dump_stream
 from reviewtally.sources.tables import stored_reviews
 from reviewtally.streaming.leaderboards.publishing import Leaderboard
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
@@ -19,27 +21,28 @@ from reviewtally.streaming.state import batch_sizes
 
 
 def start_replay(
-    exported: DataFrame, folder: str, batch_seconds: int = DAY, interval: Interval = EVERY_SECOND
+    reviews: DataFrame, folder: str, batch_seconds: int = DAY, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
-    """Feed every tally from one stream of exported `raw_line`s, parsing each line once.
+    """Feed every tally from one stream of stored reviews, reading each review once.
 
     A review arrives at the time it was crawled; one without that time is left out.
     """
-    spark = exported.sparkSession
+    spark = reviews.sparkSession
     claim(spark, folder, "replay", batch_seconds=batch_seconds)
-    boards = {tally: Leaderboard(spark, folder, tally) for tally in TALLIES}
+    products, brands, ids = (Leaderboard(spark, folder, tally) for tally in (PRODUCT, BRAND, COMMENT_ID))
 
-    def publish(lines: DataFrame, trigger: int) -> None:
-        with cached(lines), concurrently(spark) as start:
-            timed = lines.where(F.col("batch_id").isNotNull())
-            sizes = batch_sizes(timed)
-            for tally, board in boards.items():
-                start(board.add, timed.where(f"counts_for_{tally.name}"), trigger, sizes)
+    def publish(arrived: DataFrame, trigger: int) -> None:
+        with cached(arrived), concurrently(spark) as start:
+            sizes = batch_sizes(arrived)
+            start(products.add, arrived, trigger, sizes)
+            start(brands.add, titled(arrived), trigger, sizes)
+            start(ids.add, arrived, trigger, sizes)
 
-    keyed = parse_for_all_tallies(exported, also=["crawled_at"]).select(
-        batch_of(epoch_seconds(timestamp_of(F.col("doc.crawled_at"))), batch_seconds).alias("batch_id"),
-        *(tally.key for tally in TALLIES),
-        *(tally.reject_reason().isNull().alias(f"counts_for_{tally.name}") for tally in TALLIES),
+    keyed = with_brand(reviews.where(F.col("crawled_at").isNotNull())).select(
+        batch_of(epoch_seconds(F.col("crawled_at")), batch_seconds).alias("batch_id"),
+        "reference_name",
+        "brand",
+        as_key(F.col("comment_id")).alias("comment_key"),
     )
     return start_job(keyed, folder, publish, interval)
 
@@ -67,5 +70,4 @@ def replay_collection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the collection, stream the export through all three leaderboards, and summarize each day."""
     with scratch_folder(spark, "export") as scratch:
         export = export_reviews(stored_reviews(spark, data_dir), scratch)
-        exported = file_stream(spark, export, "raw_line STRING", "text", BOUNDED_TRIGGERS)
-        return summarize_replay(spark, drain(start_replay, exported))
+        return summarize_replay(spark, drain(start_replay, dump_stream(spark, export)))

@@ -15,8 +15,8 @@ from reviewtally.streaming.state import RunningTable
 
 HALF_LIFE_SECONDS = 10
 
-# The sketch is off by at most 3.5 lines in this many, several times less than the default threshold.
-_TRACKED_TITLES = 10_000
+# A sketch of M counters is off by at most 3.5/M of all lines, so this keeps its error to 7% of the threshold.
+_COUNTERS_PER_HEAVY_TITLE = 50
 
 
 def window_leaders(spark: SparkSession, folder: str, k: int = 3) -> RunningTable:
@@ -134,9 +134,10 @@ def start_heavy_products(
     spark = feed.sparkSession
     claim(spark, folder, "heavy_products")
     table = heavy_products(spark, folder)
+    most_heavy = math.ceil(1 / share)
     # Twice as many candidates as can reach the share leaves room for overestimates.
-    candidates = F.lit(2 * math.ceil(1 / share))
-    frequent = F.call_function("approx_top_k", F.col("reference_name"), candidates, F.lit(_TRACKED_TITLES))
+    candidates, counters = F.lit(2 * most_heavy), F.lit(_COUNTERS_PER_HEAVY_TITLE * most_heavy)
+    frequent = F.call_function("approx_top_k", F.col("reference_name"), candidates, counters)
     summary = titled_lines(feed).agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
 
     def publish(current: DataFrame, _trigger: int) -> None:

@@ -46,6 +46,7 @@ BROKEN_LINES = [
     '{"reference_name":',
     '{"reference_name":"hp"',
     '{"reference_name":"hp",}',
+    '{"comment_id":[[x1],{}],"reference_name":"hp"}',
     '{"reference_name":"hp"} and more',
     '{"reference_name":"hp"}{"reference_name":"hp"}',
     '{"reference_name":"hp","price":NaN}',

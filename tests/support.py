@@ -117,7 +117,7 @@ def assert_as_defined(result: DataFrame, job: Callable, data_dir: str) -> None:
     actual, expected = result.toArrow(), defined_result(job, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)
+    assert bag(actual) == bag(expected), f"on {data_dir}"
 
 
 def data_files(folder: Path) -> set[str]:

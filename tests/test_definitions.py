@@ -1,5 +1,7 @@
 """Every job against its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reviewtally import catalog
@@ -26,10 +28,13 @@ SIZE_AWARE = [
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_job_returns_what_its_definition_states(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_as_defined(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+def test_job_returns_what_its_definition_states(spark, awkward_dir, sample_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_as_defined(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+    # Running the three at once saves time, and shows that jobs in one session do not disturb each other.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [awkward_dir, sample_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)

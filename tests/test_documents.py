@@ -1,6 +1,8 @@
 """Parsing of feed lines. All lines here, the broken ones too, are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from reviewtally.functions import json_values
-from reviewtally.operators.documents import document_members, parse_lines
+from reviewtally.operators.documents import document_members, documents, parse_lines
 from reviewtally.operators.tallies import TALLIES
 from tests.awkward_data import BROKEN_LINES, UNUSUAL_LINES
 from tests.support import columns_frame, feed_rows, frame, tuples
@@ -26,6 +28,29 @@ def test_only_a_single_object_is_a_document(spark):
     assert {line for line, ok in tuples(verdicts.select("raw_line", "is_document")) if ok} == set(UNUSUAL_LINES)
 
 
+def test_randomly_damaged_lines_are_documents_only_if_they_are_still_json(spark):
+    pick = random.Random(1)
+    intact = ['{"a": [1, true, "x"], "b": {"$oid": "y"}, "c": 7}', '{"b":[[1],{"z":2}],"a":"s\\"t"}']
+
+    def damage(line: str) -> str:
+        at = pick.randrange(len(line))
+        return line[:at] + pick.choice(["", *'{}[]:,"\\ 0.\t']) + line[at + pick.randrange(2) :]
+
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    texts = {damage(line) for _ in range(3_000) for line in (pick.choice(intact), damage(pick.choice(intact)))}
+    # Damage can leave a bare name, which a feed may have but the standard library does not read.
+    texts = sorted(line for line in texts if not re.search(r"[{,]\s*[\w$]+\s*:", line))
+    lines = columns_frame(spark, raw_line=texts)
+    expected = {(line,) for line in texts if is_object(line)}
+    assert set(tuples(documents(lines, ["a", "b"]).select("raw_line"))) == expected
+    assert set(tuples(document_members(lines).select("raw_line"))) == expected
+
+
 def test_comment_keys_keep_numbers_as_written(spark):
     cases = {
         "7": "7",

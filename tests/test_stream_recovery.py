@@ -9,7 +9,7 @@ import pytest
 from reviewtally import schemas
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT
 from reviewtally.sinks.json_lines import export_reviews
-from reviewtally.sources.streams import file_stream
+from reviewtally.sources.streams import dump_stream, file_stream
 from reviewtally.sources.tables import stored_reviews
 from reviewtally.streaming.alerts import board_changes, bursts, first_seen, repeats
 from reviewtally.streaming.leaderboards import recorded, replay, time_stamps
@@ -157,7 +157,7 @@ def test_late_reviews_join_sessions_that_were_apart(spark, awkward_dir, tmp_path
 
 def test_replay_file_by_file_with_a_repeated_trigger(spark, awkward_dir, tmp_path):
     export, output = export_reviews(stored_reviews(spark, awkward_dir), str(tmp_path)), tmp_path / "output"
-    exported = file_stream(spark, export, "raw_line STRING", "text", {"maxFilesPerTrigger": "1"})
+    exported = dump_stream(spark, export, {"maxFilesPerTrigger": "1"})
     query = replay.start_replay(exported, str(output), interval=UNTIL_DRAINED)
     query.awaitTermination()
     assert len(query.recentProgress) > 1
