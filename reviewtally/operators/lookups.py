@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -42,7 +42,7 @@ class Lookup:
         busy = F.broadcast(_busy_slots(rows.select(slot.alias("_slot"))))
         shares = F.coalesce("_shares", F.lit(1))
 
-        def salted(side: DataFrame, salt) -> DataFrame:
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
             slotted = side.withColumn("_slot", slot).join(busy, "_slot", "left")
             return slotted.select(*side.columns, salt.alias("_salt"))
 

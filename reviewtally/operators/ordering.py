@@ -1,4 +1,4 @@
-"""Positions, running totals and predecessors in groups of any size.
+"""Positions, running maxima and predecessors in groups of any size.
 
 A window function sorts each group in a single task. These operators sort into ranges of even size
 instead, work within each range, and pass only a summary of each range on to the next. A caller who can
@@ -28,11 +28,6 @@ class GroupBounds(NamedTuple):
     groups: int | None = None
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _fits_one_task(bounds: GroupBounds | None) -> bool:
     return bounds is not None and bounds.rows <= ONE_TASK_ROWS
 
@@ -42,7 +37,7 @@ def spread_groups(rows: DataFrame, within: Sequence[str], order: Order, bounds:
 
     The number of tasks is fixed here. Going by bytes, Spark would give one task many small folders to write.
     """
-    tasks = shuffle_width(rows)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not _fits_one_task(bounds):
         return rows.repartitionByRange(tasks, *within, *order)
     return rows.repartition(min(tasks, bounds.groups or tasks), *within) if within else rows

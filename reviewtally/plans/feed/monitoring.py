@@ -1,6 +1,6 @@
 """Checks on how the feed flows and on what it carries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally.folders import checkpointed
@@ -25,7 +25,7 @@ def health_by_second(lines: DataFrame) -> DataFrame:
     newest = counts.groupBy(batch).agg(F.max(stamp).alias("newest"))
     history = Lookup(with_earlier_max(newest, previous_batch="batch_id", horizon="newest"), ["batch_id"])
 
-    def lines_where(condition):
+    def lines_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
     return (

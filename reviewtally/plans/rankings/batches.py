@@ -1,8 +1,9 @@
 """The live leaderboards' counts and rankings, computed for stored history in batches of review time."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtally.folders import work_folder
@@ -44,16 +45,25 @@ def backfill_ranking(counts: DataFrame, key: str, folder: str, bounds: GroupBoun
 
 
 def batch_volumes(reviews: DataFrame, widths: Sequence[int] = (1, MINUTE, HOUR, DAY)) -> DataFrame:
-    """Reviews and distinct titles in each non-empty batch of each width."""
-    width, batch = F.col("width_seconds"), F.col("batch_id")
-    timed = reviews.where(F.col("time_stamp").isNotNull())
+    """Reviews and distinct titles in each non-empty batch of each width.
+
+    A title counts in a batch when its previous review lies in another. Finding that review once serves
+    all widths, where a distinct count would shuffle the titles once for each.
+    """
+    width, batch, stamp = F.col("width_seconds"), F.col("batch_id"), F.col("time_stamp")
+    # No batch reaches across one of these spans, and a title has at most a row per second in it.
+    span = Window.partitionBy("reference_name", batch_of(stamp, math.lcm(*widths))).orderBy(stamp)
+    is_first = F.col("reference_name").isNotNull() & ~batch.eqNullSafe(batch_of(F.col("previous"), width))
     volumes = (
-        timed.withColumn("width_seconds", F.explode(F.lit(list(widths))))
-        .groupBy(width, batch_of(F.col("time_stamp"), width).alias("batch_id"))
-        .agg(F.count("*").alias("n_reviews"), F.count_distinct("reference_name").alias("n_titles"))
+        count_by(reviews.where(stamp.isNotNull()), "reference_name", stamp)
+        .withColumn("previous", F.lag(stamp).over(span))
+        .withColumn("width_seconds", F.explode(F.lit(list(widths))))
+        .withColumn("batch_id", batch_of(stamp, width))
+        .groupBy(width, batch)
+        .agg(F.sum("n").alias("n_reviews"), F.count_if(is_first).alias("n_titles"))
     )
-    bounds = [(batch * width).alias("batch_start"), ((batch + 1) * width).alias("batch_end")]
-    return volumes.select(width, batch, *bounds, "n_reviews", "n_titles")
+    ends = [(batch * width).alias("batch_start"), ((batch + 1) * width).alias("batch_end")]
+    return volumes.select(width, batch, *ends, "n_reviews", "n_titles")
 
 
 def glance(counts: DataFrame, key: str, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Brand reports over stored history. Their windows hold a row per day or hour, whatever the volume."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewtally.functions.clock import HOUR
@@ -25,6 +25,22 @@ def daily_series(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _ids_at_every_level(branded: DataFrame) -> DataFrame:
+    """Distinct comment ids per cell of the month-by-brand cube, shuffling each id once instead of four times.
+
+    An id gathers the cells it occurs in, which are at most months times brands however many copies it has.
+    """
+
+    def levels_of(cell: Column) -> Column:
+        months, brands = (cell["review_month"], F.lit(None)), (cell["brand"], F.lit(None))
+        return F.array(*(F.struct(m.alias("review_month"), b.alias("brand")) for m in months for b in brands))
+
+    identified = branded.where(F.col("comment_id").isNotNull())
+    per_id = identified.groupBy("comment_id").agg(F.collect_set(F.struct("review_month", "brand")).alias("cells"))
+    levels = per_id.select(F.inline(F.array_distinct(F.flatten(F.transform("cells", levels_of)))))
+    return count_by(levels, "review_month", "brand", name="n_comment_ids")
+
+
 def monthly_rollup(reviews: DataFrame) -> DataFrame:
     """Reviews, titles and comment ids by month and brand, with exact distinct counts at every level."""
     cell = ["review_month", "brand"]
@@ -35,7 +51,7 @@ def monthly_rollup(reviews: DataFrame) -> DataFrame:
         .cube(*cell)
         .agg(F.sum("n").alias("n_reviews"), F.count_distinct("reference_name").alias("n_titles"))
     )
-    ids = with_brand(counted).cube(*cell).agg(F.count_distinct("comment_id").alias("n_comment_ids"))
+    ids = _ids_at_every_level(with_brand(counted))
     grand_total = reviews.sparkSession.range(1).select(*(F.lit(None).cast("string").alias(name) for name in cell))
     return side_by_side(cell, titles, ids, grand_total).fillna(ALL, cell)
 
@@ -66,7 +82,7 @@ def raw_and_original_ranking(reviews: DataFrame) -> DataFrame:
     originals = copies_of_review(branded).agg(earliest).select("earliest.*")
     counts = side_by_side(cell, count_by(branded, *cell, name="n_raw"), count_by(originals, *cell, name="n_original"))
 
-    def place(count: str):
+    def place(count: str) -> Column:
         return F.row_number().over(Window.partitionBy("review_day").orderBy(*ranking_order("brand", count)))
 
     return counts.select(

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from reviewtally import folders, schemas
 from reviewtally.operators.ordering import GroupBounds
 
+_FEW_PARTITIONS = 32
+
 
 def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table `name` in place of any earlier version, and return it as read back."""
@@ -106,7 +108,8 @@ class PartitionedTable(Table):
         return earlier, GroupBounds(max(sizes.values(), default=0) + n_earlier, len(sizes))
 
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
-        if not folders.exists(self.spark, self.path):
-            return []
-        paths = (f"{self.path}/{self._by}={value}" for value in partitions)
-        return [path for path in paths if folders.exists(self.spark, path)]
+        """The folders of those partitions that exist. Asking for a few spares a listing of all history."""
+        paths = {str(value): f"{self.path}/{self._by}={value}" for value in partitions}
+        if len(paths) <= _FEW_PARTITIONS:
+            return [path for path in paths.values() if folders.exists(self.spark, path)]
+        return [paths[value] for value in self.partitions() if value in paths]

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from reviewtally import folders, schemas
 from reviewtally.functions.clock import from_epoch_millis
 from reviewtally.functions.exports import review_columns
-from reviewtally.operators.ordering import shuffle_width
 from reviewtally.sources.tables import table_path
 
 Options = Mapping[str, str]
@@ -88,10 +87,13 @@ def dump_stream(spark: SparkSession, path: str, options: Options = BOUNDED_TRIGG
 
 
 def replay_lines(lines: DataFrame, folder: str, triggers: int) -> DataFrame:
-    """Play a recorded feed back by the wall clock, in about `triggers` deliveries of neighbouring lines."""
+    """Play a recorded feed's lines back by the wall clock, in `triggers` or more deliveries if there are enough.
+
+    The text is copied into the new `folder` as it lies, without a shuffle.
+    """
     spark = lines.sparkSession
-    files = lines.repartitionByRange(max(triggers, shuffle_width(lines)), "received_at", "line_id")
-    files.select(F.col("raw_line").alias("value")).write.parquet(folder)
+    writer = lines.select(F.col("raw_line").alias("value")).write
+    writer.option("maxRecordsPerFile", math.ceil(lines.count() / triggers)).parquet(folder)
     n_files = sum(name.endswith(".parquet") for name in folders.names_in(spark, folder))
-    options = {"maxFilesPerTrigger": str(max(1, math.ceil(n_files / triggers)))}
+    options = {"maxFilesPerTrigger": str(max(1, n_files // triggers))}
     return stamp_on_arrival(file_stream(spark, folder, "value STRING", options=options))

@@ -136,6 +136,14 @@ def test_sinks_get_the_same_ranking_in_order_and_a_failing_one_loses_nothing(spa
     assert seen == [("first", published), ("second", published)]
 
 
+def test_a_ranking_lost_from_the_cache_after_publishing_comes_out_the_same(spark, run):
+    seen = []
+    sinks = [lambda _: spark.catalog.clearCache(), lambda ranking: seen.extend(tuples(ranking.select("rank_line")))]
+    run(start_leaderboard, titled(0, "a"), PRODUCT, sinks=sinks)
+    run(start_leaderboard, titled(0.5, "a"), PRODUCT, sinks=sinks)
+    assert seen == [("(a,1)",), ("(a,2)",)]
+
+
 def test_a_resumed_job_reads_only_new_lines_and_rewrites_only_their_seconds(run, tmp_path):
     table = tmp_path / "output" / "product_counts"
     run(start_leaderboard, titled(0, "a", "b") + titled(1, "a"), PRODUCT)

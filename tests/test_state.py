@@ -42,6 +42,7 @@ def test_repeated_update_sees_the_partitions_as_they_were_before_it(spark, tmp_p
     restarted = PartitionedTable(spark, str(tmp_path), "counts", COUNTS)
     assert tuples(restarted.rows_before(7, [-1, 3])) == [(-1, 1)]
     assert bag(restarted.rows_before(8, [-1, 3])) == bag([(-1, 10), (3, 30)])
+    assert bag(restarted.rows_before(9, range(1_000))) == bag([(2, 2), (3, 30)])
     assert bag(restarted.read()) == bag([(-1, 10), (2, 2), (3, 30)])
 
 

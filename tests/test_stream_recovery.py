@@ -12,13 +12,13 @@ from reviewtally.sinks.json_lines import export_reviews
 from reviewtally.sources.streams import dump_stream, file_stream
 from reviewtally.sources.tables import stored_reviews
 from reviewtally.streaming.alerts import board_changes, bursts, first_seen, repeats
-from reviewtally.streaming.leaderboards import recorded, replay, time_stamps
+from reviewtally.streaming.leaderboards import live, recorded, replay, time_stamps
 from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
 from reviewtally.streaming.runner import UNTIL_DRAINED
 from reviewtally.streaming.serving import archive, product_totals, review_store
 from reviewtally.streaming.trends import brands, event_time, products
 from tests.awkward_data import TABLES
-from tests.support import START, Inbox, assert_as_defined, moment
+from tests.support import START, Inbox, assert_as_defined, bag, defined_result, moment
 
 
 class Case(NamedTuple):
@@ -155,6 +155,19 @@ def test_late_reviews_join_sessions_that_were_apart(spark, awkward_dir, tmp_path
     assert_as_defined(sessions.where("n >= 5"), bursts.stream_review_bursts, awkward_dir)
 
 
+def test_a_repeated_micro_batch_replaces_its_own_ranking(spark, awkward_dir, tmp_path):
+    inbox, output = Inbox(spark, tmp_path), tmp_path / "output"
+
+    def start():
+        return live.start_micro_batches(inbox.feed(), str(output), interval=UNTIL_DRAINED)
+
+    run_in_pieces(inbox, shuffled_pieces(TABLES["feed_lines"]), output, start)
+    published = spark.read.parquet(str(output / "results"))
+    accepted = defined_result(recorded.product_leaderboard_job, awkward_dir).group_by("reference_name")
+    assert bag(published.groupBy("reference_name").sum("n")) == bag(accepted.aggregate([("n", "sum")]))
+    assert bag(published.where("pos = 1").select("trigger")) == bag([(0,), (1,), (2,)])
+
+
 def test_replay_file_by_file_with_a_repeated_trigger(spark, awkward_dir, tmp_path):
     export, output = export_reviews(stored_reviews(spark, awkward_dir), str(tmp_path)), tmp_path / "output"
     exported = dump_stream(spark, export, {"maxFilesPerTrigger": "1"})
