@@ -46,6 +46,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, whose true size the planner can see. Loops of joins need this.
+
+    A checkpoint keeps its plan's size estimate, and a join's estimate is the product of those of its sides.
+    That number would triple in length with every pass, until planning took longer than the work.
+    """
+    path = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

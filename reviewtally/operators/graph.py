@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtally.folders import checkpointed
+from reviewtally.folders import checkpointed, written
 from reviewtally.operators import ordering
 from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ranking import count_by
@@ -31,7 +31,7 @@ def _parents(edges: DataFrame, seed: int) -> Lookup:
 
     first = F.least(ticket("node"), ticket("peer")).alias("first")
     ends = edges.select(F.explode(F.array("node", "peer")).alias("_child"), first)
-    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"])
+    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"], written)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def nearest_labels(members: DataFrame) -> DataFrame:
     """
 
     def smallest_label(rows: DataFrame, key: str) -> Lookup:
-        return Lookup(rows.groupBy(key).agg(F.min("label").alias("label")), [key])
+        return Lookup(rows.groupBy(key).agg(F.min("label").alias("label")), [key], written)
 
     members = checkpointed(members)
     waiting = members.where(F.col("label").isNull()).drop("label")

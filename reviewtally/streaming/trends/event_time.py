@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewtally import schemas
 from reviewtally.actions import cached, concurrently
 from reviewtally.functions.clock import DAY, review_day
+from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ordering import with_earlier_max
 from reviewtally.operators.tallies import stamped_lines
 from reviewtally.sinks.tables import TriggerLog
@@ -48,13 +49,12 @@ def start_event_time_counts(
     def count(lines: DataFrame, trigger: int) -> None:
         stamps = lines.select("batch_id", "time_stamp").unionByName(handover.received(trigger))
         newest = stamps.groupBy("batch_id").agg(F.max("time_stamp").alias("newest"))
-        with cached(lines), cached(with_earlier_max(newest, horizon="newest")) as horizons:
-            # This fills the cache, so the join is planned with the true size of `horizons`.
-            handover.pass_on(_open_second(horizons), trigger)
-            judged = lines.join(horizons, "batch_id")
-            with concurrently(spark) as start:
-                start(side_table.write, judged.where(is_late), trigger)
-                counts.add(judged.withColumns(day_and_verdict), trigger)
+        with cached(lines), concurrently(spark) as start:
+            horizons = Lookup(with_earlier_max(newest, horizon="newest"), ["batch_id"])
+            judged = horizons.join_to(lines)
+            start(handover.pass_on, _open_second(horizons.rows), trigger)
+            start(side_table.write, judged.where(is_late), trigger)
+            counts.add(judged.withColumns(day_and_verdict), trigger)
 
     return start_job(stamped_lines(feed).where("time_stamp <= batch_id"), folder, count, interval)
 

@@ -100,8 +100,11 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     star = [(10_000, 10_001 + leaf) for leaf in range(1_000)]
     cycle = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     nodes, peers = zip(*chain, *star, *cycle)
+    components = connected_components(columns_frame(spark, node=nodes, peer=peers))
+    # A size estimate that compounds from pass to pass stalls the planner on chains only a little longer.
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 2_000
     members = {}
-    for node, component in tuples(connected_components(columns_frame(spark, node=nodes, peer=peers))):
+    for node, component in tuples(components):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[-3, -2, -1], list(range(2_001)), list(range(10_000, 11_001))]
     assert all(component in nodes for component, nodes in members.items())
