@@ -31,7 +31,7 @@ def _parents(edges: DataFrame, seed: int) -> Lookup:
 
     first = F.least(ticket("node"), ticket("peer")).alias("first")
     ends = edges.select(F.explode(F.array("node", "peer")).alias("_child"), first)
-    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"], written)
+    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count(1):
         merged = _follow(_follow(edges, "node", parents), "peer", parents).where("node != peer")
         undirected = merged.select(F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer"))
-        edges = checkpointed(undirected.distinct())
+        edges = written(undirected.distinct())
         if edges.isEmpty():
             break
         parents = _parents(edges, seed)
@@ -67,19 +67,21 @@ def nearest_labels(members: DataFrame) -> DataFrame:
     """
 
     def smallest_label(rows: DataFrame, key: str) -> Lookup:
-        return Lookup(rows.groupBy(key).agg(F.min("label").alias("label")), [key], written)
+        return Lookup(rows.groupBy(key).agg(F.min("label").alias("label")), [key])
 
-    members = checkpointed(members)
-    waiting = members.where(F.col("label").isNull()).drop("label")
-    links = smallest_label(members.where(F.col("label").isNotNull()), "link")
+    def advance(rows: DataFrame) -> tuple[Lookup, DataFrame]:
+        """The links of the labelled rows, and the rows that still wait for a label."""
+        rows = written(rows)
+        return smallest_label(rows.where("label IS NOT NULL"), "link"), rows.where("label IS NULL").drop("label")
+
+    links, waiting = advance(members)
     found: list[DataFrame] = []
     for hops in count(1):
         reached = smallest_label(links.join_to(waiting), "node")
         found.append(reached.rows.withColumn("hops", F.lit(hops)))
         if not reached.count:
             break
-        links = smallest_label(reached.join_to(waiting), "link")
-        waiting = checkpointed(reached.join_to(waiting, "left_anti"))
+        links, waiting = advance(reached.join_to(waiting, "left"))
         if hops % _HOPS_PER_SPLIT == 0:
             small, waiting = _split_off_small_components(waiting)
             found.append(_search_each_component(links.join_to(small, "left"), hops))
