@@ -24,6 +24,7 @@ def alias_usage(reviews: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def published_brand_counts(spark: SparkSession, folder: str) -> Table:
+    """Reviews per day and brand, under whichever dictionary was applied last."""
     return Table(spark, folder, "daily_brand_counts", "review_day DATE, brand STRING, n BIGINT")
 
 

@@ -44,6 +44,7 @@ def open_changes(spark: SparkSession, folder: str) -> Table:
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """All changes so far: the final ones, and those of the second that is still open."""
     return final_changes(spark, folder).read().unionByName(open_changes(spark, folder).read())
 
 

@@ -31,6 +31,7 @@ def first_arrivals(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def first_comments(spark: SparkSession, folder: str) -> TriggerLog:
+    """The lines that were passed on as the first of their comment id."""
     schema = "line_id BIGINT, batch_id BIGINT, comment_key STRING, reference_name STRING"
     return TriggerLog(spark, folder, "first_comments", schema)
 
@@ -51,6 +52,7 @@ def stream_first_seen_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_products(spark: SparkSession, folder: str) -> TriggerLog:
+    """The announced titles, each with the line and second that first brought it."""
     schema = "reference_name STRING, first_line_id BIGINT, first_batch_id BIGINT"
     return TriggerLog(spark, folder, "new_products", schema)
 

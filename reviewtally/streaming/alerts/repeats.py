@@ -16,6 +16,7 @@ from reviewtally.streaming.state import Handover
 
 
 def repeat_alerts(spark: SparkSession, folder: str) -> TriggerLog:
+    """Each repeating line, the line it repeats and the time between them."""
     schema = "line_id BIGINT, comment_key STRING, previous_line_id BIGINT, gap_micros BIGINT"
     return TriggerLog(spark, folder, "repeat_alerts", schema)
 

@@ -14,6 +14,7 @@ from reviewtally.streaming.state import batch_sizes
 
 
 def sorted_stamps(spark: SparkSession, folder: str) -> PartitionedTable:
+    """Each second's review times, numbered from the newest."""
     return PartitionedTable(spark, folder, "stamps", "batch_id BIGINT, pos BIGINT, time_stamp INT, line_id BIGINT")
 
 

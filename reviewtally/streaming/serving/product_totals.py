@@ -25,6 +25,7 @@ def _per_product(totals: DataFrame) -> DataFrame:
 
 
 def product_totals(spark: SparkSession, folder: str) -> RunningTable:
+    """The serving table. Reading it gives exactly one row per title."""
     schema = """
         reference_name STRING, total_n BIGINT, n_batches BIGINT, last_batch_id BIGINT,
         peak_n BIGINT, peak_batch_id BIGINT

@@ -23,6 +23,7 @@ _COUNTS = "batch_id BIGINT, brand STRING, n BIGINT"
 
 
 def standings(spark: SparkSession, folder: str) -> PartitionedTable:
+    """After each second, every brand's lines in it, its total so far and its place by that total."""
     return PartitionedTable(spark, folder, "standings", f"{_COUNTS}, total_n BIGINT, pos BIGINT")
 
 
@@ -66,6 +67,7 @@ def stream_running_brand_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def brand_lifts(spark: SparkSession, folder: str) -> PartitionedTable:
+    """Per second and brand, its share of the lines, its share of history and the ratio of the two."""
     schema = f"{_COUNTS}, live_share DOUBLE, stored_share DOUBLE, lift DOUBLE"
     return PartitionedTable(spark, folder, "lifts", schema)
 

@@ -21,11 +21,13 @@ def _sum_days(counts: DataFrame) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, folder: str) -> RunningTable:
+    """Lines per day of writing, on time and late."""
     schema = "review_day DATE, n_on_time BIGINT, n_late BIGINT"
     return RunningTable(spark, folder, "daily_counts", schema, _sum_days)
 
 
 def late_lines(spark: SparkSession, folder: str) -> TriggerLog:
+    """The late lines themselves, for reprocessing."""
     return TriggerLog(spark, folder, "late_lines", f"{schemas.FEED}, time_stamp INT")
 
 

@@ -120,6 +120,7 @@ def stream_decayed_product_scores(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def heavy_products(spark: SparkSession, folder: str) -> Table:
+    """The titles that hold a large share of all lines so far, with their estimated counts."""
     return Table(spark, folder, "heavy_products", "reference_name STRING, approx_n BIGINT, n_total BIGINT")
 
 
