@@ -9,6 +9,7 @@ from reviewtally.actions import cached, concurrently
 from reviewtally.functions.clock import DAY, review_day
 from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ordering import with_earlier_max
+from reviewtally.operators.ranking import count_by
 from reviewtally.operators.tallies import stamped_lines
 from reviewtally.sinks.tables import TriggerLog
 from reviewtally.sources.streams import recorded_feed
@@ -46,17 +47,18 @@ def start_event_time_counts(
     counts, side_table = daily_counts(spark, folder), late_lines(spark, folder)
     handover = Handover(spark, folder, "newest_stamps", "batch_id BIGINT, time_stamp INT")
     is_late = F.coalesce(F.col("horizon").cast("long") - F.col("time_stamp") > allowed_lateness, F.lit(False))
-    day_and_verdict = {"review_day": review_day(), "n_on_time": (~is_late).cast("long"), "n_late": is_late.cast("long")}
+    n_late = F.when(is_late, F.col("n")).otherwise(0)
+    day_and_verdict = {"review_day": review_day(), "n_on_time": F.col("n") - n_late, "n_late": n_late}
 
     def count(lines: DataFrame, trigger: int) -> None:
-        stamps = lines.select("batch_id", "time_stamp").unionByName(handover.received(trigger))
-        newest = stamps.groupBy("batch_id").agg(F.max("time_stamp").alias("newest"))
-        with cached(lines), concurrently(spark) as start:
+        # Only counts are cached. The late lines are found by reading again, which spares holding all the text.
+        with cached(count_by(lines, "batch_id", "time_stamp")) as arrived, concurrently(spark) as start:
+            stamps = arrived.drop("n").unionByName(handover.received(trigger))
+            newest = stamps.groupBy("batch_id").agg(F.max("time_stamp").alias("newest"))
             horizons = Lookup(with_earlier_max(newest, horizon="newest"), ["batch_id"])
-            judged = horizons.join_to(lines)
             start(handover.pass_on, _open_second(horizons.rows), trigger)
-            start(side_table.write, judged.where(is_late), trigger)
-            counts.add(judged.withColumns(day_and_verdict), trigger)
+            start(side_table.write, horizons.join_to(lines).where(is_late), trigger)
+            counts.add(horizons.join_to(arrived).withColumns(day_and_verdict), trigger)
 
     return start_job(stamped_lines(feed).where("time_stamp <= batch_id"), folder, count, interval)
 
