@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by `spark.checkpoint.dir`.
@@ -52,11 +54,46 @@ def written(rows: DataFrame) -> DataFrame:
     A checkpoint keeps its plan's size estimate, and a join's estimate is the product of those of its sides.
     That number would triple in length with every pass, until planning took longer than the work.
     """
-    path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    return _write_step(rows, work_folder(rows.sparkSession, "step"))
+
+
+def _write_step(rows: DataFrame, path: str) -> DataFrame:
+    """Save `rows` and free their shuffle files, which would otherwise stay until a garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.mode("append").parquet(path)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """The intermediate tables of one computation, as a context manager that removes them at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self._own = OwnFolders(spark)
+        self._tables: dict[str, DataFrame] = {}
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like `written`, for rows that are not read after the block."""
+        path = self._own.create(work_folder(rows.sparkSession, "step"))
+        self._tables[path] = _write_step(rows, path)
+        return self._tables[path]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove saved tables early, once nothing reads them any more."""
+        self._tables = {path: rows for path, rows in self._tables.items() if all(rows is not t for t in tables)}
+        self._own.keep_only(*self._tables)
+
+    def __enter__(self) -> "Steps":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._own.keep_only()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
