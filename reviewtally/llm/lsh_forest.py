@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps
 from reviewtally.llm.minhash import DIGIT
-from reviewtally.operators.ordering import with_previous
+from reviewtally.operators.lookups import Lookup
+
+# A branch with more sets than this is dealt out at random, and each share is sorted by itself.
+_SETS_PER_SORT = 1_000
 
 
 class Forest(NamedTuple):
@@ -37,19 +40,18 @@ def candidates(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
     paths = members.withColumn("depth", F.explode(F.sequence(F.lit(forest.min_depth), F.lit(forest.max_depth))))
     paths = paths.withColumn("branch", _branch(F.col("root"), F.col("depth")))
     branches = paths.groupBy("branch").agg(F.count("*").alias("size"), F.max("member").alias("centre"))
-    placed = paths.join(steps.save(branches.where("size > 1")), "branch")
-    crowded = F.col("size") > forest.region_size
+    branches = branches.where("size > 1").select("branch", "size", "centre.*")
+    placed = Lookup(branches, ["branch"], steps.save).join_to(paths)
 
-    regions = placed.where(~crowded).groupBy("root", "label", "member").agg(F.min_by("branch", "depth").alias("region"))
-    before = Window.partitionBy("region").orderBy("label", "member").rowsBetween(Window.unboundedPreceding, -1)
-    mates = regions.withColumn("mates", F.collect_list("member").over(before)).select("member", F.explode("mates"))
-    crowds = members.where(F.col("root_size") > forest.region_size).drop("root_size")
-    neighbours = with_previous(crowds, "root", ["label", "member"]).select("member", "previous.member")
-    centres = placed.where(crowded).select("member", "centre")
-
-    pairs = mates.union(neighbours).union(centres).toDF("one", "other").where("one != other")
+    share = F.pmod(F.xxhash64("branch", "member"), F.ceil(F.col("size") / _SETS_PER_SORT))
+    in_order = Window.partitionBy("branch", share).orderBy("label", "member")
+    crowded = F.col("size") > forest.region_size
+    mates = F.collect_list(F.when(~crowded, F.col("member"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    neighbour = F.when(F.col("depth") == forest.min_depth, F.lag("member").over(in_order))
+    others = F.when(crowded, F.array(neighbour, F.struct("company", "node"))).otherwise(mates)
+    pairs = placed.withColumn("others", others).select("member", F.explode("others")).toDF("one", "other")
     ends = F.least("one", "other")["node"].alias("node"), F.greatest("one", "other")["node"].alias("peer")
-    return pairs.groupBy(*ends).agg(F.count("*").alias("votes"))
+    return pairs.where("one != other").groupBy(*ends).agg(F.count("*").alias("votes"))
 
 
 def _branch(tree: Column, depth: Column) -> Column:
@@ -62,6 +64,6 @@ def _members(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
     planted = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
     labelled = planted.withColumn("label", F.substring("signature", F.col("tree") * n_bytes + 1, F.lit(n_bytes)))
     entries = labelled.select("node", "label", _branch(F.col("tree"), F.lit(forest.min_depth)).alias("root"))
-    shared = steps.save(entries.groupBy("root").agg(F.count("*").alias("root_size")).where("root_size > 1"))
-    company = F.sum("root_size").over(Window.partitionBy("node")).alias("company")
-    return entries.join(shared, "root").select("root", "root_size", "label", F.struct(company, "node").alias("member"))
+    shared = Lookup(entries.groupBy("root").count().where("count > 1"), ["root"], steps.save)
+    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
+    return shared.join_to(entries).select("root", "label", F.struct(company, "node").alias("member"))

@@ -10,6 +10,7 @@ from reviewtally.llm.corpus import DOCUMENT, boxed, identified
 from reviewtally.llm.lsh_forest import Forest, candidates
 from reviewtally.llm.minhash import with_shingles, with_signature
 from reviewtally.operators.graph import connected_components
+from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ordering import first_rows
 
 
@@ -46,25 +47,25 @@ def _groups(docs: DataFrame, width: int, threshold: float, forest: Forest) -> Da
         sets = steps.save(equal.withColumn("node", F.monotonically_increasing_id()))
         pairs = steps.save(candidates(sets.select("node", "signature"), forest, steps))
 
-        compared = sets.join(pairs.select(F.explode(F.array("node", "peer")).alias("node")).distinct(), "node")
-        sources = texts.drop("doc_id").distinct().join(steps.save(compared.select("node", "first.*")), DOCUMENT)
-        shingles = steps.save(with_shingles(sources.select("node", "text"), width))
-        components = _link(pairs, shingles, Fraction(str(threshold)), steps)
+        paired = Lookup(pairs.select(F.explode(F.array("node", "peer")).alias("node")).distinct(), ["node"], steps.save)
+        sources = Lookup(paired.join_to(sets.select("node", "first.doc", "first.variant")), DOCUMENT, steps.save)
+        compared = sources.join_to(texts).select("node", "text").dropDuplicates(["node"])
+        links = _links(pairs, steps.save(with_shingles(compared, width)), Fraction(str(threshold)), steps)
 
-        members = sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        members = steps.save(members.select("digest", "first", "component"))
-        leaders = steps.save(members.groupBy("component").agg(F.min("first").alias("leader")))
-        led = signed.join(members.join(leaders, "component"), "digest", "left")
-        leader = F.coalesce("leader", document)
+        members = Lookup(connected_components(links), ["node"], steps.save).join_to(sets.drop("signature"), "left")
+        leaders = members.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("leader"))
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        led = signed.join(members.join(steps.save(leaders), "component", "left"), "digest", "left")
+        leader = F.coalesce("leader", "first", document)
         verdict = leader["doc_id"].alias("component_id"), (leader == document).alias("kept")
         return written(led.select(*DOCUMENT, "doc_id", "n_shingles", *verdict))
 
 
-def _link(pairs: DataFrame, shingles: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
-    """The components that the true links among `pairs` make.
+def _links(pairs: DataFrame, shingles: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
+    """Enough of the true links among `pairs` to connect all that they connect.
 
-    Each set's likeliest pair is compared first, which connects most of every group. Of the other pairs, only
-    those between two components can change anything, and all of those are compared.
+    Each set's likeliest pair is compared first, which ties most of a large group to one `hub`. Two sets with the
+    same hub are connected already. All other pairs are compared.
     """
 
     def links_among(some: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def _link(pairs: DataFrame, shingles: DataFrame, threshold: Fraction, steps: Ste
         return steps.save(both.where(common * (whole + share) >= sizes * share).select("node", "peer"))
 
     likeliest = pairs.groupBy("node").agg(F.max(F.struct("votes", "peer"))["peer"].alias("peer"))
-    found = steps.save(connected_components(links_among(likeliest)))
-    placed = pairs.join(found, "node", "left").join(found.toDF("peer", "other"), "peer", "left")
-    more = links_among(placed.where(F.coalesce("component", "node") != F.coalesce("other", "peer")))
-    return found if more.isEmpty() else connected_components(more.union(found.where("node != component")))
+    ties = links_among(likeliest)
+    placed = pairs
+    for end in ("node", "peer"):
+        placed = Lookup(ties.toDF(end, f"{end}_hub"), [end], save=lambda saved: saved).join_to(placed, "left")
+    is_connected = (F.col("node_hub") == F.col("peer")) | (F.col("node_hub") == F.col("peer_hub"))
+    return ties.union(links_among(placed.where(~F.coalesce(is_connected, F.lit(False)))))
