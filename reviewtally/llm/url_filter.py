@@ -88,7 +88,7 @@ def _log_ratios(urls: DataFrame, order: int, steps: Steps) -> DataFrame:
 
     ends = grams.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     ends = ends.withColumn("end", F.right("gram", F.col("depth") + 1))
-    levels = Lookup(_smoothing(ends), ["end"]).join_to(ends.select("gram", "depth", "end"))
+    levels = Lookup(_smoothing(ends), ["end"], steps.save).join_to(ends.select("gram", "depth", "end"))
     level = F.struct("depth", *levels.drop("gram", "depth", "end").columns)
     stacked = levels.groupBy("gram").agg(F.array_sort(F.collect_list(level)).alias("levels"))
 
@@ -99,7 +99,7 @@ def _log_ratios(urls: DataFrame, order: int, steps: Steps) -> DataFrame:
         return F.aggregate("levels", 1 / F.col("levels")[0]["alphabet"], blend)
 
     ratios = stacked.select("gram", F.log(likelihood(BLOCK) / likelihood(ALLOW)).alias("ratio"))
-    return Lookup(ratios, ["gram"]).join_to(uses).groupBy("id").agg(F.avg("ratio").alias("log_ratio"))
+    return Lookup(ratios, ["gram"], steps.save).join_to(uses).groupBy("id").agg(F.avg("ratio").alias("log_ratio"))
 
 
 def _smoothing(ends: DataFrame) -> DataFrame:
