@@ -61,7 +61,8 @@ def without_benchmark_overlap(docs: DataFrame, benchmark: DataFrame, search: Sea
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """In upper case, which unlike lower case makes `ß` equal to `SS`."""
+    return F.regexp_extract_all(F.upper(F.coalesce(text.cast("string"), F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _shingles(words: Column, width: Column) -> Column:
