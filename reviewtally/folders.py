@@ -82,6 +82,12 @@ class Steps:
         self._tables[path] = _write_step(rows, path)
         return self._tables[path]
 
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Save the next version of a table in a loop, and release the last."""
+        saved = self.save(rows)
+        self.release(table)
+        return saved
+
     def release(self, *tables: DataFrame) -> None:
         """Remove saved tables early, once nothing reads them any more."""
         self._tables = {path: rows for path, rows in self._tables.items() if all(rows is not t for t in tables)}
@@ -109,11 +115,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -142,9 +143,17 @@ class OwnFolders:
             self._created.add(folder)
         return folder
 
-    def keep_only(self, *needed: str) -> None:
-        """Remove the folders created here that are no longer needed."""
-        for folder in self._created.difference(needed):
+    def remove(self, *folders: str) -> None:
+        """Remove those of the folders that were created here."""
+        for folder in self._created.intersection(folders):
             system, location = _locate(self._spark, folder)
             system.delete(location, True)
             self._created.remove(folder)
+
+    def keep_only(self, *needed: str) -> None:
+        """Remove the folders created here that are no longer needed."""
+        self.remove(*self._created.difference(needed))
+
+    def disown(self, *folders: str) -> None:
+        """Leave some folders for good."""
+        self._created.difference_update(folders)

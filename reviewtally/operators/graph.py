@@ -1,20 +1,17 @@
 """Graph algorithms as repeated joins. Every step is saved, and no step gathers a node's edges in one task."""
 
-from collections import defaultdict, deque
-from functools import reduce
+import math
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtally.folders import checkpointed, written
-from reviewtally.operators import ordering
+from reviewtally.folders import Steps, checkpointed
 from reviewtally.operators.lookups import Lookup
-from reviewtally.operators.ranking import count_by
 
-# Finding the components of a graph costs about as much as this many hops.
-_HOPS_PER_SPLIT = 8
+# Bypassing a vertex with no more neighbours than this never adds to the number of edges.
+_THIN = 3
+_HOPS_PER_FOLD = 16
 
 
 def _follow(rows: DataFrame, column: str, parents: Lookup) -> DataFrame:
@@ -23,7 +20,7 @@ def _follow(rows: DataFrame, column: str, parents: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_parent", column)).select(*rows.columns)
 
 
-def _parents(edges: DataFrame, seed: int) -> Lookup:
+def _parents(edges: DataFrame, seed: int, steps: Steps) -> Lookup:
     """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
 
     def ticket(node: str) -> Column:
@@ -31,7 +28,7 @@ def _parents(edges: DataFrame, seed: int) -> Lookup:
 
     first = F.least(ticket("node"), ticket("peer")).alias("first")
     ends = edges.select(F.explode(F.array("node", "peer")).alias("_child"), first)
-    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"])
+    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"], steps.save)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,86 +37,91 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges nodes into a
     neighbour and removes a constant share of them, so even a long chain takes logarithmically many passes.
     """
-    edges = checkpointed(edges)
-    parents = _parents(edges, seed=0)
-    components = parents.rows.toDF("node", "component")
-    for seed in count(1):
-        merged = _follow(_follow(edges, "node", parents), "peer", parents).where("node != peer")
-        undirected = merged.select(F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer"))
-        edges = written(undirected.distinct())
-        if edges.isEmpty():
-            break
-        parents = _parents(edges, seed)
-        components = _follow(components, "component", parents)
-        if not parents.is_small:
-            components = checkpointed(components)
-    return components
+    with Steps(edges.sparkSession) as steps:
+        edges = steps.save(edges)
+        parents = _parents(edges, 0, steps)
+        components = parents.rows.toDF("node", "component")
+        for seed in count(1):
+            merged = _follow(_follow(edges, "node", parents), "peer", parents).where("node != peer")
+            ends = F.least("node", "peer").alias("node"), F.greatest("node", "peer").alias("peer")
+            edges = steps.replace(edges, merged.select(*ends).distinct())
+            if edges.isEmpty():
+                return checkpointed(components)
+            parents = _parents(edges, seed, steps)
+            components = _follow(components, "component", parents)
+            if not parents.is_small:
+                components = steps.save(components)
 
 
 def nearest_labels(members: DataFrame) -> DataFrame:
-    """Spread labels through groups. Rows are `(link, node, label)`, and nodes that share a link are adjacent.
+    """Spread labels through groups. Rows are `(link, node, label)`, and text nodes that share a link are adjacent.
 
     Returns each unlabelled node that can reach a labelled one, with the fewest `hops` and the smallest
     `label` at that distance. Labels travel from node to link to node, so no group is expanded into pairs.
-
-    Each hop is a set of joins, which suits a large, tangled graph but not a long chain. So every few hops,
-    the components that have become small enough are split off and finished in a task each.
+    Chains and trees are first bridged by shortcuts, and the labels then cross what is left hop by hop.
     """
-
-    def smallest_label(rows: DataFrame, key: str) -> Lookup:
-        return Lookup(rows.groupBy(key).agg(F.min("label").alias("label")), [key])
-
-    def advance(rows: DataFrame) -> tuple[Lookup, DataFrame]:
-        """The links of the labelled rows, and the rows that still wait for a label."""
-        rows = written(rows)
-        return smallest_label(rows.where("label IS NOT NULL"), "link"), rows.where("label IS NULL").drop("label")
-
-    links, waiting = advance(members)
-    found: list[DataFrame] = []
-    for hops in count(1):
-        reached = smallest_label(links.join_to(waiting), "node")
-        found.append(reached.rows.withColumn("hops", F.lit(hops)))
-        if not reached.count:
-            break
-        links, waiting = advance(reached.join_to(waiting, "left"))
-        if hops % _HOPS_PER_SPLIT == 0:
-            small, waiting = _split_off_small_components(waiting)
-            found.append(_search_each_component(links.join_to(small, "left"), hops))
-    return reduce(lambda a, b: a.unionByName(b), found)
-
-
-def _split_off_small_components(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `(link, node)` rows whose `component` fits one task, and all other rows."""
-    # A collision of hashes would only put two components into one task.
-    vertex = F.xxhash64("node", F.lit("node"))
-    edges = members.select(vertex.alias("node"), F.xxhash64("link", F.lit("link")).alias("peer"))
-    components = Lookup(connected_components(edges).toDF("_vertex", "component"), ["_vertex"])
-    placed = checkpointed(components.join_to(members.withColumn("_vertex", vertex)).drop("_vertex"))
-    sizes = count_by(placed, "component")
-    large = Lookup(sizes.where(F.col("n") > ordering.ONE_TASK_ROWS).drop("n"), ["component"])
-    return large.join_to(placed, "left_anti"), large.join_to(placed, "left_semi").drop("component")
-
-
-def _search_each_component(members: DataFrame, hops_so_far: int) -> DataFrame:
-    """Finish the search within each component. Rows have a `label` where their link has just been reached."""
-
-    def search(rows: pa.Table) -> pa.Table:
-        nodes_of, links_of, frontier, found = defaultdict(list), defaultdict(list), set(), {}
-        for link, node, label in zip(*(rows[name].to_pylist() for name in ("link", "node", "label"))):
-            nodes_of[link].append(node)
-            links_of[node].append(link)
-            if label is not None:
-                frontier.add((label, link, hops_so_far + 1))
-        # Starting in order of label keeps every later ring in that order, so the first arrival is the smallest.
-        queue = deque(sorted(frontier))
-        while queue:
-            label, link, hops = queue.popleft()
-            for node in nodes_of.pop(link, ()):
-                if node not in found:
-                    found[node] = {"node": node, "label": label, "hops": hops}
-                    queue.extend((label, onward, hops + 1) for onward in links_of[node])
-        columns = [rows.field("node"), rows.field("label"), pa.field("hops", pa.int32())]
-        return pa.Table.from_pylist(list(found.values()), pa.schema(columns))
-
-    schema = members.select("node", "label").schema.add("hops", "integer")
-    return members.groupBy("component").applyInArrow(search, schema)
+    node, link, label = F.concat(F.lit("n"), "node"), F.concat(F.lit("l"), "link"), F.col("label")
+    # An edge leads from a `source` to a `target`. One without a source offers its target a label.
+    inward = members.select(F.when(label.isNull(), node), link, F.lit(0), label)
+    outward = members.where(label.isNull()).select(link, node, F.lit(1), label)
+    with Steps(members.sparkSession) as steps:
+        edges = steps.save(_shortest(inward.union(outward).toDF("source", "target", "hops", "label")))
+        reached = _spread(_with_shortcuts(edges, steps), steps).where(F.col("target").startswith("n"))
+        return checkpointed(reached.select(F.substr("target", F.lit(2)).alias("node"), "label", "hops"))
+
+
+def _shortest(edges: DataFrame) -> DataFrame:
+    """Of all edges with the same ends, the one with the fewest hops. Further columns settle ties."""
+    rest = F.struct(*edges.drop("source", "target").columns)
+    return edges.groupBy("source", "target").agg(F.min(rest).alias("best")).select("source", "target", "best.*")
+
+
+def _continued(edges: DataFrame, before: DataFrame, how: str, steps: Steps) -> DataFrame:
+    """Extend edges backwards by the edges `before` that lead to their sources."""
+    leads = Lookup(before.toDF("_origin", "source", "_hops", "_label"), ["source"], steps.save)
+    return leads.join_to(edges, how).select(
+        F.when(F.col("_hops").isNull(), F.col("source")).otherwise(F.col("_origin")).alias("source"),
+        "target",
+        (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+        F.coalesce("_label", "label").alias("label"),
+    )
+
+
+def _with_shortcuts(edges: DataFrame, steps: Steps) -> DataFrame:
+    """Lead all paths around the vertices with few neighbours, which then only receive labels.
+
+    A pass bypasses those that draw a lower number than their neighbours, a quarter of them or more, so a chain
+    is gone after logarithmically many (Miller and Reif, 1985).
+    """
+    for seed in range(math.ceil(math.log(edges.count() + 1, (_THIN + 1) / _THIN))):
+        with Steps(edges.sparkSession) as own:
+            rival = F.when(F.col("source").isNotNull(), F.xxhash64("source", F.lit(seed)))
+            ends = edges.select("target", rival.alias("rival"), F.lit(False).alias("leads_on"))
+            ends = ends.union(edges.where("source IS NOT NULL").select("source", F.lit(None), F.lit(True)))
+            wins = F.coalesce(F.xxhash64("target", F.lit(seed)) < F.min("rival"), F.lit(True))
+            is_thin = F.max("leads_on") & (F.count("rival") <= _THIN) & ~F.min("leads_on")
+            thin = own.save(ends.groupBy("target").agg(wins.alias("wins"), is_thin.alias("is_thin")).where("is_thin"))
+            if thin.isEmpty():
+                break
+            detours = edges.join(thin.where("wins"), "target", "left_semi").select(*edges.columns)
+            bridged = _continued(edges, detours, "left", own).where("NOT source <=> target")
+            edges = steps.replace(edges, _shortest(bridged))
+    return edges
+
+
+def _spread(edges: DataFrame, steps: Steps) -> DataFrame:
+    """The best offer for every vertex. A hop saves only the offers that beat all earlier ones."""
+    found = frontier = edges.where("source IS NULL")
+    saved: list[DataFrame] = []
+    while True:
+        offers = _continued(edges, frontier, "inner", steps).withColumn("is_new", F.lit(True))
+        best = _shortest(offers.union(found.withColumn("is_new", F.lit(False))))
+        frontier = steps.save(best.where("is_new").drop("is_new"))
+        if frontier.isEmpty():
+            return _shortest(found)
+        found = found.union(frontier)
+        if len(saved) == _HOPS_PER_FOLD:
+            found = steps.save(_shortest(found))
+            steps.release(*saved)
+            saved = [found]
+        saved.append(frontier)

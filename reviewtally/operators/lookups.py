@@ -1,6 +1,6 @@
 """Joins against a lookup table, safe for any size of that table and any skew of the keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ _SLOTS_PER_SHARE = 8
 
 
 class Lookup:
-    """A table of scalar columns with one or a few rows per key, computed once and measured."""
+    """A table of scalar columns with one or a few rows per key, computed once by `save` and measured."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = checkpointed(rows)
+    def __init__(self, rows: DataFrame, keys: Sequence[str], save: Callable[[DataFrame], DataFrame] = checkpointed):
+        self.rows = save(rows)
         self.keys = list(keys)
         texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         sizes = self.rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).collect()[0]

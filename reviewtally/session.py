@@ -1,6 +1,6 @@
 """A Spark session with the settings these jobs are meant to run under.
 
-The jobs give the same results in any session and never change its settings.
+The jobs give the same results in any session and leave its settings as they were.
 """
 
 from collections.abc import Mapping
