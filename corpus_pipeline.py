@@ -54,7 +54,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
     with Steps(spark) as steps:
         for _, stage in STAGES[:-1]:
-            kept = steps.save(stage(spark, docs, sf_dir))
-            steps.release(docs)
-            docs = kept
+            docs = steps.replace(docs, stage(spark, docs, sf_dir))
         return written(STAGES[-1][1](spark, docs, sf_dir))
