@@ -67,7 +67,8 @@ class _BitCounter:
                 reached = f"{plane} {'&' if at_least >> digit & 1 else '|'} ({reached})"
             elif at_least >> digit & 1:
                 reached = plane
-        self.rows = self.rows.withColumn(name, F.expr(reached))
+        # A generator starts a new method in Spark's generated code, and the JVM never compiles a very long one.
+        self.rows = self.rows.withColumn(name, F.expr(f"explode(array({reached}))"))
         self._carried = [*self._carried, name]
 
     def _project(self, planes: list[list[str]]) -> None:
