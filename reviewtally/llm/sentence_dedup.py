@@ -71,7 +71,8 @@ def _cut(docs: DataFrame, rule: SpanRule) -> DataFrame:
         firsts = copies.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
         spared = firsts.select("first.*", F.lit(-1).alias("weight"))
         marks = copies.drop("hash").withColumn("weight", F.lit(1)).unionByName(spared)
-        rows = with_spans(boxed(docs), written(marked_spans(marks)))
+        # A repeated row brings the same marks again.
+        rows = with_spans(boxed(docs), written(marked_spans(marks.repartition(*DOCUMENT).distinct())))
     rest = bytes_outside(text_bytes(F.col("row.text")), F.col("spans")).cast("string")
     return rows.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("row.text")))
 
