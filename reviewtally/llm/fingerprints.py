@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reviewtally.llm.arrays import changes, range_hashes, sliding, window_hashes
 from reviewtally.llm.corpus import text_bytes
@@ -41,11 +42,16 @@ class Syncmers(NamedTuple):
         return anchors
 
 
-def fingerprint_texts(docs: DataFrame, compare_with: Sequence[str] = (), syncmers: Syncmers = Syncmers()) -> DataFrame:
-    """Each row's `doc_id` and the `fingerprint` of its `text`: its `ANCHOR`s, packed into one binary value.
+def fingerprint_texts(
+    docs: DataFrame,
+    compare_with: Sequence[str] = (),
+    keep: Sequence[str] = ("doc_id",),
+    syncmers: Syncmers = Syncmers(),
+) -> DataFrame:
+    """Each row's columns to `keep` and the `fingerprint` of its `text`: its `ANCHOR`s, packed into one binary value.
 
     For every further text column in `compare_with`, adds `<column>_fingerprint` and its `likeness` to the first as
-    `<column>_likeness`. Columns that are named neither way are passed on, unless they clash with a new one.
+    `<column>_likeness`. Other columns are ignored.
 
     Equal texts have equal fingerprints and a likeness of 1. A null text is empty, and long ones are read whole.
     Every row is treated on its own, repeated or not, with or without an id. No rows give no rows.
@@ -68,42 +74,6 @@ def fingerprint_texts(docs: DataFrame, compare_with: Sequence[str] = (), syncmer
             rest = batch.drop_columns(columns)
             yield pa.record_batch([*rest.columns, *found], [*rest.column_names, *added])
 
-    rows = docs.drop(*added).withColumns({column: text_bytes(docs[column]) for column in columns})
-    schema = rows.drop(*columns).schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return rows.mapInArrow(fingerprint, schema)
-
-
-def _packed(anchors: list[np.ndarray]) -> pa.Array:
-    return binary_array(np.concatenate([some.view(np.uint64) for some in anchors]), np.cumsum([0, *map(len, anchors)]))
-
-
-def matched_positions(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the anchors that two fingerprints share lie in either text, in the order of the first.
-
-    The nth occurrence of a hash is matched with its nth in the other. A match counts only if the one before or after
-    it is shifted by the same distance, which sets a common passage apart from a chance phrase.
-    """
-    _, here, there = np.intersect1d(_numbered(one), _numbered(other), assume_unique=True, return_indices=True)
-    order = np.argsort(here)
-    here, there = one["position"][here[order]], other["position"][there[order]]
-    if min(len(one), len(other)) == 1:
-        return here, there
-    opens = changes(there - here)
-    in_line = ~(opens & np.roll(opens, -1))
-    return here[in_line], there[in_line]
-
-
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """The share of the anchors of two fingerprints that are matched, from 0 to 1."""
-    return 2 * len(matched_positions(one, other)[0]) / (len(one) + len(other))
-
-
-def _numbered(anchors: np.ndarray) -> np.ndarray:
-    """Each anchor's hash together with the number of its earlier occurrences."""
-    order = np.argsort(anchors["hash"], kind="stable")
-    hashes = anchors["hash"][order].astype(np.int64)
-    keys = np.empty(len(order), np.int64)
-    keys[order] = (np.arange(len(order)) - np.searchsorted(hashes, hashes)) << 32 | hashes
-    return keys
+    rows = docs.select(*keep, *(text_bytes(docs[column]).alias(column) for column in columns))
+    result = rows.select(*keep, *(F.lit(None).cast(kind).alias(name) for name, kind in added.items()))
+    return rows.mapInArrow(fingerprint, result.schema)
