@@ -52,7 +52,7 @@ class ToxicityModel(NamedTuple):
             by_bucket = np.zeros(BUCKETS)
             by_bucket[buckets] = leanings
             for column in columns:
-                bags = (Subwords.of(batch["text"]) for batch in slices([pa.record_batch({"text": column})], 2**21))
+                bags = (Subwords.of(batch["text"]) for batch in slices([pa.record_batch({"text": column})]))
                 log_odds = [bag.totals(by_bucket) / (bag.n_words + _PADDING_WORDS) + prior for bag in bags]
                 yield pa.array((1 + np.tanh(np.concatenate(log_odds) / 2)) / 2)
 
