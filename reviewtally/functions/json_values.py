@@ -1,7 +1,7 @@
 """Typed reading of one field of a parsed feed line.
 
 A field is a struct of `text` and `quoted`. For a JSON string, `quoted` is true and `text` its content.
-For any other value `text` is its JSON: numbers as they were written, arrays and objects without spacing.
+For any other value `text` is its JSON as it was written, without spacing; wrappers have double quotes.
 Both are null for a field that is null or missing. Every reader gives null for a value of another type.
 """
 
@@ -42,6 +42,11 @@ def _wrapper_pattern(wrappers: Sequence[str], content: str = _SCALAR) -> str:
     return rf'\{{"({names})":(?:(?:{_SCALAR}),"\1":)*?({content})\}}'
 
 
+def is_wrapper(json: Column) -> Column:
+    """Whether a JSON text with double quotes and no spacing is a wrapper around a scalar."""
+    return json.rlike(_entirely(_wrapper_pattern(WRAPPERS)))
+
+
 def _unwrap(field: Column, *wrappers: str, content: str = _SCALAR) -> Column:
     """What a wrapper holds, as text, if it has the shape `content`."""
     value = _if_shaped(_json_of(field), _wrapper_pattern(wrappers, content), 2)

@@ -5,9 +5,10 @@ case-sensitive, and the last value of a repeated name wins.
 
 Spark's JSON reader does the work. It reads each field as text, so a field of the wrong type never spoils
 another. That text does not tell `7` from `"7"`, and it respells `7.00` as `7.0`. The few lines on which
-this could matter are read a second time, with their strings marked and their numbers quoted.
+this could matter are read a second time in outline, which shows where each field is written.
 """
 
+import secrets
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -16,27 +17,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from reviewtally.functions.json_tokens import as_written, is_string, outline, tokens_of
+from reviewtally.functions.json_values import is_wrapper
+
 _READER_OPTIONS = {
     "allowUnquotedFieldNames": "true",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
-_ANY_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+# A name that no line can know, and so none can forge the envelope that it is read in.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _STRING_MARK = ":"
 
 
 def _read(line: Column, shape: DataType) -> Column:
-    """Read a line inside an envelope. On its own, the reader would ignore whatever follows a complete object."""
-    enveloped = F.concat(F.lit('{"items":['), line, F.lit(",null]}"))
-    schema = StructType().add("items", ArrayType(shape)).add("damaged", StringType())
+    """Read a line inside an envelope. On its own, the reader would ignore whatever follows a complete value."""
+    seal = f'["{_SEAL}"]' if isinstance(shape, ArrayType) else f'{{"{_SEAL}":"{_SEAL}"}}'
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f",{seal}]}}"))
+    schema = StructType().add(_SEAL, ArrayType(shape)).add("damaged", StringType())
     return F.from_json(enveloped, schema, _READER_OPTIONS)
 
 
-def _sole_object(read: Column) -> Column:
-    """The line's object, unless there is more to the line or the reader had to skip over an error."""
-    items = read["items"]
-    return F.when(read["damaged"].isNull() & (F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0))
+def _sole_value(read: Column, seal_at: str | int = _SEAL) -> Column:
+    """The line's value, unless there is more to the line or the reader had to skip over an error."""
+    items = read[_SEAL]
+    seal = F.get(F.get(items, 1), seal_at) if isinstance(seal_at, int) else F.get(items, 1)[seal_at]
+    return F.when(read["damaged"].isNull() & (F.size(items) == 2) & (seal == _SEAL), F.get(items, 0))
 
 
 def _mark_strings(line: Column) -> Column:
@@ -45,12 +53,6 @@ def _mark_strings(line: Column) -> Column:
     return F.regexp_replace(line, string, "$1$2$1$3")
 
 
-def _quote_numbers(line: Column) -> Column:
-    """Turn each number value into a string of its digits: `"a": 7.00` becomes `"a": "7.00"`."""
-    up_to_number = rf"""\G((?:[^"':]++|{_ANY_STRING}|:(?!\s*+-?\d))*+:\s*+)([-+.\deE]++)"""
-    return F.regexp_replace(line, up_to_number, '$1"$2"')
-
-
 def _looks_like_object(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 
@@ -69,27 +71,30 @@ def _may_be_unquoted(text: Column) -> Column:
 def _is_doubtful(line: Column, texts: Sequence[Column]) -> Column:
     """Whether any of a line's fields needs the second reading.
 
-    An object or an integer is beyond doubt if the line holds no string that ends in the same way,
-    and no escape that could hide one.
+    An integer, or a wrapper of an integer or string, is beyond doubt if the line holds no string that ends
+    in the same way, and no escape that could hide one.
     """
 
     def has_string_ending(end: Column) -> Column:
         quoted = [line.contains(F.concat(end, F.lit(quote))) for quote in "\"'"]
         return reduce(or_, quoted, line.contains("\\u00"))
 
-    def is_doubtful_scalar(text: Column) -> Column:
+    def is_doubtful_field(text: Column) -> Column:
         is_integer = text.rlike(r"\A-?[1-9]\d*+\z")
-        return ~_looks_like_object(text) & _may_be_unquoted(text) & (~is_integer | has_string_ending(text))
+        is_plain_wrapper = text.rlike(r'\A\{"\$\w++":(?:"(?!-?Infinity)[^"]*+"|-?[1-9]\d*+)\}\z')
+        is_doubtful_scalar = _may_be_unquoted(text) & (~is_integer | has_string_ending(text))
+        return F.when(_looks_like_object(text), ~is_plain_wrapper).otherwise(is_doubtful_scalar)
 
     doubtful_object = reduce(or_, map(_looks_like_object, texts)) & has_string_ending(F.lit("}"))
-    return reduce(or_, map(is_doubtful_scalar, texts), doubtful_object)
+    return reduce(or_, map(is_doubtful_field, texts), doubtful_object)
 
 
-def _field(text: Column, may_be_unquoted: Column, marked: Column) -> Column:
-    return F.struct(
-        F.when(_starts_like_number(marked), marked).otherwise(text).alias("text"),
-        F.coalesce(marked.startswith(_STRING_MARK), ~may_be_unquoted).alias("quoted"),
-    )
+def _field(text: Column, may_be_unquoted: Column, written: Column) -> Column:
+    """A wrapper keeps the reader's plain spelling, but for a number in it. Any other value is as `written`."""
+    number = F.regexp_extract(written, r":-?\d[-+.\deE]*+\}\z", 0)
+    wrapper = F.when(number == "", text).otherwise(F.concat(F.regexp_replace(text, r":[^:]*+\z", ""), number))
+    spelt = F.when(~is_string(written), F.when(is_wrapper(text), wrapper).otherwise(written)).otherwise(text)
+    return F.struct(spelt.alias("text"), F.coalesce(is_string(written), ~may_be_unquoted).alias("quoted"))
 
 
 def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -99,19 +104,21 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     others are checked for syntax and skipped.
     """
     line = F.col("raw_line")
-    shape = StructType([StructField(name, StringType()) for name in names])
-    texts = [F.col("_first")[name] for name in names]
-    reread = F.get(_read(_quote_numbers(_mark_strings(line)), shape)["items"], 0)
+    shape = StructType([StructField(name, StringType()) for name in (*names, _SEAL)])
+    texts, tokens = [F.col("_first")[name] for name in names], F.col("_tokens")
+    written = [F.when(text.isNotNull(), as_written(tokens, F.col("_second")[name])) for name, text in zip(names, texts)]
     fields = [
-        _field(text, F.col("_may_be_unquoted")[i], F.col("_second")[name]).alias(name)
+        _field(text, F.col("_may_be_unquoted")[i], F.col("_written")[i]).alias(name)
         for i, (name, text) in enumerate(zip(names, texts))
     ]
     parsed = F.struct(F.col("_first").isNotNull().alias("is_document"), F.struct(*fields).alias("doc"))
     return (
         lines.withColumn("_read", _read(line, shape))
-        .withColumn("_first", _sole_object(F.col("_read")))
+        .withColumn("_first", _sole_value(F.col("_read")))
         .withColumn("_may_be_unquoted", F.array(*map(_may_be_unquoted, texts)))
-        .withColumn("_second", F.when(_is_doubtful(line, texts), reread))
+        .withColumn("_tokens", F.when(_is_doubtful(line, texts), tokens_of(line)))
+        .withColumn("_second", F.from_json(outline(tokens), shape, _READER_OPTIONS))
+        .withColumn("_written", F.array(*written))
         # A filter cannot be pushed through a generator, where it would parse every line over again.
         .select(*lines.columns, F.inline(F.array(parsed)))
     )
@@ -122,6 +129,21 @@ def documents(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return parse_lines(lines, names).where("is_document").drop("is_document")
 
 
+def array_elements(lines: DataFrame) -> DataFrame:
+    """For each line that is exactly one JSON array, a row per element, with that element as its `raw_line`."""
+    shape, tokens = ArrayType(StringType()), F.col("_tokens")
+    is_array = _sole_value(F.col("_read"), seal_at=0).isNotNull()
+    outlined = F.from_json(outline(tokens), shape, _READER_OPTIONS)
+    return (
+        lines.withColumn("_read", _read(F.col("raw_line"), shape))
+        .withColumn("_tokens", F.when(is_array, tokens_of(F.col("raw_line"))))
+        .withColumn("_outlined", outlined)
+        .withColumn("_element", F.explode(F.slice("_outlined", 2, F.greatest(F.size("_outlined") - 2, F.lit(0)))))
+        .withColumn("raw_line", as_written(tokens, F.col("_element")))
+        .select(*lines.columns)
+    )
+
+
 def document_members(lines: DataFrame) -> DataFrame:
     """One row per document and top-level name in it, with `field_name` and `field`.
 
@@ -138,7 +160,7 @@ def document_members(lines: DataFrame) -> DataFrame:
     content = F.when(quoted, F.substr(text, F.lit(2))).otherwise(text)
     return (
         lines.withColumn("_read", members)
-        .withColumn("_members", _sole_object(F.col("_read")))
+        .withColumn("_members", _sole_value(F.col("_read")))
         .withColumn("_entries", F.when(has_repeats, last_of_each).otherwise(entries))
         .select(*lines.columns, F.inline_outer("_entries").alias("field_name", "_text"))
         .where(F.col("field_name").isNotNull())

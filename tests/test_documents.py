@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewtally.functions import json_values
 from reviewtally.operators.documents import document_members, documents, parse_lines
+from reviewtally.operators.salvage import salvaged_titles
 from reviewtally.operators.tallies import TALLIES
 from tests.awkward_data import BROKEN_LINES, UNUSUAL_LINES
 from tests.support import columns_frame, feed_rows, frame, tuples
@@ -67,6 +68,11 @@ def test_comment_keys_keep_numbers_as_written(spark):
         "null": "null",
         "false": "false",
         "[1, 2]": "[1,2]",
+        "[7.0]": "[7.0]",
+        "[7.00, 1e3, [ ], {}, 'a b']": "[7.00,1e3,[],{},'a b']",
+        '{"a": 1e3}': '{"a":1e3}',
+        '{"$numberLong": 7.00}': "7.00",
+        "{$numberLong: 1e400}": "1e400",
         '{"$oid": "a", "more": 1}': '{"$oid":"a","more":1}',
         '"{\\"$oid\\":\\"a\\"}"': '{"$oid":"a"}',
     }
@@ -140,6 +146,49 @@ def test_a_very_long_line_is_read_to_its_end(spark):
     assert tuples(parsed.select("is_document", json_values.string_of(F.col("doc.a")))) == [(True, "7"), (False, None)]
 
 
+def test_huge_numbers_and_deep_nesting_spoil_nothing(spark):
+    digits = "7" * 1_200
+    long_number, deep = f'{{"b": {digits}, "a": "x"}}', f'{{"b": {"[" * 1_100}{"]" * 1_100}, "a": "x"}}'
+    parsed = parse_lines(columns_frame(spark, raw_line=[long_number, deep]), ["a"])
+    assert tuples(parsed.select(json_values.string_of(F.col("doc.a")))) == [("x",)] * 2
+    assert read_values(spark, json_values.key_of, {digits: None}) == {digits: digits}
+    members = document_members(columns_frame(spark, raw_line=[long_number]))
+    assert ("b", "integer") in tuples(members.select("field_name", json_values.kind_of(F.col("field"))))
+
+
+def salvaged(spark, texts) -> dict[str, list[str]]:
+    texts = list(texts)
+    found = {text: [] for text in texts}
+    titles = salvaged_titles(frame(spark, "feed_lines", feed_rows((0, text) for text in texts)))
+    for number, title in sorted(tuples(titles.select("line_id", "reference_name"))):
+        found[texts[number]].append(title)
+    return found
+
+
+def test_a_line_cut_anywhere_yields_the_last_title_that_has_begun_if_it_is_closed(spark):
+    head, second_name = '{"x": {"reference_name": "inner"}, "reference_name": "a\\"\\u00e9"', " reference_name : "
+    middle = r""", n: [-1.5e+3, true, null, {'k\\': 'v\u0041'}, [], false], "o": {},"""
+    line = f"{head}{middle}{second_name}'b', z: 1}}"
+    second_begins = len(head + middle + second_name) + 1
+
+    def expected(n: int) -> list[str]:
+        return ['a"é'] if len(head) <= n < second_begins else ["b"] if n >= second_begins + 2 else []
+
+    cuts = {line[:n]: expected(n) for n in range(len(line))}
+    assert salvaged(spark, cuts) == cuts
+
+
+def test_only_whole_arrays_and_lines_that_could_go_on_are_salvaged(spark):
+    title = '{"reference_name": "a"'
+    cases = {
+        f"[{title}}}, 7, {json.dumps(title + '}')}, [{title}}}], {{reference_name: 'b'}}, {{}}]": ["a", "b"],
+        **dict.fromkeys([f"[{title}}}", f"[{title}}}] x", f"[{title}}}],[]", "[]", '[{"reference_name": 7}]'], []),
+        **dict.fromkeys([title + end for end in ("}", "} {", ":", " x", ", b: tx", ", b: 01", ", b: [}", ",,")], []),
+        **dict.fromkeys([title + ', b: "\\x', "x" + title, '{"reference_name": 7', "{:"], []),
+    }
+    assert salvaged(spark, cases) == cases
+
+
 _TRICKY_TEXT = st.text("\"'\\:,{}[] 70-.eE$联", max_size=6) | st.sampled_from(["true", "null", "7", "{}", '{"a":1}'])
 _SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | _TRICKY_TEXT
 _VALUES = _SCALARS | st.lists(_SCALARS, max_size=2) | st.dictionaries(st.sampled_from("ab"), _SCALARS)
