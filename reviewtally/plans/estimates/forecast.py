@@ -1,7 +1,7 @@
 """A week-ahead forecast of each brand's daily reviews.
 
 The model is a level times a weekday factor. Both are medians, so that a sale or a launch in the recent
-past does not carry over into the forecast.
+past does not carry over into the forecast. The factor is fitted on all earlier days, weighted by recency.
 """
 
 from datetime import date
@@ -9,35 +9,41 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewtally.folders import work_folder
+from reviewtally.folders import checkpointed, work_folder
+from reviewtally.functions.brands import BRANDS
 from reviewtally.functions.clock import DAY
-from reviewtally.operators.branding import all_brands
 from reviewtally.operators.history import daily_brand_counts
 from reviewtally.operators.ranking import side_by_side
 from reviewtally.sinks.tables import save
 from reviewtally.sources.tables import stored_reviews
 
 _WEEK = 7
-_HISTORY_DAYS = 8 * _WEEK
+# The weight of the latest day. Weights are whole numbers, and even the oldest day keeps a weight of 1.
+_FULL_WEIGHT = 2**40
 # Reviews added to both sides of a weekday factor, which pulls it towards 1 for a quiet brand.
 _DAMPING = 5
 
 
-def forecast_week(reviews: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(reviews: DataFrame, first_day: date, half_life_days: float = 4 * _WEEK) -> DataFrame:
     """Seven days from `first_day`, predicted from the days before, beside the actual and last week's counts."""
     day_no = F.datediff("review_day", F.lit(first_day))
-    start = (first_day - date(1970, 1, 1)).days * DAY
-    relevant = reviews.where(F.col("time_stamp").between(start - _HISTORY_DAYS * DAY, start + _WEEK * DAY - 1))
-    days = F.sequence(F.date_sub(F.lit(first_day), _HISTORY_DAYS), F.date_add(F.lit(first_day), _WEEK - 1))
-    calendar = all_brands(reviews.sparkSession).withColumn("review_day", F.explode(days))
+    end = ((first_day - date(1970, 1, 1)).days + _WEEK) * DAY
+    counts = checkpointed(daily_brand_counts(reviews.where(F.col("time_stamp") < end)))
+    # 32-bit review times span under 50,000 days, which bounds the rows of a brand.
+    since = F.least(F.min("review_day"), F.date_sub(F.lit(first_day), _WEEK))
+    days = counts.agg(F.sequence(since, F.date_add(F.lit(first_day), _WEEK - 1)).alias("days"))
+    calendar = days.select(F.explode("days").alias("review_day")).withColumn("brand", F.explode(F.lit(BRANDS)))
 
     brand = Window.partitionBy("brand")
     weekday = Window.partitionBy("brand", F.dayofweek("review_day"))
     known = F.when(day_no < 0, F.col("n"))
-    factor = (F.median(known).over(weekday) + _DAMPING) / (F.avg(known).over(brand) + _DAMPING)
+    recency = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(2.0, day_no / half_life_days)), F.lit(1))
+    weight = F.when(day_no < 0, recency).otherwise(0)
+    mean = F.sum(known * weight.cast("double")).over(brand) / F.sum(weight).over(brand)
+    factor = (F.percentile(known, 0.5, weight).over(weekday) + _DAMPING) / (mean + _DAMPING)
     level = F.median(F.when(day_no >= -_WEEK, known / F.col("factor"))).over(brand)
     return (
-        side_by_side(["brand", "review_day"], calendar, daily_brand_counts(relevant))
+        side_by_side(["brand", "review_day"], calendar, counts)
         .withColumn("factor", factor)
         .select(
             "brand",

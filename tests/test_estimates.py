@@ -150,3 +150,14 @@ def test_forecast_learns_the_weekly_rhythm_ignores_a_sale_and_never_sees_the_fut
     history = rhythm * 7 + [50, 50, 900, 50, 50, 100, 100]
     assert predictions(history) == pytest.approx(rhythm, rel=0.1)
     assert predictions(history + [500] * 7) == predictions(history)
+
+
+def test_forecast_draws_on_history_of_any_age(spark):
+    def predictions(old_rhythm: list[int]) -> list[float]:
+        days = [day for day, n in enumerate(old_rhythm * 20 + [2] * 7 * 10) for _ in range(n)]
+        reviews = reviews_frame(spark, ({"reference_name": "hp", "time_stamp": day * 86_400} for day in days))
+        week = forecast.forecast_week(reviews, date(1970, 1, 1) + timedelta(210), half_life_days=1_000)
+        return [row.predicted_n for row in week.where("brand = '惠普'").orderBy("review_day").collect()]
+
+    assert predictions([2] * 7) == pytest.approx([2] * 7)
+    assert predictions([2] * 6 + [9])[6] > 3
