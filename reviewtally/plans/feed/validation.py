@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally import schemas
-from reviewtally.folders import checkpointed, work_folder
+from reviewtally.folders import Steps, work_folder
 from reviewtally.functions.clock import arrival_batch
 from reviewtally.operators.lookups import Lookup
-from reviewtally.operators.ranking import count_by
 from reviewtally.operators.tallies import BRAND, TALLIES, Tally, parse_for_all_tallies
 from reviewtally.sinks.tables import Table, save
 from reviewtally.sources.tables import feed_lines
 
+_BATCH = ["job", "batch_id"]
+
 
 def split_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the lines that every job accepts and the rejects to a table each, and return both.
@@ -47,31 +48,33 @@ def _as_each_job_sees(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_counts(lines: DataFrame) -> DataFrame:
+    """Per job, batch and key: its `n` lines, how many of them are `n_bad`, and the first `bad` one."""
+    tallies = F.count("*").alias("n"), F.count("bad").alias("n_bad")
+    # Counting by the bad line first keeps the pass over all lines a hash aggregation, which a least struct is not.
+    groups = _as_each_job_sees(lines).groupBy(*_BATCH, "key", "bad").agg(*tallies)
+    return _summed(groups, *_BATCH, "key")
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"), F.min("bad").alias("bad"))
+
+
 def validate_batches(lines: DataFrame, folder: str) -> DataFrame:
     """Check every second for every tally, failing it for a single bad line, and return the verdicts.
 
     Writes the table `counts` for the batches that passed, and `failures` with each other batch's first
     bad line and its reason.
     """
-    batch = ["job", "batch_id"]
-    checked = checkpointed(_as_each_job_sees(lines))
-    failed = checked.where(F.col("bad").isNotNull()).groupBy(*batch)
-    first_bad = failed.agg(F.count("*").alias("n_bad"), F.min("bad").alias("bad")).select(*batch, "n_bad", "bad.*")
-    failures = save(first_bad, folder, "failures")
-    passing = Lookup(failures.select(*batch), batch).join_to(count_by(checked, *batch, "key"), "left_anti")
-    save(passing, folder, "counts")
-
-    return (
-        count_by(checked, *batch, name="n_lines")
-        .join(failures, batch, "left")
-        .select(
-            *batch,
-            "n_lines",
-            F.coalesce("n_bad", F.lit(0)).alias("n_bad"),
-            F.col("line_id").alias("first_bad_line_id"),
-            F.col("n_bad").isNull().alias("passed"),
-        )
-    )
+    passed = F.col("n_bad") == 0
+    with Steps(lines.sparkSession) as steps:
+        counts = steps.save(checked_counts(lines))
+        verdicts = save(_summed(counts, *_BATCH), folder, "verdicts")
+        failures = save(verdicts.where(~passed).select(*_BATCH, "n_bad", "bad.*"), folder, "failures")
+        failed = Lookup(failures.select(*_BATCH), _BATCH, steps.save)
+        save(failed.join_to(counts.select(*_BATCH, "key", "n"), "left_anti"), folder, "counts")
+    first_bad = F.col("bad.line_id").alias("first_bad_line_id")
+    return verdicts.select(*_BATCH, F.col("n").alias("n_lines"), "n_bad", first_bad, passed.alias("passed"))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
