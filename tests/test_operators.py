@@ -128,20 +128,23 @@ def assert_labels_spread(spark, groups: list[list[str]], labels: dict[str, int])
     assert bag(nearest_labels(members)) == bag(spread_by_brute_force(groups, labels))
 
 
-def test_labels_reach_the_middle_of_a_long_chain_and_ties_go_to_the_smaller(spark):
+def test_labels_reach_the_middle_of_a_long_chain_and_ties_go_to_the_smaller(spark, monkeypatch):
+    joins, continued = [], graph._continued
+    monkeypatch.setattr(graph, "_continued", lambda *arguments: joins.append(1) or continued(*arguments))
     pick = random.Random(3)
     chain = [[f"chain {step}", f"chain {step + 1}"] for step in range(600)]
     tangle = [[f"tangle {node}" for node in pick.sample(range(300), pick.choice([2, 3]))] for _ in range(120)]
     labels = {"chain 0": 7, "chain 600": 2, **{f"tangle {node}": node for node in range(4)}}
     assert_labels_spread(spark, chain + tangle, labels)
+    # Hop by hop, the chain would take 600.
+    assert len(joins) <= 35
 
 
-def test_a_component_too_large_for_a_task_goes_on_hop_by_hop(spark, monkeypatch):
-    monkeypatch.setattr(graph, "_HOPS_PER_SPLIT", 2)
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 20)
-    chains = [[f"{name} {step}", f"{name} {step + 1}"] for name in ("thin", "thick") for step in range(4)]
-    crowd = [["thick 4", *(f"crowd {node}" for node in range(50))]]
-    assert_labels_spread(spark, chains + crowd, {"thin 0": 1, "thick 0": 2})
+def test_labels_cross_a_mesh_too_dense_for_shortcuts_hop_by_hop(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_HOPS_PER_FOLD", 2)
+    layers = [[f"{depth} {node}" for node in range(4)] for depth in range(4)]
+    mesh = [near + far for near, far in zip(layers, layers[1:]) for _ in range(4)]
+    assert_labels_spread(spark, mesh, {"0 0": 2, "0 1": 1})
 
 
 @pytest.mark.parametrize("most_picks", [20, 200])
