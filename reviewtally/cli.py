@@ -4,6 +4,7 @@ import argparse
 import re
 import signal
 import socket
+import sys
 import threading
 from collections.abc import Sequence
 from contextlib import ExitStack
@@ -16,7 +17,6 @@ from reviewtally import catalog
 from reviewtally.operators.tallies import TALLIES
 from reviewtally.plans.collection.transfer import import_dump
 from reviewtally.session import build_session
-from reviewtally.sinks.displays import console_preview, viewer_feed
 from reviewtally.sinks.json_lines import export_reviews
 from reviewtally.sinks.tables import save
 from reviewtally.sources.streams import open_feed
@@ -27,8 +27,10 @@ from reviewtally.streaming.alerts.repeats import start_repeat_alerts
 from reviewtally.streaming.leaderboards.live import start_micro_batches
 from reviewtally.streaming.leaderboards.publishing import BAD_LINE_POLICIES, FAIL, BadLineError, start_leaderboard
 from reviewtally.streaming.leaderboards.time_stamps import start_stamp_sort
+from reviewtally.streaming.leaderboards.viewer import start_viewer_feed
 from reviewtally.streaming.runner import EVERY_SECOND, UNTIL_DRAINED, FolderInUseError, stop_cleanly
 from reviewtally.streaming.serving.archive import start_archive
+from reviewtally.streaming.serving.product_changelog import start_product_changelog
 from reviewtally.streaming.serving.product_totals import start_product_totals
 from reviewtally.streaming.serving.review_store import start_review_store
 from reviewtally.streaming.trends.brands import start_brand_lifts, start_running_totals
@@ -53,6 +55,7 @@ _STREAMS = {
 _STREAMS_WITH_HISTORY = {
     "brand-lifts": start_brand_lifts,
     "new-products": start_new_products,
+    "product-changelog": start_product_changelog,
     "review-store": start_review_store,
 }
 
@@ -66,8 +69,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "stream" and args.job in _STREAMS_WITH_HISTORY and not args.history:
         parser.error(f"{args.job} needs --history")
-    if args.command == "leaderboard" and args.viewer and not _TALLIES[args.by].ranked:
-        parser.error(f"--viewer shows rankings, and {args.by} counts are not ranked")
     try:
         args.action(build_session(args.master), args)
     except FolderInUseError as error:
@@ -96,15 +97,18 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _leaderboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    tally = _TALLIES[args.by]
-    sinks = [console_preview(tally.key, tally.preview_rows)]
+    feed, tally = _feed(spark, args), _TALLIES[args.by]
+    _attend(start_leaderboard(feed, args.output, tally, args.batch_seconds, args.on_bad_line, interval=args.interval))
+
+
+def _viewer(spark: SparkSession, args: argparse.Namespace) -> None:
     with ExitStack() as connections:
-        if args.viewer:
-            host, _, port = args.viewer.rpartition(":")
+        viewer = sys.stdout
+        if args.send_to:
+            host, _, port = args.send_to.rpartition(":")
             connection = connections.enter_context(socket.create_connection((host, int(port))))
-            sinks.append(viewer_feed(connections.enter_context(connection.makefile("w", encoding="utf-8", newline=""))))
-        feed = _feed(spark, args)
-        _attend(start_leaderboard(feed, args.output, tally, args.batch_seconds, args.on_bad_line, sinks, args.interval))
+            viewer = connections.enter_context(connection.makefile("w", encoding="utf-8", newline=""))
+        _attend(start_viewer_feed(_feed(spark, args), args.output, viewer, interval=args.interval))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,9 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     leaderboard.add_argument("by", choices=_TALLIES)
     leaderboard.add_argument("--batch-seconds", type=int, default=1, help="width of a batch (default: 1)")
     leaderboard.add_argument("--on-bad-line", choices=BAD_LINE_POLICIES, default=FAIL)
-    leaderboard.add_argument("--viewer", metavar="HOST:PORT", help="TCP listener to send every ranking to")
     leaderboard.set_defaults(action=_leaderboard)
 
+    viewer = commands.add_parser("viewer", parents=[streams], help="send each second's brand ranking to a viewer")
+    viewer.add_argument("--send-to", metavar="HOST:PORT", help="TCP listener to send to, instead of printing")
+    viewer.set_defaults(action=_viewer)
+
     stream = commands.add_parser("stream", parents=[streams], help="run any other streaming job on a feed")
     stream.add_argument("job", choices=sorted(_STREAMS | _STREAMS_WITH_HISTORY))
     stream.add_argument("--history", help=f"stored reviews as Parquet, for {', '.join(_STREAMS_WITH_HISTORY)}")

@@ -1,4 +1,4 @@
-"""Positions, running maxima and predecessors in groups of any size.
+"""Positions, running maxima and sums, and predecessors in groups of any size.
 
 A window function sorts each group in a single task. These operators sort into ranges of even size
 instead, work within each range, and pass only a summary of each range on to the next. A caller who can
@@ -110,3 +110,17 @@ def with_earlier_max(batches: DataFrame, **columns: str) -> DataFrame:
     carried = per_block.withColumns({name: F.max(name).over(earlier_blocks) for name in columns})
     maxima = {name: F.greatest(name, F.max(source).over(earlier_rows)) for name, source in columns.items()}
     return blocked.join(carried, "_block").withColumns(maxima).drop("_block")
+
+
+def with_running_sum(batches: DataFrame, key: str, name: str, amount: Column | str) -> DataFrame:
+    """For rows of one per `batch_id` and `key`, add as `name` the key's sum of `amount` up to and in each batch.
+
+    Sums run within blocks of batches, so a key that is in every batch of many years is still spread over tasks.
+    """
+    # Inside a struct, null is a key like any other.
+    places = {"_key": F.struct(key), "_block": F.floor(F.col("batch_id") / _BATCHES_PER_BLOCK)}
+    blocked = batches.withColumns(places)
+    earlier_blocks = F.sum("_sum").over(Window.partitionBy("_key").orderBy("_block")) - F.col("_sum")
+    carried = blocked.groupBy(*places).agg(F.sum(amount).alias("_sum")).withColumn("_sum", earlier_blocks)
+    so_far = F.col("_sum") + F.sum(amount).over(Window.partitionBy(*places).orderBy("batch_id"))
+    return blocked.join(carried, list(places)).select(*batches.columns, so_far.alias(name))

@@ -12,6 +12,7 @@ from reviewtally.functions.json_values import int_of, key_of, object_id_of, stri
 from reviewtally.functions.text import LINE_END
 from reviewtally.operators.branding import with_brand
 from reviewtally.operators.documents import documents, parse_lines
+from reviewtally.operators.ranking import count_by
 
 MALFORMED = "malformed"
 NOT_A_STRING = "not_a_string"
@@ -103,6 +104,20 @@ COMMENT_ID = Tally(
 TALLIES = (PRODUCT, BRAND, COMMENT_ID)
 
 
+def counts_with_rejects(checked: DataFrame, key: str) -> DataFrame:
+    """Checked lines counted by batch and key. Each rejected one is a group of its own, with the line in `bad`.
+
+    So one reading of the feed gives both the counts and the rejects, and no other line's text is held.
+    """
+    line = F.struct("line_id", "received_at", "raw_line", "reason")
+    return count_by(checked, "batch_id", key, F.when(F.col("reason").isNotNull(), line).alias("bad"))
+
+
+def rejects_among(counts: DataFrame) -> DataFrame:
+    """The rejected lines of `counts_with_rejects`."""
+    return counts.where("bad IS NOT NULL").selectExpr("inline(array_repeat(bad, int(n)))", "batch_id")
+
+
 def parse_for_all_tallies(lines: DataFrame) -> DataFrame:
     """Parse each line once and add the keys of all three tallies."""
     parsed = parse_lines(lines, sorted({tally.field for tally in TALLIES}))

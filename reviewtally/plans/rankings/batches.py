@@ -15,7 +15,7 @@ from reviewtally.operators.history import in_batches, titled
 from reviewtally.operators.ordering import GroupBounds, first_rows
 from reviewtally.operators.ranking import count_by, rank, top
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT
-from reviewtally.sinks.displays import console_preview
+from reviewtally.sinks.displays import print_heads
 from reviewtally.sinks.tables import PartitionedTable, save
 from reviewtally.sources.tables import stored_reviews
 
@@ -127,7 +127,7 @@ def sink_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print each day's three leading products as the live job would, and return the rows printed."""
     leaders = top(product_counts(stored_reviews(spark, data_dir)), "reference_name", PRODUCT.preview_rows)
     shown = save(leaders.select("batch_id", "pos", "reference_name", "n"), work_folder(spark, "preview"), "shown")
-    console_preview("reference_name", PRODUCT.preview_rows)(shown)
+    print_heads(shown, "reference_name", PRODUCT.preview_rows)
     return shown
 
 

@@ -1,49 +1,39 @@
-"""Outputs for people to watch, and the fan-out that feeds one ranking to several outputs."""
+"""Outputs for people to watch. Their rows pass through this process one partition at a time."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 from itertools import groupby
+from operator import itemgetter
 from typing import TextIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from reviewtally.actions import cached
 from reviewtally.functions.text import rank_line
 from reviewtally.operators.ordering import first_rows
 
-Sink = Callable[[DataFrame], None]
+_ROWS_AT_ONCE = 10_000
 
 
-def fan_out(rows: DataFrame, sinks: Iterable[Sink]) -> None:
-    """Compute `rows` once and hand them to each sink in turn."""
-    with cached(rows):
-        for sink in sinks:
-            sink(rows)
+def print_heads(counts: DataFrame, key: str, k: int, most_batches: int | None = None) -> None:
+    """Print the first `k` places of every batch, or `k` of its counts if they are unranked."""
+    if "pos" not in counts.columns:
+        counts = first_rows(counts, [key], ["batch_id"], k)
+    heads = counts.where((F.col("pos") <= k) & F.col("n").isNotNull())
+    lines = heads.select("batch_id", "pos", rank_line(key).alias("text"))
+    in_order = _in_order(lines, ["batch_id", "pos"], most_batches and most_batches * k)
+    for batch_id, batch in groupby(in_order, itemgetter("batch_id")):
+        print(f"batch {batch_id}", *(line.text for line in batch), sep="\n")
 
 
-def console_preview(key: str, k: int) -> Sink:
-    """A sink that prints the first `k` places of every batch, or `k` of its counts if they are unranked."""
+def send_messages(messages: DataFrame, connection: TextIO, most_messages: int | None = None) -> None:
+    """Send each `message` to an open connection or file, in order of `message_no`."""
+    for row in _in_order(messages.select("message_no", "message"), ["message_no"], most_messages):
+        connection.write(row.message)
+    connection.flush()
 
-    def show(counts: DataFrame) -> None:
-        if "pos" not in counts.columns:
-            counts = first_rows(counts, [key], ["batch_id"], k)
-        heads = counts.where((F.col("pos") <= k) & F.col("n").isNotNull())
-        lines = sorted(heads.select("batch_id", "pos", rank_line(key).alias("text")).collect())
-        for batch_id, batch in groupby(lines, lambda line: line.batch_id):
-            print(f"batch {batch_id}", *(line.text for line in batch), sep="\n")
 
-    return show
-
-
-def viewer_feed(connection: TextIO) -> Sink:
-    """A sink that sends every `rank_line`, in order, to an open connection or file.
-
-    One connection takes all rows, so this suits short rankings. Long ones are read from their table.
-    """
-
-    def send(ranking: DataFrame) -> None:
-        for row in ranking.orderBy("batch_id", "pos").select("rank_line").toLocalIterator():
-            connection.write(row.rank_line)
-        connection.flush()
-
-    return send
+def _in_order(rows: DataFrame, order: Sequence[str], most_rows: int | None) -> Iterable[Row]:
+    """A live trigger's few rows are fetched at once, which spares it the three jobs of a distributed sort."""
+    if most_rows is not None and most_rows <= _ROWS_AT_ONCE:
+        return sorted(rows.collect(), key=itemgetter(*order))
+    return rows.orderBy(*order).toLocalIterator()

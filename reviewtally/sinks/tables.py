@@ -4,13 +4,12 @@ A job is given a folder and keeps its tables in named subfolders of it. Writing
 that table, or a part of it, and nothing else in the folder.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally import folders, schemas
-from reviewtally.operators.ordering import GroupBounds
 
 _FEW_PARTITIONS = 32
 
@@ -66,7 +65,7 @@ def quarantine(spark: SparkSession, folder: str) -> TriggerLog:
 
 
 class PartitionedTable(Table):
-    """A table with one subfolder per batch or day, each of which is replaced as a whole."""
+    """A table with one subfolder per day or other period, each of which is replaced as a whole."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, by: str = "batch_id"):
         super().__init__(spark, folder, name, schema)
@@ -101,12 +100,6 @@ class PartitionedTable(Table):
             folders.touch(self.spark, complete)
         return self._read(rows) if folders.exists(self.spark, rows) else self._no_rows
 
-    def reopen(self, trigger: int, sizes: Mapping[int, int]) -> tuple[DataFrame, GroupBounds]:
-        """`rows_before` a trigger that adds `sizes` rows to some batches, and how large these can then be."""
-        earlier = self.rows_before(trigger, sizes)
-        n_earlier = 0 if earlier is self._no_rows else earlier.count()
-        return earlier, GroupBounds(max(sizes.values(), default=0) + n_earlier, len(sizes))
-
     def _folders_of(self, partitions: Iterable[object]) -> list[str]:
         """The folders of those partitions that exist. Asking for a few spares a listing of all history."""
         paths = {str(value): f"{self.path}/{self._by}={value}" for value in partitions}

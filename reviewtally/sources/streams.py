@@ -1,9 +1,11 @@
 """Streaming sources. Every feed has the columns `line_id`, `received_at` and `raw_line`."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtally import folders, schemas
@@ -16,38 +18,47 @@ Options = Mapping[str, str]
 # Keeps a long backlog from becoming one huge trigger, all of which a failure would have to repeat.
 BOUNDED_TRIGGERS = {"maxBytesPerTrigger": str(256 * 2**30)}
 
-# Spark does not cut a file into pieces under 4 MB, so below this size per core, half of the cores get none.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-
 
 def file_stream(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", options: Options | None = None
 ) -> DataFrame:
-    """The files that are in a folder or arrive there later, or a single file."""
+    """The files that are in a folder or arrive there later, or a single file, in triggers of bounded size."""
+    options = options or {}
+    if "maxFilesPerTrigger" not in options:
+        options = {**BOUNDED_TRIGGERS, **options}
     if folders.is_file(spark, path):
         # Spark streams only folders and patterns, so the file is named by a pattern that matches it alone.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.format(file_format).options(**(options or {})).schema(schema).load(path)
+    return spark.readStream.format(file_format).options(**options).schema(schema).load(path)
+
+
+def stamp_on_arrival(lines: DataFrame, *origin: Column | str) -> DataFrame:
+    """Make a feed of a stream of bare `value` lines, which arrive when their trigger starts.
+
+    `origin` names the stretch of input that a line belongs to. Its lines are numbered upwards from a hash of that
+    name, so a repeated trigger gives every line the id that it had before.
+    """
 
+    # Spark has no row counter for streams or text files. Only the hashes go to Python, not the lines.
+    @F.arrow_udf("long")
+    def counted_from(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen: dict[int, int] = {}
+        for batch in batches:
+            starts = batch.to_numpy()
+            ids = starts.copy()
+            for start, n in zip(*np.unique(starts, return_counts=True)):
+                ids[starts == start] += seen.get(start, 0) + np.arange(n)
+                seen[start] = seen.get(start, 0) + n
+            yield pa.array(ids)
 
-def stamp_on_arrival(lines: DataFrame) -> DataFrame:
-    """Make a feed of a stream of bare `value` lines. They have no ids, and arrive when their trigger starts."""
     return lines.select(
-        F.lit(None).cast("long").alias("line_id"),
+        counted_from.asNondeterministic()(F.shiftrightunsigned(F.xxhash64(*origin), 2)).alias("line_id"),
         from_epoch_millis(F.unix_millis(F.current_timestamp())).alias("received_at"),
         F.col("value").cast("string").alias("raw_line"),
     )
 
 
-def _spread_small_file(lines: DataFrame, path: str) -> DataFrame:
-    """Deal out the lines of one small file, which a few tasks would otherwise parse while the rest stand idle."""
-    spark = lines.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_small = folders.is_file(spark, path) and folders.file_size(spark, path) < cores * _SMALL_BYTES_PER_CORE
-    return lines.repartition(cores, "line_id") if is_small else lines
-
-
 def open_feed(
     spark: SparkSession, source: str, source_format: str = "parquet", options: Options | None = None
 ) -> DataFrame:
@@ -59,41 +70,45 @@ def open_feed(
     if source_format == "socket":
         host, _, port = source.rpartition(":")
         reader = spark.readStream.format("socket").options(host=host, port=port, **(options or {}))
-        return stamp_on_arrival(reader.load())
+        return stamp_on_arrival(reader.load(), F.current_timestamp(), F.spark_partition_id())
     if source_format == "text":
-        return stamp_on_arrival(file_stream(spark, source, "value STRING", "text", options))
-    recorded = file_stream(spark, source, schemas.FEED, source_format, options)
-    return _spread_small_file(recorded.select("line_id", "received_at", "raw_line"), source)
+        lines = file_stream(spark, source, "value STRING", "text", options)
+        return stamp_on_arrival(lines, "_metadata.file_path", "_metadata.file_block_start")
+    return file_stream(spark, source, schemas.FEED, source_format, options).select("line_id", "received_at", "raw_line")
+
 
+def recorded_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed table of a data folder as a stream. Its files need not follow arrival order."""
+    return open_feed(spark, table_path(data_dir, "feed_lines"))
 
-def recorded_feed(spark: SparkSession, data_dir: str, in_order: bool = False) -> DataFrame:
-    """The feed table of a data folder as a stream.
 
-    Its files need not follow arrival order. For a job that must never see time run backwards from one
-    trigger to the next, `in_order` delivers all files present in the same trigger.
+def feed_in_deliveries(spark: SparkSession, path: str, scratch: str) -> DataFrame:
+    """A recorded feed's own files as a stream that takes at least two triggers, if it has two lines.
+
+    Spark delivers whole files, so a feed that is one file is first copied, in parts, into the folder `scratch`.
     """
-    return open_feed(spark, table_path(data_dir, "feed_lines"), options=None if in_order else BOUNDED_TRIGGERS)
+
+    def filled_files(table: str) -> tuple[int, int, int]:
+        """The number of files that hold lines, of their bytes and of their lines."""
+        files = spark.read.schema(schemas.FEED).parquet(table).groupBy("_metadata.file_path", "_metadata.file_size")
+        return files.count().agg(F.count("*"), F.sum("file_size"), F.sum("count")).fillna(0).collect()[0]
+
+    n_files, n_bytes, n_lines = filled_files(path)
+    if n_files == 1 and n_lines > 1:
+        writer = spark.read.schema(schemas.FEED).parquet(path).write
+        path = f"{scratch}/lines"
+        writer.option("maxRecordsPerFile", math.ceil(n_lines / 2)).parquet(path)
+        _, n_bytes, _ = filled_files(path)
+    bound = min(int(BOUNDED_TRIGGERS["maxBytesPerTrigger"]), n_bytes * 2 // 3 + 1)
+    return open_feed(spark, path, options={"maxBytesPerTrigger": str(bound)})
 
 
 def recorded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored collection of a data folder as a stream."""
-    return file_stream(spark, table_path(data_dir, "stored_reviews"), schemas.REVIEWS, options=BOUNDED_TRIGGERS)
+    return file_stream(spark, table_path(data_dir, "stored_reviews"), schemas.REVIEWS)
 
 
-def dump_stream(spark: SparkSession, path: str, options: Options = BOUNDED_TRIGGERS) -> DataFrame:
+def dump_stream(spark: SparkSession, path: str, options: Options | None = None) -> DataFrame:
     """An exported collection as a stream of typed reviews. A line that does not fit fails the stream."""
-    exported = file_stream(spark, path, schemas.EXPORTED_REVIEW, "json", {"mode": "FAILFAST", **options})
+    exported = file_stream(spark, path, schemas.EXPORTED_REVIEW, "json", {"mode": "FAILFAST", **(options or {})})
     return exported.select(*review_columns())
-
-
-def replay_lines(lines: DataFrame, folder: str, triggers: int) -> DataFrame:
-    """Play a recorded feed's lines back by the wall clock, in `triggers` or more deliveries if there are enough.
-
-    The text is copied into the new `folder` as it lies, without a shuffle.
-    """
-    spark = lines.sparkSession
-    writer = lines.select(F.col("raw_line").alias("value")).write
-    writer.option("maxRecordsPerFile", math.ceil(lines.count() / triggers)).parquet(folder)
-    n_files = sum(name.endswith(".parquet") for name in folders.names_in(spark, folder))
-    options = {"maxFilesPerTrigger": str(max(1, n_files // triggers))}
-    return stamp_on_arrival(file_stream(spark, folder, "value STRING", options=options))

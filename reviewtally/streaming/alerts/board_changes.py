@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewtally.actions import cached, concurrently
 from reviewtally.operators.ordering import with_earlier_max
-from reviewtally.operators.ranking import add_up, top
+from reviewtally.operators.ranking import add_up, count_by, top
 from reviewtally.operators.tallies import titled_lines
-from reviewtally.sinks.tables import Table, TriggerLog
+from reviewtally.sinks.tables import TriggerLog
 from reviewtally.sources.streams import recorded_feed
+from reviewtally.streaming.restating import RestatedTable, Revision, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import Handover
 
+_COUNTS = "batch_id BIGINT, reference_name STRING, n BIGINT"
 _CHANGES = "batch_id BIGINT, reference_name STRING, old_pos BIGINT, new_pos BIGINT, movement STRING"
 
 
@@ -33,19 +35,14 @@ def board_changes(tops: DataFrame) -> DataFrame:
     )
 
 
-def final_changes(spark: SparkSession, folder: str) -> TriggerLog:
-    """The changes of every finished second. Each is written once and never revised."""
-    return TriggerLog(spark, folder, "final_changes", _CHANGES)
+def all_changes(spark: SparkSession, folder: str) -> RestatedTable:
+    """The changes of every second, by all lines delivered so far."""
+    return RestatedTable(spark, folder, "changes", _CHANGES)
 
 
-def open_changes(spark: SparkSession, folder: str) -> Table:
-    """The changes of the newest second, as far as its lines have come."""
-    return Table(spark, folder, "open_changes", _CHANGES)
-
-
-def read_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """All changes so far: the final ones, and those of the second that is still open."""
-    return final_changes(spark, folder).read().unionByName(open_changes(spark, folder).read())
+def sent_changes(spark: SparkSession, folder: str) -> TriggerLog:
+    """What a viewer applies: the changes of each finished second, written once and never revised."""
+    return TriggerLog(spark, folder, "sent_changes", _CHANGES)
 
 
 def start_board_changes(
@@ -53,34 +50,39 @@ def start_board_changes(
 ) -> StreamingQuery:
     """Publish the changes to the top `k` titles. A second is finished once a later one has a line.
 
-    A viewer cannot take back a change it has applied, so a line delivered after its second was finished
-    counts in the second that is open.
+    A line delivered after its second was finished still counts in that second, and `all_changes` is restated.
+    A viewer cannot take a change back, so `sent_changes` always leads on from the board that was last sent.
     """
     spark = feed.sparkSession
     claim(spark, folder, "board_changes", k=k)
-    finished, unfinished = final_changes(spark, folder), open_changes(spark, folder)
-    # All counts of the open second, and the board of the second before it.
-    handover = Handover(spark, folder, "boards", "batch_id BIGINT, reference_name STRING, n BIGINT")
+    changes, log = all_changes(spark, folder), sent_changes(spark, folder)
+    seconds = RestatedTable(spark, folder, "second_counts", _COUNTS)
+    last_sent = Handover(spark, folder, "last_board", f"{_COUNTS}, pos BIGINT")
     batch = F.col("batch_id")
 
+    def send(tops: DataFrame, revision: Revision) -> None:
+        shown = last_sent.received(revision.trigger)
+        is_unsent = F.coalesce(batch > F.lit(shown.agg(F.max(batch)).first()[0]), F.lit(True))
+        boards = shown.unionByName(tops.where(is_unsent & (batch < revision.last)))
+        log.write(board_changes(boards).where(is_unsent), revision.trigger)
+        last_sent.pass_on(boards.where(batch == F.lit(boards.agg(F.max(batch)).first()[0])), revision.trigger)
+
     def publish(lines: DataFrame, trigger: int) -> None:
-        held = handover.received(trigger)
-        was_open = F.lit(held.agg(F.max(batch)).first()[0])
-        arrived = lines.withColumns({"batch_id": F.greatest(batch, was_open), "n": F.lit(1)})
-        counts = add_up(arrived.unionByName(held), "batch_id", "reference_name")
-        with cached(counts), cached(top(counts, "reference_name", k)) as tops:
-            newest = [row.batch_id for row in tops.where("pos = 1").orderBy(batch.desc()).take(2)]
-            is_open, is_last_finished = batch.isin(newest[:1]), batch.isin(newest[1:])
-            changes = board_changes(tops).where(batch >= F.coalesce(was_open, batch))
-            still_needed = counts.where(is_open).unionByName(tops.where(is_last_finished).drop("pos"))
-            with concurrently(spark) as start:
-                start(finished.write, changes.where(~is_open), trigger)
-                start(unfinished.overwrite, changes.where(is_open))
-                handover.pass_on(still_needed, trigger)
+        with cached(count_by(lines, "batch_id", "reference_name")) as arrived:
+            revision, _ = revision_for(arrived, trigger)
+            if not revision:
+                last_sent.pass_on(last_sent.received(trigger), trigger)
+                return
+            earlier, onwards = seconds.reopen_onwards(revision)
+            counts = add_up(arrived.union(earlier), "batch_id", "reference_name")
+            with cached(top(counts, "reference_name", k)) as tops, concurrently(spark) as start:
+                start(seconds.restate, counts, revision)
+                start(changes.restate, board_changes(tops), onwards)
+                send(tops, onwards)
 
     return start_job(titled_lines(feed).select("batch_id", "reference_name"), folder, publish, interval)
 
 
 def stream_top_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves into, out of and within the top three products, so a viewer need not get whole rankings."""
-    return read_changes(spark, drain(start_board_changes, recorded_feed(spark, data_dir, in_order=True)))
+    return all_changes(spark, drain(start_board_changes, recorded_feed(spark, data_dir))).read()

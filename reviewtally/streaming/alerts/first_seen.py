@@ -1,6 +1,8 @@
 """Passing on only the first line of each comment id or product title."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,28 +14,50 @@ from reviewtally.sources.streams import file_stream, recorded_feed
 from reviewtally.sources.tables import stored_reviews
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 
+_ORDER = ["received_at", "line_id"]
+
+
+class FirstLines(TriggerLog):
+    """The first line of each key by `received_at`, then `line_id`.
+
+    A key is announced once, with the first of its lines that have been delivered by then. If an earlier line is
+    delivered later, it is logged too, as a correction.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, identity: Sequence[Column | str]):
+        line = "received_at TIMESTAMP_NTZ, line_id BIGINT, batch_id BIGINT"
+        super().__init__(spark, folder, name, f"{line}, {schema}, is_new BOOLEAN")
+        self._identity = identity
+
+    def announced(self) -> DataFrame:
+        return self.read().where("is_new").drop("is_new")
 
-def first_arrivals(lines: DataFrame, *keys: str) -> DataFrame:
-    """A stream, for update mode, of each key's first line by `received_at`, then `line_id`.
+    def earliest(self) -> DataFrame:
+        """Each key's true first line, whatever the order of delivery."""
+        lines = self.read().drop("is_new")
+        return lines.groupBy(*self._identity).agg(F.min(F.struct("*")).alias("first")).select("first.*")
+
+
+def first_arrivals(lines: DataFrame, key: str) -> DataFrame:
+    """A stream, for update mode, of the lines that are their key's first so far, and whether the key `is_new`.
 
     `dropDuplicates` would keep an arbitrary line of the trigger and send all lines of a key to one task.
-    An aggregation picks the first and combines before the shuffle. A key is passed on in the trigger that
-    first brings it, so triggers must follow arrival order.
+    An aggregation picks the first and combines before the shuffle.
     """
-    order = ["received_at", "line_id"]
-    line = F.struct(*order, *(name for name in lines.columns if name not in (*order, *keys)))
+    line = F.struct(*_ORDER, *(name for name in lines.columns if name not in (*_ORDER, key)), "_delivered")
     seen = (
-        lines.withColumn("_trigger_start", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min(line).alias("_first"), (F.min("_trigger_start") == F.max("_trigger_start")).alias("_is_new"))
+        lines.withColumn("_delivered", F.current_timestamp())
+        .groupBy(key)
+        .agg(F.min(line).alias("_first"), F.min("_delivered").alias("_since"), F.max("_delivered").alias("_now"))
     )
-    return seen.where("_is_new").select(*keys, "_first.*")
+    news = seen.where("_first._delivered = _now")
+    return news.selectExpr(key, "_first.*", "_since = _now AS is_new").drop("_delivered")
 
 
-def first_comments(spark: SparkSession, folder: str) -> TriggerLog:
-    """The lines that were passed on as the first of their comment id."""
-    schema = "line_id BIGINT, batch_id BIGINT, comment_key STRING, reference_name STRING"
-    return TriggerLog(spark, folder, "first_comments", schema)
+def first_comments(spark: SparkSession, folder: str) -> FirstLines:
+    """The first line of each comment id. A line without an id is the first of its kind."""
+    identity = ["comment_key", F.when(F.col("comment_key") == NULL_KEY, F.col("line_id"))]
+    return FirstLines(spark, folder, "first_comments", "comment_key STRING, reference_name STRING", identity)
 
 
 def start_first_comments(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
@@ -41,20 +65,23 @@ def start_first_comments(feed: DataFrame, folder: str, interval: Interval = EVER
     spark = feed.sparkSession
     claim(spark, folder, "first_comments")
     lines, has_id = identified_lines(feed), F.col("comment_key") != NULL_KEY
-    firsts = first_arrivals(lines.where(has_id), "comment_key").unionByName(lines.where(~has_id))
+    nameless = lines.where(~has_id).withColumn("is_new", F.lit(True))
+    firsts = first_arrivals(lines.where(has_id), "comment_key").unionByName(nameless)
     return start_job(firsts, folder, first_comments(spark, folder).write, interval, "update")
 
 
+def passed_comments(spark: SparkSession, folder: str) -> DataFrame:
+    return first_comments(spark, folder).earliest().select("line_id", "batch_id", "comment_key", "reference_name")
+
+
 def stream_first_seen_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed without repeated comment ids, however far apart the copies arrive."""
-    feed = recorded_feed(spark, data_dir, in_order=True)
-    return first_comments(spark, drain(start_first_comments, feed)).read()
+    return passed_comments(spark, drain(start_first_comments, recorded_feed(spark, data_dir)))
 
 
-def new_products(spark: SparkSession, folder: str) -> TriggerLog:
-    """The announced titles, each with the line and second that first brought it."""
-    schema = "reference_name STRING, first_line_id BIGINT, first_batch_id BIGINT"
-    return TriggerLog(spark, folder, "new_products", schema)
+def new_products(spark: SparkSession, folder: str) -> FirstLines:
+    """The first line of each title that was never stored."""
+    return FirstLines(spark, folder, "new_products", "reference_name STRING", ["reference_name"])
 
 
 def start_new_products(
@@ -72,11 +99,15 @@ def start_new_products(
     known.write_once(titled(history).select("reference_name").distinct())
     titles = titled_lines(feed).unionByName(file_stream(spark, known.path, schema), allowMissingColumns=True)
     unknown = first_arrivals(titles, "reference_name").where(F.col("received_at").isNotNull())
-    announcements = unknown.withColumnsRenamed({"line_id": "first_line_id", "batch_id": "first_batch_id"})
-    return start_job(announcements, folder, new_products(spark, folder).write, interval, "update")
+    return start_job(unknown, folder, new_products(spark, folder).write, interval, "update")
+
+
+def product_debuts(spark: SparkSession, folder: str) -> DataFrame:
+    firsts = new_products(spark, folder).earliest()
+    return firsts.selectExpr("reference_name", "line_id AS first_line_id", "batch_id AS first_batch_id")
 
 
 def stream_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that turn up in the feed without ever having been stored, with their first line."""
-    feed = recorded_feed(spark, data_dir, in_order=True)
-    return new_products(spark, drain(start_new_products, feed, history=stored_reviews(spark, data_dir))).read()
+    feed = recorded_feed(spark, data_dir)
+    return product_debuts(spark, drain(start_new_products, feed, history=stored_reviews(spark, data_dir)))

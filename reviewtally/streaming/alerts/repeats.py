@@ -9,16 +9,15 @@ from reviewtally.functions.clock import epoch_micros
 from reviewtally.functions.text import NULL_KEY
 from reviewtally.operators.ordering import GroupBounds, with_previous
 from reviewtally.operators.tallies import COMMENT_ID
-from reviewtally.sinks.tables import TriggerLog
 from reviewtally.sources.streams import recorded_feed
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
-from reviewtally.streaming.state import Handover
 
 
-def repeat_alerts(spark: SparkSession, folder: str) -> TriggerLog:
+def repeat_alerts(spark: SparkSession, folder: str) -> RestatedTable:
     """Each repeating line, the line it repeats and the time between them."""
-    schema = "line_id BIGINT, comment_key STRING, previous_line_id BIGINT, gap_micros BIGINT"
-    return TriggerLog(spark, folder, "repeat_alerts", schema)
+    schema = "batch_id BIGINT, line_id BIGINT, comment_key STRING, previous_line_id BIGINT, gap_micros BIGINT"
+    return RestatedTable(spark, folder, "repeat_alerts", schema)
 
 
 def _with_gaps(sightings: DataFrame, bounds: GroupBounds) -> DataFrame:
@@ -27,39 +26,35 @@ def _with_gaps(sightings: DataFrame, bounds: GroupBounds) -> DataFrame:
     )
 
 
-def _last_per_id(sightings: DataFrame) -> DataFrame:
-    last = F.max(F.struct("micros", "line_id")).alias("last")
-    return sightings.groupBy("comment_key").agg(last).select("comment_key", "last.*")
-
-
 def start_repeat_alerts(
     feed: DataFrame, folder: str, within_seconds: int = 10, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
-    """Append to `repeat_alerts` each line that follows one with its id by at most `within_seconds`.
+    """List in `repeat_alerts` each line that follows one with its id by at most `within_seconds`.
 
-    The state is the last line of each id seen within that time, so it does not grow with the age of the
-    feed. Triggers must follow arrival order.
+    Lines may come in any order. Every sighting of an id is kept, and a trigger reads those near its own
+    seconds and restates the alerts that its lines can have changed.
     """
     spark = feed.sparkSession
     claim(spark, folder, "repeat_alerts", within_seconds=within_seconds)
     alerts = repeat_alerts(spark, folder)
-    handover = Handover(spark, folder, "recent_ids", "comment_key STRING, micros BIGINT, line_id BIGINT")
-    within_micros = within_seconds * 1_000_000
+    schema = "batch_id BIGINT, comment_key STRING, micros BIGINT, line_id BIGINT"
+    sightings = RestatedTable(spark, folder, "sightings", schema)
 
     def alert(lines: DataFrame, trigger: int) -> None:
-        remembered = handover.received(trigger).withColumn("is_new", F.lit(False))
-        sightings = lines.withColumn("is_new", F.lit(True)).unionByName(remembered)
-        with cached(sightings), concurrently(spark) as start:
-            n_sightings, newest = sightings.agg(F.count("*"), F.max("micros")).first()
-            gaps = _with_gaps(sightings, GroupBounds(n_sightings))
-            start(alerts.write, gaps.where(F.col("is_new") & (F.col("gap_micros") <= within_micros)), trigger)
-            handover.pass_on(_last_per_id(sightings.where(F.lit(newest) - F.col("micros") <= within_micros)), trigger)
+        with cached(lines), concurrently(spark) as start:
+            revision, n_lines = revision_for(lines, trigger)
+            if revision:
+                earlier, bounds = sightings.reopen(revision.widened(within_seconds, within_seconds), n_lines)
+                nearby = lines.unionByName(earlier)
+                start(sightings.restate, nearby, revision)
+                repeats = _with_gaps(nearby, bounds).where(F.col("gap_micros") <= within_seconds * 1_000_000)
+                alerts.restate(repeats, revision.widened(after=within_seconds))
 
     identified = COMMENT_ID.accepted(feed).where(F.col("comment_key") != NULL_KEY)
-    arrivals = identified.select("comment_key", epoch_micros(F.col("received_at")).alias("micros"), "line_id")
-    return start_job(arrivals, folder, alert, interval)
+    micros = epoch_micros(F.col("received_at")).alias("micros")
+    return start_job(identified.select("batch_id", "comment_key", micros, "line_id"), folder, alert, interval)
 
 
 def stream_repeat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat a comment id within ten seconds, which counts per second miss at their borders."""
-    return repeat_alerts(spark, drain(start_repeat_alerts, recorded_feed(spark, data_dir, in_order=True))).read()
+    return repeat_alerts(spark, drain(start_repeat_alerts, recorded_feed(spark, data_dir))).read().drop("batch_id")

@@ -1,31 +1,25 @@
-"""Leaderboards for feeds whose lines carry no arrival time of their own."""
+"""Leaderboards in which a batch is whatever arrives together."""
 
-import sys
 from collections.abc import Callable
-from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally.folders import scratch_folder
+from reviewtally.folders import checkpointed, scratch_folder
 from reviewtally.operators.ordering import GroupBounds
 from reviewtally.operators.ranking import count_by, rank
-from reviewtally.operators.tallies import BRAND, PRODUCT, Tally
-from reviewtally.sinks.displays import viewer_feed
+from reviewtally.operators.tallies import PRODUCT, Tally
 from reviewtally.sinks.tables import Table, save
-from reviewtally.sources.streams import replay_lines
-from reviewtally.sources.tables import feed_lines
-from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
+from reviewtally.sources.streams import feed_in_deliveries
+from reviewtally.sources.tables import table_path
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 
-_REPLAY_TRIGGERS = 2
-
 
 def rank_trigger(lines: DataFrame, tally: Tally = PRODUCT) -> DataFrame:
-    """One ranking over all the given feed lines, whenever they arrived."""
-    counts = count_by(tally.accepted(lines), tally.key)
-    return rank(counts, tally.key, within=(), bounds=GroupBounds(tally.most_keys or lines.count()))
+    """One ranking over all the given feed lines, whenever they arrived. The lines are read once."""
+    counts = checkpointed(count_by(tally.accepted(lines), tally.key))
+    return rank(counts, tally.key, within=(), bounds=GroupBounds(tally.most_keys or counts.count()))
 
 
 def start_micro_batches(
@@ -44,35 +38,11 @@ def start_micro_batches(
     return start_job(feed, folder, publish, interval)
 
 
-def start_live_leaderboard(
-    feed: DataFrame, folder: str, viewer: TextIO, tally: Tally = BRAND, interval: Interval = EVERY_SECOND
-) -> StreamingQuery:
-    """Publish a ranking for every second and send its lines to a viewer, such as an open connection."""
-    if not tally.ranked:
-        raise ValueError(f"a viewer shows rankings, and {tally.name} counts are not ranked")
-    sinks = [viewer_feed(viewer)]
-    return start_leaderboard(feed, folder, tally, on_bad_line=QUARANTINE, sinks=sinks, interval=interval)
-
-
-def _drain_replay(start: Callable[..., StreamingQuery], recorded: DataFrame, **arguments) -> str:
-    with scratch_folder(recorded.sparkSession, "replay") as scratch:
-        return drain(start, replay_lines(recorded, f"{scratch}/lines", _REPLAY_TRIGGERS), **arguments)
-
-
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the products of each delivery as it comes, and sum up how every product fared in the rankings."""
-    folder = _drain_replay(start_micro_batches, feed_lines(spark, data_dir))
+    with scratch_folder(spark, "halves") as scratch:
+        folder = drain(start_micro_batches, feed_in_deliveries(spark, table_path(data_dir, "feed_lines"), scratch))
     rankings = Table(spark, folder, "results", "reference_name STRING, n BIGINT, pos BIGINT").read()
     return rankings.groupBy("reference_name").agg(
         F.sum("n").alias("total_n"), F.count("*").alias("n_batches"), F.min("pos").alias("best_pos")
     )
-
-
-def live_socket_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live brand leaderboard by wall-clock second, as a dry run that needs no connection.
-
-    The recorded feed stands in for the TCP source and standard output for the viewer. The rows are those
-    that were sent, end markers included.
-    """
-    folder = _drain_replay(start_live_leaderboard, feed_lines(spark, data_dir), viewer=sys.stdout)
-    return Leaderboard(spark, folder, BRAND).read()

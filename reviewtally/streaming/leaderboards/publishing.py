@@ -1,6 +1,6 @@
 """The published table of a leaderboard, and the job that keeps it up to date."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,22 +10,26 @@ from reviewtally.actions import cached, concurrently
 from reviewtally.functions.text import rank_line
 from reviewtally.operators.ordering import GroupBounds, spread_groups
 from reviewtally.operators.ranking import add_up, rank
-from reviewtally.operators.tallies import Tally
-from reviewtally.sinks.displays import Sink, console_preview, fan_out
-from reviewtally.sinks.tables import PartitionedTable, quarantine
+from reviewtally.operators.tallies import Tally, counts_with_rejects, rejects_among
+from reviewtally.sinks.displays import print_heads
+from reviewtally.sinks.tables import quarantine
+from reviewtally.streaming.restating import RestatedTable, Revision
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, start_job
 
 FAIL = "fail"
 QUARANTINE = "quarantine"
 BAD_LINE_POLICIES = (FAIL, QUARANTINE)
 
+# Takes the whole rankings of a span of batches.
+Sink = Callable[[DataFrame, Revision], None]
+
 
 class BadLineError(ValueError):
     """A line cannot be counted, and the job was told to fail in that case."""
 
 
-class Leaderboard(PartitionedTable):
-    """One tally's counts, in a subfolder per batch.
+class Leaderboard(RestatedTable):
+    """One tally's counts by batch.
 
     A ranked tally adds `pos` and the `rank_line` that a viewer shows. If its lines have a line end, a last
     row with no count closes each batch, so that the lines in order are exactly the viewer's message.
@@ -41,19 +45,20 @@ class Leaderboard(PartitionedTable):
         """The published rows without end markers."""
         return self.read().where(F.col("n").isNotNull())
 
-    def add(self, lines: DataFrame, trigger: int, sizes: Mapping[int, int], sinks: Sequence[Sink] = ()) -> None:
-        """Count a trigger's keyed lines into their batches, whose line counts are `sizes`, and publish those.
+    def add(self, arrived: DataFrame, revision: Revision, n_arrived: int, sinks: Sequence[Sink] = ()) -> None:
+        """Add a trigger's counts by batch and key, of which there are at most `n_arrived`, and publish their span.
 
-        A batch that earlier triggers had begun is published anew, with all its lines so far. Each sink
-        gets the same rows as the table.
+        A batch that earlier triggers had begun is published anew, with all its lines so far. The rows are
+        computed once, for the table and then for each sink in turn.
         """
-        if not sizes:
-            return
-        key = self._tally.key
-        earlier, bounds = self.reopen(trigger, sizes)
-        published = earlier.where("n IS NOT NULL").select("batch_id", key, "n")
-        counts = add_up(lines.selectExpr("batch_id", key, "1 AS n").unionByName(published), "batch_id", key)
-        fan_out(self.arrange(counts, bounds), [self.replace, *sinks])
+        columns = ["batch_id", self._tally.key, "n"]
+        earlier, bounds = self.reopen(revision, n_arrived)
+        counts = arrived.select(*columns)
+        if bounds.rows > n_arrived:
+            counts = add_up(counts.union(earlier.where("n IS NOT NULL").select(*columns)), *columns[:2])
+        with cached(self.arrange(counts, bounds)) as rows:
+            for sink in (self.restate, *sinks):
+                sink(rows, revision)
 
     def arrange(self, counts: DataFrame, bounds: GroupBounds | None = None) -> DataFrame:
         """The table's rows for the whole counts of some batches."""
@@ -77,6 +82,11 @@ class Leaderboard(PartitionedTable):
         return ranking.select(rows.alias("rows")).select(F.inline("rows"))
 
 
+def console_preview(tally: Tally) -> Sink:
+    """A sink that prints the head of every batch."""
+    return lambda rows, revision: print_heads(rows, tally.key, tally.preview_rows, revision.n_batches)
+
+
 def start_leaderboard(
     feed: DataFrame,
     folder: str,
@@ -98,19 +108,21 @@ def start_leaderboard(
     spark = feed.sparkSession
     claim(spark, folder, "leaderboard", by=tally.name, batch_seconds=batch_seconds)
     board, rejects = Leaderboard(spark, folder, tally), quarantine(spark, folder)
-    outputs = [console_preview(tally.key, tally.preview_rows)] if sinks is None else sinks
-    is_bad = F.col("reason").isNotNull()
+    outputs = [console_preview(tally)] if sinks is None else sinks
+    is_bad = F.col("bad").isNotNull()
+    counted_batch = F.when(~is_bad, F.col("batch_id"))
+    summary = [F.min(counted_batch), F.max(counted_batch), F.count(counted_batch), F.count("bad")]
 
     def publish(lines: DataFrame, trigger: int) -> None:
-        with cached(lines), concurrently(spark) as start:
-            # Bad lines are counted under the batch None.
-            sizes = dict(lines.groupBy(F.when(~is_bad, F.col("batch_id"))).count().collect())
-            if sizes.pop(None, 0):
+        with cached(counts_with_rejects(lines, tally.key)) as counts, concurrently(spark) as start:
+            first, last, n_counts, n_bad = counts.agg(*summary).collect()[0]
+            if n_bad:
+                bad_lines = rejects_among(counts)
                 if on_bad_line == FAIL:
-                    bad = lines.where(is_bad).orderBy("received_at", "line_id").first()
+                    bad = bad_lines.orderBy("received_at", "line_id").first()
                     raise BadLineError(f"{bad.reason}: line {bad.line_id}, batch {bad.batch_id}: {bad.raw_line!r}")
-                start(rejects.write, lines.where(is_bad), trigger)
-            board.add(lines.where(~is_bad), trigger, sizes, outputs)
+                start(rejects.write, bad_lines, trigger)
+            if n_counts:
+                board.add(counts.where(~is_bad), Revision(trigger, first, last), n_counts, outputs)
 
-    checked = tally.check(feed, batch_seconds).withColumn("raw_line", F.when(is_bad, F.col("raw_line")))
-    return start_job(checked, folder, publish, interval)
+    return start_job(tally.check(feed, batch_seconds), folder, publish, interval)

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtally.folders import scratch_folder, work_folder
+from reviewtally.folders import Steps, scratch_folder, work_folder
 from reviewtally.functions.clock import epoch_micros
 from reviewtally.operators.ranking import count_by
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT, Tally
-from reviewtally.sinks.tables import PartitionedTable, Table, save
+from reviewtally.sinks.tables import Table, save
 from reviewtally.sources.streams import open_feed, recorded_feed
 from reviewtally.sources.tables import feed_lines
 from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import UNTIL_DRAINED, drain
 
 
@@ -37,16 +38,19 @@ def comment_id_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_ranking_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the product leaderboard's table from recorded lines in one batch job, to fill an outage."""
     board = Leaderboard(spark, work_folder(spark, "backfill"), PRODUCT)
-    counts = count_by(PRODUCT.accepted(feed_lines(spark, data_dir)), "batch_id", PRODUCT.key)
-    board.replace(board.arrange(counts))
+    with Steps(spark) as steps:
+        counts = steps.save(count_by(PRODUCT.accepted(feed_lines(spark, data_dir)), "batch_id", PRODUCT.key))
+        revision, n_counts = revision_for(counts, trigger=0)
+        if revision:
+            board.add(counts, revision, n_counts)
     return board.counts()
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the brand ranking once and deliver it twice: in full, and as a podium for a dashboard."""
     folder = work_folder(spark, "fan_out")
-    podium = PartitionedTable(spark, folder, "podium", "batch_id BIGINT, pos BIGINT, brand STRING, n BIGINT")
-    sinks = [lambda ranking: podium.replace(ranking.where("pos <= 3 AND n IS NOT NULL"))]
+    podium = RestatedTable(spark, folder, "podium", "batch_id BIGINT, pos BIGINT, brand STRING, n BIGINT")
+    sinks = [lambda ranking, revision: podium.restate(ranking.where("pos <= 3 AND n IS NOT NULL"), revision)]
     feed = recorded_feed(spark, data_dir)
     job = start_leaderboard(feed, folder, BRAND, on_bad_line=QUARANTINE, sinks=sinks, interval=UNTIL_DRAINED)
     job.awaitTermination()

@@ -16,8 +16,8 @@ from reviewtally.sinks.json_lines import export_reviews
 from reviewtally.sources.streams import dump_stream
 from reviewtally.sources.tables import stored_reviews
 from reviewtally.streaming.leaderboards.publishing import Leaderboard
+from reviewtally.streaming.restating import revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
-from reviewtally.streaming.state import batch_sizes
 
 
 def start_replay(
@@ -29,14 +29,14 @@ def start_replay(
     """
     spark = reviews.sparkSession
     claim(spark, folder, "replay", batch_seconds=batch_seconds)
-    products, brands, ids = (Leaderboard(spark, folder, tally) for tally in (PRODUCT, BRAND, COMMENT_ID))
+    boards = {tally: Leaderboard(spark, folder, tally) for tally in (PRODUCT, BRAND, COMMENT_ID)}
 
     def publish(arrived: DataFrame, trigger: int) -> None:
         with cached(arrived), concurrently(spark) as start:
-            sizes = batch_sizes(arrived)
-            start(products.add, arrived, trigger, sizes)
-            start(brands.add, titled(arrived), trigger, sizes)
-            start(ids.add, arrived, trigger, sizes)
+            revision, n_arrived = revision_for(arrived, trigger)
+            for tally, board in boards.items() if revision else ():
+                counts = count_by(titled(arrived) if tally is BRAND else arrived, "batch_id", tally.key)
+                start(board.add, counts, revision, n_arrived)
 
     keyed = with_brand(reviews.where(F.col("crawled_at").isNotNull())).select(
         batch_of(epoch_seconds(F.col("crawled_at")), batch_seconds).alias("batch_id"),

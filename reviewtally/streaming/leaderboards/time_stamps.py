@@ -7,15 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewtally.actions import cached
 from reviewtally.operators.ordering import with_position
 from reviewtally.operators.tallies import stamped_lines
-from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.streams import recorded_feed
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
-from reviewtally.streaming.state import batch_sizes
 
 
-def sorted_stamps(spark: SparkSession, folder: str) -> PartitionedTable:
+def sorted_stamps(spark: SparkSession, folder: str) -> RestatedTable:
     """Each second's review times, numbered from the newest."""
-    return PartitionedTable(spark, folder, "stamps", "batch_id BIGINT, pos BIGINT, time_stamp INT, line_id BIGINT")
+    return RestatedTable(spark, folder, "stamps", "batch_id BIGINT, pos BIGINT, time_stamp INT, line_id BIGINT")
 
 
 def start_stamp_sort(feed: DataFrame, folder: str, interval: Interval = EVERY_SECOND) -> StreamingQuery:
@@ -26,10 +25,11 @@ def start_stamp_sort(feed: DataFrame, folder: str, interval: Interval = EVERY_SE
 
     def publish(stamps: DataFrame, trigger: int) -> None:
         with cached(stamps):
-            if sizes := batch_sizes(stamps):
-                earlier, bounds = table.reopen(trigger, sizes)
-                whole_seconds = stamps.unionByName(earlier.drop("pos"))
-                table.replace(with_position(whole_seconds, [F.desc("time_stamp"), "line_id"], ["batch_id"], bounds))
+            revision, n_stamps = revision_for(stamps, trigger)
+            if revision:
+                earlier, bounds = table.reopen(revision, n_stamps)
+                whole_seconds, order = stamps.unionByName(earlier.drop("pos")), [F.desc("time_stamp"), "line_id"]
+                table.restate(with_position(whole_seconds, order, ["batch_id"], bounds), revision)
 
     return start_job(stamped_lines(feed).select("batch_id", "time_stamp", "line_id"), folder, publish, interval)
 

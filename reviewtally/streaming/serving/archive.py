@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewtally import schemas
 from reviewtally.functions.clock import arrival_batch
-from reviewtally.operators.ordering import spread_groups
 from reviewtally.sinks.tables import Table
 from reviewtally.sources.streams import recorded_feed
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, launch
 
+# A trigger writes a batch in at most this many tasks and files, and in no more than it was read by.
+_WRITERS_PER_BATCH = 256
+
 
 def archive(spark: SparkSession, folder: str) -> Table:
     """Unparsed lines in a subfolder per batch. Its path can be opened as a recorded feed."""
@@ -23,7 +25,9 @@ def start_archive(
     """Append every line to the `archive`, exactly once, broken and empty ones too."""
     spark = feed.sparkSession
     claim(spark, folder, "archive", batch_seconds=batch_seconds)
-    batched = spread_groups(feed.withColumn("batch_id", arrival_batch(batch_seconds)), ["batch_id"], ["line_id"])
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    places = {"batch_id": arrival_batch(batch_seconds), "salt": F.spark_partition_id() % _WRITERS_PER_BATCH}
+    batched = feed.withColumns(places).repartition(tasks, *places).drop("salt")
     writer = batched.writeStream.format("parquet").partitionBy("batch_id")
     return launch(writer.option("path", archive(spark, folder).path), folder, interval)
 

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtally.actions import cached, concurrently
-from reviewtally.operators.ordering import spread_groups
-from reviewtally.operators.ranking import count_by, leader
+from reviewtally.operators.ranking import count_by, leader, side_by_side
 from reviewtally.operators.tallies import titled_lines
-from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.streams import recorded_feed
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
-from reviewtally.streaming.state import RunningTable, batch_sizes
+from reviewtally.streaming.state import RunningTable
 
 
 def _per_product(totals: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def start_product_totals(feed: DataFrame, folder: str, interval: Interval = EVER
     spark = feed.sparkSession
     claim(spark, folder, "product_totals")
     totals = product_totals(spark, folder)
-    seconds = PartitionedTable(spark, folder, "second_counts", "batch_id BIGINT, reference_name STRING, n BIGINT")
+    seconds = RestatedTable(spark, folder, "second_counts", "batch_id BIGINT, reference_name STRING, n BIGINT")
     contribution = {
         "total_n": F.col("n_added"),
         "n_batches": (F.col("n") == F.col("n_added")).cast("long"),
@@ -53,12 +52,11 @@ def start_product_totals(feed: DataFrame, folder: str, interval: Interval = EVER
 
     def upsert(lines: DataFrame, trigger: int) -> None:
         with cached(count_by(lines, "batch_id", "reference_name")) as arrived, concurrently(spark) as start:
-            earlier, bounds = seconds.reopen(trigger, batch_sizes(arrived))
-            both = arrived.withColumn("n_added", F.col("n")).unionByName(earlier.withColumn("n_added", F.lit(0)))
-            counts = both.groupBy("batch_id", "reference_name").agg(
-                F.sum("n").alias("n"), F.sum("n_added").alias("n_added")
-            )
-            start(seconds.replace, spread_groups(counts, ["batch_id"], ["reference_name"], bounds))
+            revision, _ = revision_for(arrived, trigger)
+            counts = arrived.withColumn("n_added", F.col("n"))
+            if revision:
+                counts = side_by_side(["batch_id", "reference_name"], counts, seconds.before(revision))
+                start(seconds.restate, counts, revision)
             totals.add(counts.where("n_added > 0").withColumns(contribution), trigger)
 
     return start_job(titled_lines(feed).select("batch_id", "reference_name"), folder, upsert, interval)

@@ -36,6 +36,13 @@ def _latest_documents(spark: SparkSession, folder: str) -> RunningTable:
     return RunningTable(spark, folder, "latest_documents", schema, _latest_per_id)
 
 
+def checked_reviews(feed: DataFrame) -> DataFrame:
+    """Each line's review, or else the `reason` why it has none and its text."""
+    reason = F.when(~F.col("is_document"), MALFORMED).when(F.col("object_id").isNull(), NO_OBJECT_ID)
+    checked = review_lines(feed).withColumn("reason", reason)
+    return checked.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+
+
 def start_review_store(
     feed: DataFrame, folder: str, history: DataFrame, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
@@ -47,7 +54,6 @@ def start_review_store(
     claim(spark, folder, "review_store")
     _starting_table(spark, folder).write_once(history)
     latest, rejects = _latest_documents(spark, folder), quarantine(spark, folder)
-    reason = F.when(~F.col("is_document"), MALFORMED).when(F.col("object_id").isNull(), NO_OBJECT_ID)
     is_bad = F.col("reason").isNotNull()
 
     def merge(lines: DataFrame, trigger: int) -> None:
@@ -55,8 +61,7 @@ def start_review_store(
             start(rejects.write, lines.where(is_bad), trigger)
             latest.add(lines.where(~is_bad), trigger)
 
-    checked = review_lines(feed).withColumn("reason", reason)
-    return start_job(checked.withColumn("raw_line", F.when(is_bad, F.col("raw_line"))), folder, merge, interval)
+    return start_job(checked_reviews(feed), folder, merge, interval)
 
 
 def read_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,11 +15,6 @@ from reviewtally.sinks.tables import Table
 _FAN_IN = 16
 
 
-def batch_sizes(rows: DataFrame) -> dict[int, int]:
-    """Rows per `batch_id` of one trigger: an entry for each batch it touches, whatever their volume."""
-    return dict(rows.groupBy("batch_id").count().collect())
-
-
 class Handover(Table):
     """Rows that each trigger leaves for the next one."""
 

@@ -1,7 +1,5 @@
 """Brands in the live feed, set against the feed so far and against stored history."""
 
-from bisect import bisect_left
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,27 +8,25 @@ from reviewtally.actions import cached
 from reviewtally.functions.brands import BRANDS
 from reviewtally.operators.branding import fill_brands, with_brand
 from reviewtally.operators.history import titled
-from reviewtally.operators.ordering import GroupBounds, spread_groups, with_position
+from reviewtally.operators.ordering import GroupBounds, spread_groups, with_position, with_running_sum
 from reviewtally.operators.ranking import add_up, count_by, ranking_order
 from reviewtally.operators.tallies import BRAND
-from reviewtally.sinks.tables import PartitionedTable
 from reviewtally.sources.streams import recorded_feed
 from reviewtally.sources.tables import stored_reviews
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
-from reviewtally.streaming.state import batch_sizes
 
 _COUNTS = "batch_id BIGINT, brand STRING, n BIGINT"
 
 
-def standings(spark: SparkSession, folder: str) -> PartitionedTable:
+def standings(spark: SparkSession, folder: str) -> RestatedTable:
     """After each second, every brand's lines in it, its total so far and its place by that total."""
-    return PartitionedTable(spark, folder, "standings", f"{_COUNTS}, total_n BIGINT, pos BIGINT")
+    return RestatedTable(spark, folder, "standings", f"{_COUNTS}, total_n BIGINT, pos BIGINT")
 
 
 def running_standings(counts: DataFrame, n_batches: int | None = None) -> DataFrame:
     """From counts per batch and brand, the total and place after each batch of every brand seen so far."""
-    total = F.sum("n").over(Window.partitionBy("brand").orderBy("batch_id"))
-    totals = fill_brands(counts, ["batch_id"]).withColumn("total_n", total).where("total_n > 0")
+    totals = with_running_sum(fill_brands(counts, ["batch_id"]), "brand", "total_n", "n").where("total_n > 0")
     return with_position(totals, ranking_order("brand", "total_n"), ["batch_id"], GroupBounds(len(BRANDS), n_batches))
 
 
@@ -43,20 +39,15 @@ def start_running_totals(feed: DataFrame, folder: str, interval: Interval = EVER
     spark = feed.sparkSession
     claim(spark, folder, "running_totals")
     table = standings(spark, folder)
-    published = sorted(map(int, table.partitions()))
 
     def publish(lines: DataFrame, trigger: int) -> None:
         with cached(count_by(lines, "batch_id", "brand")) as arrived:
-            touched = batch_sizes(arrived)
-            if not touched:
-                return
-            since = max(bisect_left(published, min(touched)) - 1, 0)
-            restated = F.col("batch_id") >= min(touched)
-            brought_in = F.when(restated, F.col("n")).otherwise(F.col("total_n")).alias("n")
-            earlier = table.rows_before(trigger, published[since:]).select("batch_id", "brand", brought_in)
-            counts = add_up(arrived.unionByName(earlier), "batch_id", "brand")
-            published[since:] = sorted({*published[since:], *touched})
-            table.replace(running_standings(counts, len(published) - since).where(restated))
+            revision, _ = revision_for(arrived, trigger)
+            if revision:
+                earlier, revision = table.reopen_onwards(revision)
+                brought_in = F.when(revision.covers(), F.col("n")).otherwise(F.col("total_n")).alias("n")
+                counts = add_up(arrived.union(earlier.select("batch_id", "brand", brought_in)), "batch_id", "brand")
+                table.restate(running_standings(counts, revision.n_batches + 1), revision)
 
     return start_job(BRAND.accepted(feed).select("batch_id", "brand"), folder, publish, interval)
 
@@ -66,10 +57,10 @@ def stream_running_brand_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return standings(spark, drain(start_running_totals, recorded_feed(spark, data_dir))).read()
 
 
-def brand_lifts(spark: SparkSession, folder: str) -> PartitionedTable:
+def brand_lifts(spark: SparkSession, folder: str) -> RestatedTable:
     """Per second and brand, its share of the lines, its share of history and the ratio of the two."""
     schema = f"{_COUNTS}, live_share DOUBLE, stored_share DOUBLE, lift DOUBLE"
-    return PartitionedTable(spark, folder, "lifts", schema)
+    return RestatedTable(spark, folder, "lifts", schema)
 
 
 def start_brand_lifts(
@@ -88,10 +79,12 @@ def start_brand_lifts(
 
     def publish(lines: DataFrame, trigger: int) -> None:
         with cached(count_by(lines, "batch_id", "brand")) as arrived:
-            earlier, bounds = table.reopen(trigger, batch_sizes(arrived))
-            counts = add_up(arrived.unionByName(earlier.select(*arrived.columns)), "batch_id", "brand")
-            compared = spread_groups(counts, ["batch_id"], ["brand"], bounds).withColumns(both_shares)
-            table.replace(compared.withColumn("lift", F.try_divide("live_share", "stored_share")))
+            revision, _ = revision_for(arrived, trigger)
+            if revision:
+                counts = add_up(arrived.union(table.before(revision).select(*arrived.columns)), "batch_id", "brand")
+                bounds = GroupBounds(len(BRANDS), revision.n_batches)
+                compared = spread_groups(counts, ["batch_id"], ["brand"], bounds).withColumns(both_shares)
+                table.restate(compared.withColumn("lift", F.try_divide("live_share", "stored_share")), revision)
 
     return start_job(BRAND.accepted(feed).select("batch_id", "brand"), folder, publish, interval)
 

@@ -1,20 +1,21 @@
 """Daily counts by the time a review was written, with late arrivals kept apart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtally import schemas
 from reviewtally.actions import cached, concurrently
+from reviewtally.folders import Steps
 from reviewtally.functions.clock import DAY, review_day
 from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ordering import with_earlier_max
-from reviewtally.operators.ranking import count_by
 from reviewtally.operators.tallies import stamped_lines
 from reviewtally.sinks.tables import TriggerLog
 from reviewtally.sources.streams import recorded_feed
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
-from reviewtally.streaming.state import Handover, RunningTable
+from reviewtally.streaming.state import RunningTable
 
 
 def _sum_days(counts: DataFrame) -> DataFrame:
@@ -28,49 +29,55 @@ def daily_counts(spark: SparkSession, folder: str) -> RunningTable:
 
 
 def late_lines(spark: SparkSession, folder: str) -> TriggerLog:
-    """The late lines themselves, for reprocessing."""
+    """The late lines, for reprocessing. One that only a later delivery showed to be late has its id but no text."""
     return TriggerLog(spark, folder, "late_lines", f"{schemas.FEED}, time_stamp INT")
 
 
 def start_event_time_counts(
     feed: DataFrame, folder: str, allowed_lateness: int = DAY, interval: Interval = EVERY_SECOND
 ) -> StreamingQuery:
-    """Keep `daily_counts` up to date and copy late lines to `late_lines`. Triggers must follow arrival order.
+    """Keep `daily_counts` up to date and copy late lines to `late_lines`.
 
     A line is late if it was written over `allowed_lateness` seconds before the newest review of any
     earlier second. Spark's watermark cannot stand in for this: it moves once per trigger, not per second,
     and discards what is late. Reviews dated after their own arrival are ignored, as one of them would
     make everything else late.
+
+    Lines may come in any order. Each is kept with its `horizon`, the newest review of all earlier seconds,
+    and is judged again when a delivery adds to those seconds.
     """
     spark = feed.sparkSession
     claim(spark, folder, "event_time_counts", allowed_lateness=allowed_lateness)
     counts, side_table = daily_counts(spark, folder), late_lines(spark, folder)
-    handover = Handover(spark, folder, "newest_stamps", "batch_id BIGINT, time_stamp INT")
-    is_late = F.coalesce(F.col("horizon").cast("long") - F.col("time_stamp") > allowed_lateness, F.lit(False))
-    n_late = F.when(is_late, F.col("n")).otherwise(0)
-    day_and_verdict = {"review_day": review_day(), "n_on_time": F.col("n") - n_late, "n_late": n_late}
-
-    def count(lines: DataFrame, trigger: int) -> None:
-        # Only counts are cached. The late lines are found by reading again, which spares holding all the text.
-        with cached(count_by(lines, "batch_id", "time_stamp")) as arrived, concurrently(spark) as start:
-            stamps = arrived.drop("n").unionByName(handover.received(trigger))
-            newest = stamps.groupBy("batch_id").agg(F.max("time_stamp").alias("newest"))
-            horizons = Lookup(with_earlier_max(newest, horizon="newest"), ["batch_id"])
-            start(handover.pass_on, _open_second(horizons.rows), trigger)
-            start(side_table.write, horizons.join_to(lines).where(is_late), trigger)
-            counts.add(horizons.join_to(arrived).withColumns(day_and_verdict), trigger)
+    schema = "batch_id BIGINT, line_id BIGINT, received_at TIMESTAMP_NTZ, time_stamp INT, horizon INT"
+    stamps = RestatedTable(spark, folder, "stamps", schema)
 
-    return start_job(stamped_lines(feed).where("time_stamp <= batch_id"), folder, count, interval)
+    def is_late(horizon: str) -> Column:
+        return F.coalesce(F.col(horizon).cast("long") - F.col("time_stamp") > allowed_lateness, F.lit(False))
 
+    turns_late = is_late("horizon") & ~is_late("old_horizon")
+    n_late = turns_late.cast("long")
+    day_and_change = {"review_day": review_day(), "n_on_time": F.col("is_new").cast("long") - n_late, "n_late": n_late}
+    unjudged = {"old_horizon": F.lit(None).cast("int"), "is_new": F.lit(True)}
 
-def _open_second(horizons: DataFrame) -> DataFrame:
-    """The newest stamp of the last second, which may yet go on, and that of all seconds before it."""
-    last = horizons.orderBy(F.desc("batch_id")).limit(1)
-    rows = F.stack(F.lit(2), "batch_id", "newest", F.col("batch_id") - 1, "horizon")
-    return last.select(rows.alias("batch_id", "time_stamp"))
+    def count(lines: DataFrame, trigger: int) -> None:
+        # The late lines are found by reading again, which spares holding all the text.
+        with Steps(spark) as steps, cached(lines.drop("raw_line")) as known, concurrently(spark) as start:
+            revision, _ = revision_for(known, trigger)
+            if revision:
+                earlier, revision = stamps.reopen_onwards(revision)
+                earlier = earlier.withColumnRenamed("horizon", "old_horizon").withColumn("is_new", F.lit(False))
+                known, lines = known.unionByName(earlier), lines.unionByName(earlier, allowMissingColumns=True)
+            newest = known.groupBy("batch_id").agg(F.max(F.greatest("time_stamp", "old_horizon")).alias("newest"))
+            horizons = Lookup(with_earlier_max(newest, horizon="newest"), ["batch_id"], steps.save)
+            if revision:
+                start(stamps.restate, horizons.join_to(known), revision)
+            start(side_table.write, horizons.join_to(lines).where(turns_late), trigger)
+            counts.add(horizons.join_to(known).withColumns(day_and_change), trigger)
+
+    return start_job(stamped_lines(feed).where("time_stamp <= batch_id").withColumns(unjudged), folder, count, interval)
 
 
 def stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed reviews per day of writing, split into those on time and those more than a day behind."""
-    feed = recorded_feed(spark, data_dir, in_order=True)
-    return daily_counts(spark, drain(start_event_time_counts, feed)).read()
+    return daily_counts(spark, drain(start_event_time_counts, recorded_feed(spark, data_dir))).read()

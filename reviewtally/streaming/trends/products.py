@@ -6,70 +6,68 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewtally.operators.ranking import count_by, top
+from reviewtally.actions import cached, concurrently
+from reviewtally.operators.ranking import add_up, count_by, top
 from reviewtally.operators.tallies import titled_lines
 from reviewtally.sinks.tables import Table
 from reviewtally.sources.streams import recorded_feed
+from reviewtally.streaming.restating import RestatedTable, revision_for
 from reviewtally.streaming.runner import EVERY_SECOND, Interval, claim, drain, start_job
 from reviewtally.streaming.state import RunningTable
 
 HALF_LIFE_SECONDS = 10
 
+# Heat doubles this often within a block, which a floating-point number can hold.
+_HALF_LIVES_PER_BLOCK = 500
+
 # A sketch of M counters is off by at most 3.5/M of all lines, so this keeps its error to 7% of the threshold.
 _COUNTERS_PER_HEAVY_TITLE = 50
 
 
-def window_leaders(spark: SparkSession, folder: str, k: int = 3) -> RunningTable:
-    """The top `k` titles of each window.
-
-    Counts only grow, so a window's leaders are among its earlier leaders and those of the latest update.
-    """
+def window_leaders(spark: SparkSession, folder: str) -> RestatedTable:
+    """The top titles of each window."""
+    schema = "window_start BIGINT, window_end BIGINT, pos BIGINT, reference_name STRING, n BIGINT"
+    return RestatedTable(spark, folder, "window_leaders", schema, by="window_start")
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        newest = counts.groupBy("window_start", "window_end", "reference_name").agg(F.max("n").alias("n"))
-        return top(newest, "reference_name", k, within=["window_start"])
 
-    schema = "window_start BIGINT, window_end BIGINT, pos BIGINT, reference_name STRING, n BIGINT"
-    return RunningTable(spark, folder, "window_leaders", schema, leaders)
+def sliding_top(counts: DataFrame, k: int, window_seconds: int, slide_seconds: int) -> DataFrame:
+    """From counts per second and title, the top `k` titles of every window that holds any."""
+    window = F.window(F.timestamp_seconds("batch_id"), f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    ends = {"window_start": F.unix_seconds("window.start"), "window_end": F.unix_seconds("window.end")}
+    return top(add_up(counts, window, "reference_name").withColumns(ends), "reference_name", k, ["window_start"])
 
 
 def start_sliding_top(
     feed: DataFrame,
     folder: str,
     k: int = 3,
-    window: str = "10 seconds",
-    slide: str = "2 seconds",
-    delivery_delay: str = "10 minutes",
+    window_seconds: int = 10,
+    slide_seconds: int = 2,
     interval: Interval = EVERY_SECOND,
 ) -> StreamingQuery:
     """Keep `window_leaders` up to date over sliding windows of arrival time.
 
-    A window's counts are forgotten `delivery_delay` after its end. That must exceed the longest time by
-    which the source can deliver a line behind one that was received later.
+    The counts per second are kept, and a trigger ranks anew the windows that it touches, however old they are.
     """
     spark = feed.sparkSession
-    claim(spark, folder, "sliding_top", k=k, window=window, slide=slide)
-    table = window_leaders(spark, folder, k)
-    timed = titled_lines(feed).select("reference_name", F.timestamp_seconds("batch_id").alias("arrival"))
-    counts = count_by(
-        timed.withWatermark("arrival", delivery_delay), F.window("arrival", window, slide), "reference_name"
-    )
-    updates = counts.select(
-        F.unix_seconds("window.start").alias("window_start"),
-        F.unix_seconds("window.end").alias("window_end"),
-        "reference_name",
-        "n",
-    )
+    claim(spark, folder, "sliding_top", k=k, window_seconds=window_seconds, slide_seconds=slide_seconds)
+    leaders, overlap = window_leaders(spark, folder), window_seconds - 1
+    seconds = RestatedTable(spark, folder, "second_counts", "batch_id BIGINT, reference_name STRING, n BIGINT")
 
-    def publish(changed: DataFrame, trigger: int) -> None:
-        table.add(top(changed, "reference_name", k, within=["window_start"]), trigger)
+    def publish(lines: DataFrame, trigger: int) -> None:
+        with cached(count_by(lines, "batch_id", "reference_name")) as arrived, concurrently(spark) as start:
+            revision, _ = revision_for(arrived, trigger)
+            if revision:
+                nearby = arrived.union(seconds.before(revision.widened(overlap, overlap)))
+                start(seconds.restate, add_up(nearby, "batch_id", "reference_name"), revision)
+                leaders.restate(sliding_top(nearby, k, window_seconds, slide_seconds), revision.widened(overlap))
 
-    return start_job(updates, folder, publish, interval, "update")
+    return start_job(titled_lines(feed).select("batch_id", "reference_name"), folder, publish, interval)
 
 
 def stream_sliding_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most reviewed products of the last ten seconds, taken every two seconds."""
-    return window_leaders(spark, drain(start_sliding_top, recorded_feed(spark, data_dir, in_order=True))).read()
+    return window_leaders(spark, drain(start_sliding_top, recorded_feed(spark, data_dir))).read()
 
 
 def _heat_at(batch_id: Column, half_life_seconds: float) -> Column:
@@ -98,10 +96,16 @@ def start_decayed_scores(
     spark = feed.sparkSession
     claim(spark, folder, "decayed_scores", half_life_seconds=float(half_life_seconds))
     table = _heat_table(spark, folder, half_life_seconds)
+    block_seconds = math.ceil(_HALF_LIVES_PER_BLOCK * half_life_seconds)
 
     def accumulate(lines: DataFrame, trigger: int) -> None:
-        counts = count_by(lines, "reference_name", "batch_id")
-        table.add(counts.withColumn("heat", F.col("n").cast("double")), trigger)
+        # Adding up within blocks of time first leaves even the busiest title only a few rows.
+        block_start = F.floor(F.col("batch_id") / block_seconds) * block_seconds
+        blocks = lines.withColumn("heat", F.lit(1.0)).groupBy("reference_name", block_start.alias("start"))
+        heat = F.sum(_heat_at(block_start, half_life_seconds)).alias("heat")
+        sums = blocks.agg(F.max("batch_id").alias("batch_id"), F.count("*").alias("n"), heat)
+        faded = F.col("heat") * F.pow(0.5, (F.col("batch_id") - F.col("start")) / half_life_seconds)
+        table.add(sums.withColumn("heat", faded), trigger)
 
     return start_job(titled_lines(feed).select("reference_name", "batch_id"), folder, accumulate, interval)
 

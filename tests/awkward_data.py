@@ -51,6 +51,9 @@ BROKEN_LINES = [
     '{"reference_name":"hp"}{"reference_name":"hp"}',
     '{"reference_name":"hp","price":NaN}',
     '[{"reference_name":"hp"}]',
+    '{"reference_name":"hp"},null]} junk',
+    '],"items":[{"reference_name":"dell"}',
+    '{"reference_name":"hp"},null],"x":[1',
 ]
 UNUSUAL_LINES = [
     "{}",
@@ -124,9 +127,9 @@ def _feed(pick: random.Random) -> list[dict]:
 
     texts = [*BROKEN_LINES, *UNUSUAL_LINES, *(document() for _ in range(300))]
     texts += pick.sample(texts, 60)
-    arrivals = [pick.choice([0, 1, 2, 3, 7, 12, 13, 22, 35]) + pick.choice([0, 0.25, 0.999999]) for _ in texts]
+    arrivals = [pick.choice([0, 1, 2, 3, 7, 12, 13, 22, 35, 1_000]) + pick.choice([0, 0.25, 0.999999]) for _ in texts]
     # Seconds at both ends and in the middle that hold nothing but a broken line.
-    lines = [*zip(arrivals, texts), (-2, "}"), (5, "}"), (37, "")]
+    lines = [*zip(arrivals, texts), (-2, "}"), (5, "}"), (1_002, "")]
     return [
         {"line_id": line_id, "received_at": moment(START + offset), "raw_line": text}
         for line_id, (offset, text) in zip(pick.sample(range(10_000), len(lines)), lines)

@@ -124,6 +124,14 @@ def data_files(folder: Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
 
 
+def forget_last_commit(output: Path) -> None:
+    """Leave a job as a crash would that came after a trigger's writes but before Spark recorded them."""
+    commits = output / "progress" / "stream" / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 class Inbox:
     """A folder that files of rows are delivered to, for a stream to pick up."""
 

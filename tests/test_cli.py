@@ -10,11 +10,12 @@ import pytest
 from reviewtally import catalog
 from reviewtally.cli import main
 from reviewtally.operators.tallies import BRAND
+from reviewtally.plans.feed.messages import format_batch_message
 from reviewtally.plans.rankings.batches import top_brands
 from reviewtally.sinks.tables import quarantine
 from reviewtally.streaming.alerts import first_seen
 from reviewtally.streaming.leaderboards.publishing import Leaderboard
-from tests.support import assert_as_defined, stored_rows
+from tests.support import assert_as_defined, defined_result, stored_rows
 
 
 @pytest.fixture(autouse=True)
@@ -46,7 +47,7 @@ def test_an_export_can_be_imported_and_fed_to_a_leaderboard(spark, awkward_dir,
     assert Leaderboard(spark, board, BRAND).counts().groupBy().sum("n").first()[0] == len(reviews) - untitled
 
 
-def test_leaderboard_sends_its_lines_to_the_viewer_address(spark, awkward_dir, tmp_path, monkeypatch):
+def test_every_finished_second_is_sent_to_the_viewer_address(awkward_dir, tmp_path, monkeypatch):
     received, addresses = tmp_path / "received.txt", []
 
     def connect_to_a_file(address):
@@ -54,12 +55,11 @@ def test_leaderboard_sends_its_lines_to_the_viewer_address(spark, awkward_dir, t
         return nullcontext(SimpleNamespace(makefile=received.open))
 
     monkeypatch.setattr("reviewtally.cli.socket", SimpleNamespace(create_connection=connect_to_a_file))
-    settings = ["--viewer", "viewer.invalid:9090", "--on-bad-line", "quarantine", "--drain"]
     feed = f"{awkward_dir}/feed_lines.parquet"
-    main(["leaderboard", "brand", "--source", feed, "--output", str(tmp_path), *settings])
-    published = Leaderboard(spark, str(tmp_path), BRAND).read().orderBy("batch_id", "pos").collect()
+    main(["viewer", "--source", feed, "--output", str(tmp_path), "--send-to", "viewer.invalid:9090", "--drain"])
+    *finished, _ = defined_result(format_batch_message, awkward_dir).sort_by("batch_id")["message"].to_pylist()
     assert addresses == [("viewer.invalid", 9090)]
-    assert received.read_bytes().decode() == "".join(row.rank_line for row in published) != ""
+    assert received.read_bytes().decode() == "".join(finished) != ""
 
 
 def test_a_bad_line_is_reported_in_two_lines(awkward_dir, tmp_path, capsys):
@@ -79,14 +79,14 @@ def test_a_stream_runs_until_it_is_told_to_stop(spark, awkward_dir, tmp_path):
     inputs = ["--source", f"{awkward_dir}/feed_lines.parquet", "--history", f"{awkward_dir}/stored_reviews.parquet"]
     main(["stream", "new-products", *inputs, "--output", str(tmp_path)])
     assert not spark.streams.active
-    assert_as_defined(first_seen.new_products(spark, str(tmp_path)).read(), first_seen.stream_new_products, awkward_dir)
+    assert_as_defined(first_seen.product_debuts(spark, str(tmp_path)), first_seen.stream_new_products, awkward_dir)
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
         (["stream", "new-products"], "needs --history"),
-        (["leaderboard", "comment_id", "--viewer", "viewer.invalid:9090"], "not ranked"),
+        (["leaderboard", "colour"], "invalid choice"),
         (["leaderboard", "brand", "--option", "oops"], "NAME=VALUE"),
     ],
 )

@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from reviewtally import catalog
+from reviewtally.sources import streams
 from reviewtally.statements import statement_for
+from reviewtally.streaming import runner
 from tests.support import assert_as_defined
 
 JOBS = catalog.jobs()
@@ -15,16 +17,32 @@ SIZE_AWARE = [
     "all_time_product_ranking",
     "brand_leaderboard_job",
     "brand_rule_usage",
+    "brand_viewer_feed_job",
     "classify_brand_by_rules",
     "comment_id_count_job",
     "feed_batch_health",
+    "product_count_changelog_job",
     "product_leaderboard_job",
     "product_title_families",
     "repeated_comment_ids",
+    "restate_brand_counts",
+    "sort_collection_by_time",
     "sort_time_stamps",
+    "spread_brand_over_links",
+    "stream_event_time_counts",
     "stream_repeat_alerts",
     "strict_batch_validation",
 ]
+# The jobs whose results speak of the order of lines or seconds.
+ORDER_AWARE = [
+    "brand_viewer_feed_job",
+    "stream_event_time_counts",
+    "stream_first_seen_comments",
+    "stream_new_products",
+    "stream_repeat_alerts",
+    "stream_sliding_top_products",
+    "stream_top_product_changes",
+]
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -42,6 +60,15 @@ def test_plan_for_huge_inputs_gives_the_same_result(spark, awkward_dir, as_if_hu
     assert_as_defined(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ORDER_AWARE)
+def test_unordered_files_in_bounded_triggers_give_the_same_result(spark, awkward_dir, monkeypatch, name):
+    queries, launch = [], runner.launch
+    monkeypatch.setitem(streams.BOUNDED_TRIGGERS, "maxBytesPerTrigger", "1")
+    monkeypatch.setattr(runner, "launch", lambda *arguments: queries.append(launch(*arguments)) or queries[-1])
+    assert_as_defined(JOBS[name](spark, awkward_dir), JOBS[name], awkward_dir)
+    assert sum(progress["numInputRows"] > 0 for progress in queries[0].recentProgress) >= 3
+
+
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINED))
 def test_job_without_a_definition_copes_with_empty_tables(spark, empty_dir, name):
     rows_for_every_brand = {"sampled_brand_counts": 11, "forecast_brand_volume": 77}

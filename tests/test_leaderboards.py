@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reviewtally.operators.tallies import BRAND, COMMENT_ID, PRODUCT
+from reviewtally.plans.feed.messages import format_batch_message
+from reviewtally.plans.rankings.batches import sink_console_preview
 from reviewtally.sinks.tables import quarantine
 from reviewtally.sources.streams import open_feed
-from reviewtally.streaming.alerts import board_changes
-from reviewtally.streaming.leaderboards import live, recorded
+from reviewtally.streaming.alerts import board_changes, first_seen, repeats
+from reviewtally.streaming.leaderboards import live, recorded, viewer
 from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
 from reviewtally.streaming.runner import UNTIL_DRAINED, FolderInUseError, stop_cleanly
 from reviewtally.streaming.serving import archive, review_store
@@ -24,6 +26,8 @@ from tests.support import (
     data_files,
     defined_result,
     feed_rows,
+    forget_last_commit,
+    review_rows,
     reviews_frame,
     tuples,
     write_data_dir,
@@ -58,11 +62,26 @@ def run(inbox, output):
     return deliver_and_drain
 
 
-def test_viewer_gets_each_second_counted_from_zero_and_closed_by_an_end_marker(run):
-    viewer = io.StringIO(newline="")
-    lines = titled(0, "Lenovo A", "联想 B", "Dell C") + titled(2, "Dell C", "Dell C", "HP D", "Other E")
-    run(live.start_live_leaderboard, lines, viewer)
-    assert viewer.getvalue() == "(联想,2)\r\n(戴尔,1)\r\n\r\n(戴尔,2)\r\n(其他,1)\r\n(惠普,1)\r\n\r\n"
+def test_viewer_gets_each_second_once_and_an_end_marker_for_idle_ones_too(spark, run, output):
+    screen = io.StringIO(newline="")
+    run(viewer.start_viewer_feed, titled(0, "Lenovo A", "联想 B", "Dell C") + titled(2, "Dell C", "HP D"), screen)
+    run(viewer.start_viewer_feed, titled(2.5, "Dell C", "Other E") + titled(0.5, "too late") + [(3, "}")], screen)
+    assert screen.getvalue() == "(联想,2)\r\n(戴尔,1)\r\n\r\n\r\n(戴尔,2)\r\n(其他,1)\r\n(惠普,1)\r\n\r\n"
+    reasons = quarantine(spark, output).read().select("line_id", "reason")
+    assert bag(reasons) == bag([(2, viewer.SECOND_ALREADY_SENT), (3, "malformed")])
+
+
+def test_stored_history_is_previewed_day_by_day(spark, tmp_path, capsys):
+    reviews = [{"time_stamp": 86_400 * (title == "e"), "reference_name": title} for title in "dcbbae"]
+    sink_console_preview(spark, write_data_dir(tmp_path, stored_reviews=review_rows(reviews)))
+    assert capsys.readouterr().out == "batch 0\n(b,2)\n(a,1)\n(c,1)\nbatch 1\n(e,1)\n"
+
+
+def test_a_day_of_seconds_goes_into_one_folder_and_is_previewed_in_order(spark, run, output, tmp_path, capsys):
+    run(start_leaderboard, [line for second in range(86_400) for line in titled(second, "a")], PRODUCT)
+    assert capsys.readouterr().out == "".join(f"batch {START + second}\n(a,1)\n" for second in range(86_400))
+    assert len(list((tmp_path / "output" / "product_counts").iterdir())) == 1
+    assert Leaderboard(spark, output, PRODUCT).read().count() == 86_400
 
 
 def test_preview_prints_the_head_of_the_published_ranking(spark, run, output, capsys):
@@ -121,7 +140,7 @@ def test_a_folder_is_refused_to_another_job_or_batch_width(run):
 
 
 def test_sinks_get_the_same_ranking_in_order_and_a_failing_one_loses_nothing(spark, run, output):
-    def fail(_ranking):
+    def fail(_ranking, _revision):
         raise ConnectionError("viewer went away")
 
     run(start_leaderboard, titled(0, "a"), PRODUCT, sinks=[])
@@ -129,7 +148,7 @@ def test_sinks_get_the_same_ranking_in_order_and_a_failing_one_loses_nothing(spa
         run(start_leaderboard, titled(0.5, "a"), PRODUCT, sinks=[fail])
 
     seen = []
-    sinks = [lambda ranking, name=name: seen.append((name, tuples(ranking))) for name in ("first", "second")]
+    sinks = [lambda ranking, _, name=name: seen.append((name, tuples(ranking))) for name in ("first", "second")]
     run(start_leaderboard, [], PRODUCT, sinks=sinks)
     published = tuples(Leaderboard(spark, output, PRODUCT).read())
     assert published == [(START, 1, "a", 2, "(a,2)")]
@@ -138,19 +157,21 @@ def test_sinks_get_the_same_ranking_in_order_and_a_failing_one_loses_nothing(spa
 
 def test_a_ranking_lost_from_the_cache_after_publishing_comes_out_the_same(spark, run):
     seen = []
-    sinks = [lambda _: spark.catalog.clearCache(), lambda ranking: seen.extend(tuples(ranking.select("rank_line")))]
+    sinks = [lambda *_: spark.catalog.clearCache(), lambda rows, _: seen.extend(tuples(rows.select("rank_line")))]
     run(start_leaderboard, titled(0, "a"), PRODUCT, sinks=sinks)
     run(start_leaderboard, titled(0.5, "a"), PRODUCT, sinks=sinks)
     assert seen == [("(a,1)",), ("(a,2)",)]
 
 
-def test_a_resumed_job_reads_only_new_lines_and_rewrites_only_their_seconds(run, tmp_path):
+def test_a_resumed_job_reads_only_new_lines_and_rewrites_only_their_seconds(spark, run, tmp_path):
     table = tmp_path / "output" / "product_counts"
     run(start_leaderboard, titled(0, "a", "b") + titled(1, "a"), PRODUCT)
-    first_second = data_files(table / f"batch_id={START}")
+    first_run = data_files(table)
     resumed = run(start_leaderboard, titled(1.5, "a"), PRODUCT)
     assert [progress["numInputRows"] for progress in resumed.recentProgress] == [1]
-    assert data_files(table / f"batch_id={START}") == first_second
+    assert first_run < data_files(table)
+    rewritten = spark.read.parquet(*(str(table / name) for name in data_files(table) - first_run))
+    assert tuples(rewritten.select("batch_id", "n")) == [(START + 1, 2)]
 
     everything = data_files(table)
     run(start_leaderboard, [], PRODUCT)
@@ -166,6 +187,32 @@ def test_plain_text_lines_are_batched_by_the_wall_clock(spark, tmp_path, output)
     assert (row.brand, row.n) == ("惠普", 2) and started <= row.batch_id <= time.time()
 
 
+@pytest.fixture
+def text_feed(spark, tmp_path):
+    """Eight files of plain lines, all with the same comment id."""
+    (tmp_path / "lines").mkdir()
+    for number in range(8):
+        (tmp_path / "lines" / f"{number}.jsonl").write_text('{"comment_id": 7}\n' * 50)
+    return open_feed(spark, str(tmp_path / "lines"), "text")
+
+
+def test_one_trigger_of_plain_lines_is_archived_by_several_tasks(spark, text_feed, output, tmp_path):
+    archive.start_archive(text_feed, output, interval=UNTIL_DRAINED).awaitTermination()
+    assert len(data_files(tmp_path / "output" / "archive")) > 1
+    assert archive.archive(spark, output).read().select("line_id").distinct().count() == 400
+
+
+def test_alerts_name_plain_lines_by_ids_that_survive_a_repeated_trigger(spark, text_feed, output, tmp_path):
+    def alerts() -> list[tuple]:
+        repeats.start_repeat_alerts(text_feed, output, interval=UNTIL_DRAINED).awaitTermination()
+        return sorted(tuples(repeats.repeat_alerts(spark, output).read().select("previous_line_id", "line_id")))
+
+    first_time = alerts()
+    assert len(first_time) == 399 and all(previous < line for previous, line in first_time)
+    forget_last_commit(tmp_path / "output")
+    assert alerts() == first_time
+
+
 def test_a_socket_feed_has_the_columns_of_a_recorded_one(spark, inbox):
     # Declaring the source makes no connection.
     assert open_feed(spark, "feed.invalid:9999", "socket").dtypes == inbox.feed().dtypes
@@ -192,6 +239,13 @@ def test_even_two_lines_are_replayed_in_two_micro_batches(spark, tmp_path):
     assert tuples(live.stream_micro_batch(spark, data_dir)) == [("a", 2, 2, 1)]
 
 
+def test_a_feed_of_one_file_is_split_into_micro_batches(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(feed_rows(titled(0, "a", "a", "a")))
+    (inbox.folder / "0.parquet").rename(tmp_path / "feed_lines.parquet")
+    assert tuples(live.stream_micro_batch(spark, str(tmp_path))) == [("a", 3, 2, 1)]
+
+
 def totals(job, data_dir: str, key: str):
     return bag(defined_result(job, data_dir).group_by(key).aggregate([("n", "sum")]))
 
@@ -203,11 +257,12 @@ def test_micro_batches_together_count_every_accepted_line(spark, awkward_dir):
     assert result.where("NOT n_batches BETWEEN 1 AND total_n OR best_pos < 1").isEmpty()
 
 
-def test_live_dry_run_sends_every_accepted_line(spark, awkward_dir, capsys):
-    result = live.live_socket_leaderboard(spark, awkward_dir)
-    expected = totals(recorded.brand_leaderboard_job, awkward_dir, "brand")
-    assert bag(result.where("n > 0").groupBy("brand").sum("n")) == expected
-    assert capsys.readouterr().out.endswith(")\r\n\r\n")
+def test_a_viewer_of_the_recorded_feed_gets_the_message_of_every_second(spark, awkward_dir):
+    screen = io.StringIO(newline="")
+    traffic = viewer.live_socket_leaderboard(spark, awkward_dir, screen)
+    messages = sorted(tuples(defined_result(format_batch_message, awkward_dir)))
+    assert screen.getvalue() == "".join(text for _, text in messages)
+    assert bag(traffic.select("batch_id", "n_bytes")) == bag((second, len(text.encode())) for second, text in messages)
 
 
 def test_an_archive_can_be_replayed_into_a_job(spark, run, output, tmp_path):
@@ -226,17 +281,34 @@ def test_lateness_is_judged_against_earlier_seconds_only_and_late_lines_are_kept
     assert tuples(event_time.late_lines(spark, output).read().select("raw_line")) == [('{"time_stamp": 413599}',)]
 
 
-def test_changes_of_a_second_become_final_once_and_only_when_it_is_over(spark, run, output):
-    final = board_changes.final_changes(spark, output)
+def test_a_line_that_a_later_delivery_shows_to_be_late_is_booked_as_such(spark, run, output):
+    run(event_time.start_event_time_counts, [(1_000, '{"time_stamp": 1}')])
+    run(event_time.start_event_time_counts, [(0, '{"time_stamp": 500000}')])
+    assert tuples(event_time.late_lines(spark, output).read().select("line_id", "time_stamp")) == [(0, 1)]
+    assert bag(event_time.daily_counts(spark, output).read().drop("review_day")) == bag([(0, 1), (1, 0)])
+
+
+def test_a_comment_is_announced_once_even_if_an_earlier_copy_follows(spark, run, output):
+    for second in (1_000, 0, 500):
+        run(first_seen.start_first_comments, [(second, '{"comment_id": 7}')])
+    comments = first_seen.first_comments(spark, output)
+    assert tuples(comments.announced().select("batch_id")) == [(START + 1_000,)]
+    assert tuples(comments.earliest().select("batch_id")) == [(START,)]
+
+
+def test_changes_of_a_second_are_sent_once_and_only_when_it_is_over(spark, run, output):
+    sent = board_changes.sent_changes(spark, output)
     run(board_changes.start_board_changes, titled(0, "a"))
-    assert tuples(final.read()) == []
+    assert tuples(sent.read()) == []
     run(board_changes.start_board_changes, titled(0.5, "b", "b") + titled(3, "a"))
-    entries = bag([(START, "b", None, 1, "entered"), (START, "a", None, 2, "entered")])
-    assert bag(final.read()) == entries
-
-    # These belong to the finished second, so they count in the open one and restore its board.
-    run(board_changes.start_board_changes, titled(0.7, "b", "b"))
-    assert bag(board_changes.read_changes(spark, output)) == entries
+    entries = [(START, "b", None, 1, "entered"), (START, "a", None, 2, "entered")]
+    assert bag(sent.read()) == bag(entries)
+
+    # Two of these belong to the finished second. They count there, while the viewer goes on from what it was shown.
+    run(board_changes.start_board_changes, titled(0.7, "a", "a") + titled(4, "a"))
+    assert bag(sent.read()) == bag([*entries, (START + 3, "a", 2, 1, "up"), (START + 3, "b", 1, None, "left")])
+    restated = [(START, "a", None, 1, "entered"), (START, "b", None, 2, "entered"), (START + 3, "b", 2, None, "left")]
+    assert bag(board_changes.all_changes(spark, output).read()) == bag(restated)
 
 
 def test_store_quarantines_lines_without_an_id_and_ignores_redelivery(spark, run, output):

@@ -6,7 +6,9 @@ import pytest
 
 from reviewtally import catalog
 from reviewtally.operators.tallies import TALLIES
+from reviewtally.plans.feed.validation import checked_counts
 from reviewtally.sources.tables import feed_lines
+from reviewtally.streaming.trends.brands import running_standings
 
 JOBS = catalog.jobs()
 
@@ -61,3 +63,17 @@ def test_title_audits_look_at_each_distinct_title_not_each_review(plan_of, name)
 @pytest.mark.parametrize("name", ["format_rank_line", "all_time_product_ranking", "normalized_title_ranking"])
 def test_full_rankings_put_no_group_through_a_window(plan_of, name):
     assert not re.search("Window|SinglePartition|NestedLoop|Cartesian", plan_of(name))
+
+
+def test_strict_validation_counts_lines_before_it_shuffles_or_saves_anything(spark, sample_dir, plan_of):
+    plan = plan_of(checked_counts(feed_lines(spark, sample_dir)))
+    before_any_shuffle = plan[plan.rindex("Exchange ") :]
+    assert re.search(r"HashAggregate.*partial_count", before_any_shuffle) and "Sort" not in before_any_shuffle
+    assert plan.count("FileScan") == 1
+
+
+def test_running_totals_sort_a_brand_in_blocks_of_seconds_and_carry_the_sums_over(spark, plan_of):
+    standings = running_standings(spark.range(0, 300_000, 1_000).selectExpr("id AS batch_id", "'惠普' AS brand", "2L AS n"))
+    assert standings.where("total_n != batch_id / 500 + 2").isEmpty()
+    by_second = re.findall(r"windowspecdefinition\(([^(]*?)batch_id#\d+L ASC", plan_of(standings))
+    assert by_second and all("_block" in partitioning for partitioning in by_second)

@@ -1,5 +1,6 @@
 """Tables and state that have to come out right when a step is repeated."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,8 @@ import pytest
 from reviewtally import folders
 from reviewtally.operators.ranking import add_up
 from reviewtally.sinks.tables import PartitionedTable, TriggerLog, save
-from reviewtally.streaming import state
+from reviewtally.streaming import restating, state
+from reviewtally.streaming.restating import RestatedTable, Revision
 from reviewtally.streaming.state import Handover, RunningTable
 from tests.support import bag, columns_frame, tuples
 
@@ -46,6 +48,41 @@ def test_repeated_update_sees_the_partitions_as_they_were_before_it(spark, tmp_p
     assert bag(restarted.read()) == bag([(-1, 10), (2, 2), (3, 30)])
 
 
+def test_restated_table_shows_each_batch_as_its_latest_trigger_left_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(restating, "_RECENT_PARTS", 2)
+    table, pick, expected = RestatedTable(spark, str(tmp_path), "counts", COUNTS), random.Random(4), {}
+    for trigger in range(10):
+        first = 2 * trigger - pick.choice([3, 3, 12])
+        revision = Revision(trigger, first, first + pick.randrange(5))
+        batches = range(revision.first, revision.last + 1)
+        held = bag((batch, expected.pop(batch)) for batch in batches if batch in expected)
+        rows = {batch: trigger for batch in batches if pick.random() < 0.8}
+        assert bag(table.before(revision)) == held
+        table.restate(counts(spark, {**rows, 99: 0}), revision)
+        assert bag(RestatedTable(spark, str(tmp_path), "counts", COUNTS).before(revision)) == held
+        expected |= rows
+    save(counts(spark, {0: 100}), str(tmp_path), "counts/part=10_0_0")
+    assert bag(table.read()) == bag(expected.items())
+
+
+def test_parts_that_are_restated_as_a_whole_do_not_pile_up(spark, tmp_path):
+    table = RestatedTable(spark, str(tmp_path), "counts", COUNTS)
+    for trigger in range(4):
+        table.restate(counts(spark, {0: trigger}), Revision(trigger, 0, trigger))
+    assert len(list((tmp_path / "counts").iterdir())) == 2 and tuples(table.read()) == [(0, 3)]
+
+
+def test_intermediate_tables_go_when_they_are_replaced_or_their_block_ends(spark):
+    def is_there(table) -> bool:
+        return folders.exists(spark, table.inputFiles()[0])
+
+    with folders.Steps(spark) as steps:
+        first = steps.save(spark.range(3))
+        second = steps.replace(first, first.where("id > 0"))
+        assert not is_there(first) and second.count() == 2
+    assert not is_there(second)
+
+
 def test_handover_serves_a_repeated_trigger_and_does_not_pile_up(spark, tmp_path):
     handover = Handover(spark, str(tmp_path), "held", COUNTS)
     assert tuples(handover.received(0)) == []

@@ -15,17 +15,16 @@ from reviewtally.streaming.alerts import board_changes, bursts, first_seen, repe
 from reviewtally.streaming.leaderboards import live, recorded, replay, time_stamps
 from reviewtally.streaming.leaderboards.publishing import QUARANTINE, Leaderboard, start_leaderboard
 from reviewtally.streaming.runner import UNTIL_DRAINED
-from reviewtally.streaming.serving import archive, product_totals, review_store
+from reviewtally.streaming.serving import archive, product_changelog, product_totals, review_store
 from reviewtally.streaming.trends import brands, event_time, products
 from tests.awkward_data import TABLES
-from tests.support import START, Inbox, assert_as_defined, bag, defined_result, moment
+from tests.support import START, Inbox, assert_as_defined, bag, defined_result, forget_last_commit, moment
 
 
 class Case(NamedTuple):
     job: Callable
     start: Callable
     read: Callable
-    any_order: bool = True
     needs_history: bool = False
 
 
@@ -69,40 +68,30 @@ CASES = [
     Case(brands.stream_brand_share_vs_history, brands.start_brand_lifts, table(brands.brand_lifts), needs_history=True),
     Case(products.stream_sliding_top_products, products.start_sliding_top, table(products.window_leaders)),
     Case(products.stream_decayed_product_scores, products.start_decayed_scores, products.current_heat),
+    Case(event_time.stream_event_time_counts, event_time.start_event_time_counts, table(event_time.daily_counts)),
+    Case(first_seen.stream_first_seen_comments, first_seen.start_first_comments, first_seen.passed_comments),
+    Case(first_seen.stream_new_products, first_seen.start_new_products, first_seen.product_debuts, needs_history=True),
     Case(
-        event_time.stream_event_time_counts,
-        event_time.start_event_time_counts,
-        table(event_time.daily_counts),
-        any_order=False,
+        repeats.stream_repeat_alerts,
+        repeats.start_repeat_alerts,
+        lambda spark, folder: repeats.repeat_alerts(spark, folder).read().drop("batch_id"),
     ),
+    Case(board_changes.stream_top_product_changes, board_changes.start_board_changes, table(board_changes.all_changes)),
     Case(
-        first_seen.stream_first_seen_comments,
-        first_seen.start_first_comments,
-        table(first_seen.first_comments),
-        any_order=False,
-    ),
-    Case(
-        first_seen.stream_new_products,
-        first_seen.start_new_products,
-        table(first_seen.new_products),
-        any_order=False,
+        product_changelog.product_count_changelog_job,
+        product_changelog.start_product_changelog,
+        table(product_changelog.changelog),
         needs_history=True,
     ),
-    Case(repeats.stream_repeat_alerts, repeats.start_repeat_alerts, table(repeats.repeat_alerts), any_order=False),
-    Case(
-        board_changes.stream_top_product_changes,
-        board_changes.start_board_changes,
-        board_changes.read_changes,
-        any_order=False,
-    ),
 ]
 
 
-def pieces_in_arrival_order() -> list[list[dict]]:
-    """The feed cut inside a second and at the border of one, with an empty delivery in between."""
-    lines = sorted(TABLES["feed_lines"], key=lambda line: (line["received_at"], line["line_id"]))
-    inside, border = (sum(line["received_at"] < moment(START + cut) for line in lines) for cut in (2.1, 13))
-    return [lines[: inside + 3], [], lines[inside + 3 : border], lines[border:]]
+def pieces_with_stragglers() -> list[list[dict]]:
+    """Half the feed in arrival order, cut inside a second and by an empty delivery; then the rest, long overdue."""
+    shuffled = random.Random(5).sample(TABLES["feed_lines"], len(TABLES["feed_lines"]))
+    timely = sorted(shuffled[::2], key=lambda line: (line["received_at"], line["line_id"]))
+    inside = sum(line["received_at"] < moment(START + 2.1) for line in timely) + 2
+    return [timely[:inside], [], timely[inside:], shuffled[1::2]]
 
 
 def shuffled_pieces(rows: list[dict]) -> list[list[dict]]:
@@ -110,14 +99,6 @@ def shuffled_pieces(rows: list[dict]) -> list[list[dict]]:
     return [shuffled[:5], shuffled[5:200], shuffled[200:]]
 
 
-def forget_last_commit(output) -> None:
-    """Leave a job as a crash would that came after a trigger's writes but before Spark recorded them."""
-    commits = output / "progress" / "stream" / "commits"
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 def run_in_pieces(inbox: Inbox, pieces: list[list[dict]], output, start: Callable) -> None:
     for number, piece in enumerate(pieces):
         inbox.deliver(piece)
@@ -131,12 +112,11 @@ def run_in_pieces(inbox: Inbox, pieces: list[list[dict]], output, start: Callabl
 def test_result_does_not_depend_on_cuts_restarts_or_repeats(spark, awkward_dir, tmp_path, case):
     inbox, output = Inbox(spark, tmp_path), tmp_path / "output"
     inputs = {"history": stored_reviews(spark, awkward_dir)} if case.needs_history else {}
-    pieces = shuffled_pieces(TABLES["feed_lines"]) if case.any_order else pieces_in_arrival_order()
 
     def start():
         return case.start(inbox.feed(), str(output), interval=UNTIL_DRAINED, **inputs)
 
-    run_in_pieces(inbox, pieces, output, start)
+    run_in_pieces(inbox, pieces_with_stragglers(), output, start)
     assert_as_defined(case.read(spark, str(output)), case.job, awkward_dir)
 
 

@@ -9,14 +9,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from reviewtally.operators.history import daily_brand_counts
+from reviewtally.operators.tallies import PRODUCT
 from reviewtally.plans.collection import copies, transfer
 from reviewtally.plans.collection.daily_counts import DailyProductCounts
 from reviewtally.plans.dictionary import user_rules
 from reviewtally.plans.feed import validation
+from reviewtally.plans.feed.compaction import RankingHistory
 from reviewtally.plans.rankings import batches
 from reviewtally.sinks.json_lines import export_reviews
 from reviewtally.sources.tables import feed_lines, read_dump, stored_reviews
-from tests.support import bag, data_files, frame, moment, reviews_frame, stored_rows, tuples
+from reviewtally.streaming.leaderboards.publishing import QUARANTINE, start_leaderboard
+from reviewtally.streaming.leaderboards.recovery import recover_quarantine
+from reviewtally.streaming.runner import drain
+from tests.support import START, Inbox, bag, data_files, feed_rows, frame, moment, reviews_frame, stored_rows, tuples
 
 DAY = 86_400
 
@@ -166,3 +171,38 @@ def test_strict_validation_counts_passed_batches_and_explains_the_others(spark,
     explained = spark.read.parquet(str(tmp_path / "failures")).select("job", "batch_id", "raw_line")
     culprits = verdicts.join(lines, F.col("first_bad_line_id") == F.col("line_id"))
     assert bag(explained) == bag(culprits.select("job", "batch_id", "raw_line")) != bag([])
+
+
+def test_compaction_survives_a_failure_spares_the_newest_minute_and_then_has_nothing_to_do(spark, tmp_path):
+    class Interrupted(RankingHistory):
+        def replace(self, rows):
+            super().replace(rows.where("pos = 1"))
+            raise InterruptedError
+
+    lines = [(second, json.dumps({"reference_name": title})) for second, title in zip([0, 1, 59, 60, 61], "baaaa")]
+    history = RankingHistory(spark, str(tmp_path))
+    history.publish(frame(spark, "feed_lines", feed_rows(lines)))
+    newest = {name for name in data_files(tmp_path) if f"minute={START // 60 + 1}" in name}
+    with pytest.raises(InterruptedError):
+        Interrupted(spark, str(tmp_path)).compact()
+    history.compact()
+    compacted = [(START, 60, 1, "a", 2), (START, 60, 2, "b", 1), (START + 60, 1, 1, "a", 1), (START + 61, 1, 1, "a", 1)]
+    assert bag(history.read().drop("minute")) == bag(compacted)
+
+    files = data_files(tmp_path)
+    history.compact()
+    assert newest and newest < files == data_files(tmp_path)
+
+
+def test_recovery_corrects_only_its_batches_and_can_be_repeated(spark, tmp_path):
+    # Made-up lines, of which the last three are broken on purpose.
+    whole = [(0, '{"reference_name": "a"}'), (0, "{}"), (1, '{"reference_name": "a"}')]
+    broken = [(0, '[{"reference_name": "b"}, {"reference_name": null}]'), (0, '{"reference_name": "b", "sc'), (1, "}")]
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver(feed_rows(whole + broken))
+    folder = drain(start_leaderboard, inbox.feed(), tally=PRODUCT, on_bad_line=QUARANTINE)
+    corrected = [(START, 1, "b", 2, 2), (START, 2, "a", 1, 0), (START, 3, None, 1, 0)]
+    for _ in range(2):
+        assert bag(recover_quarantine(spark, folder)) == bag([*corrected, (START + 1, 1, "a", 1, 0)])
+    assert spark.read.parquet(f"{folder}/corrected_rankings").count() == len(corrected)
+    assert tuples(spark.read.parquet(f"{folder}/still_quarantined").select("raw_line")) == [("}",)]
