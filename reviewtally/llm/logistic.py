@@ -6,6 +6,9 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A calibration has two or three parameters, and needs little restraint.
+CALIBRATION_PENALTY = 0.1
+
 _NEWTON_STEPS = 50
 
 
@@ -48,7 +51,7 @@ class Logistic(NamedTuple):
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Logistic":
         """The same model with its log odds rescaled to fit rows it was not trained on (Platt, 1999)."""
-        scaling = Logistic.fit(self.log_odds(features)[:, None], labels)
+        scaling = Logistic.fit(self.log_odds(features)[:, None], labels, CALIBRATION_PENALTY)
         return Logistic(self.weights * scaling.weights[0], float(self.bias * scaling.weights[0] + scaling.bias))
 
 

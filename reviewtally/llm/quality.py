@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps, written
 from reviewtally.llm.corpus import DOCUMENT, agreed_labels
-from reviewtally.llm.logistic import Logistic, probability
+from reviewtally.llm.logistic import CALIBRATION_PENALTY, Logistic, probability
 from reviewtally.llm.quality_views import VIEWS, describe
 
 _CALIBRATION_FOLDS = 4
+# Log odds this close to 0 are no opinion.
+_UNDECIDED = 0.1
 
 
 class CoTraining(NamedTuple):
@@ -22,6 +24,7 @@ class CoTraining(NamedTuple):
 
     They are fitted on at most `max_labelled` labelled documents. In each of `rounds` rounds, a view then labels
     for the other the `per_round` new documents of the whole corpus that it is surest of, if it reaches `confidence`.
+    It skips those that the other judges the opposite way, or the weaker view would teach the better its blind spots.
     """
 
     max_labelled: int = 40_000
@@ -57,7 +60,8 @@ def score_quality(
     truth = calibration["label"].to_numpy()
     features = {view: _matrix(calibration, view) for view in VIEWS}
     models = {view: models[view].calibrated(features[view], truth) for view in VIEWS}
-    blend = Logistic.fit(np.column_stack([models[view].log_odds(features[view]) for view in VIEWS]), truth)
+    both = np.column_stack([models[view].log_odds(features[view]) for view in VIEWS])
+    blend = Logistic.fit(both, truth, CALIBRATION_PENALTY)
 
     opinions = (F.coalesce(models[view].column(F.col(view)), F.lit(0.0)).alias(view) for view in VIEWS)
     scores = (probability(F.col(view)).alias(f"{view}_score") for view in VIEWS)
@@ -82,7 +86,8 @@ def co_train(labelled: pa.Table, unlabelled: DataFrame, training: CoTraining) ->
             known = unlabelled.sparkSession.createDataFrame(lessons[pupil].select(["draw"]))
             fresh = unlabelled.join(F.broadcast(known), "draw", "left_anti")
             judged = fresh.select("draw", pupil, models[teacher].column(F.col(teacher)).alias("log_odds"))
-            guesses = _surest(judged, quotas, training.confidence).toArrow()
+            undisputed = judged.where(F.sign("log_odds") * models[pupil].column(F.col(pupil)) > -_UNDECIDED)
+            guesses = _surest(undisputed, quotas, training.confidence).toArrow()
             lessons[pupil] = pa.concat_tables([lessons[pupil], guesses.cast(lessons[pupil].schema)])
         models = fitted()
     return models
