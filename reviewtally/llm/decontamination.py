@@ -87,7 +87,7 @@ def _quotes(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
 def _weighed(items: DataFrame, search: Search) -> DataFrame:
     """Each item's `weights` by shingle and their sum `weight`. They are whole numbers, so that sums are exact."""
     sized = items.withColumn("width", F.least("length", F.lit(search.width)))
-    uses = sized.select("item", "item_id", "width", F.explode(_shingles(F.col("words"), F.col("width"))).alias("shingle"))
+    uses = sized.withColumn("shingle", F.explode(_shingles(F.col("words"), F.col("width"))))
     rarity = F.ceil(1000 * F.log1p(items.count() / F.count("*")))
     weighted = uses.join(uses.groupBy("shingle").agg(rarity.alias("weight")), "shingle")
     weights = F.map_from_entries(F.collect_list(F.struct("shingle", "weight")))
@@ -117,7 +117,8 @@ def _suspect_passages(texts: DataFrame, items: DataFrame, search: Search, steps:
     targets = targets.where(F.col("level").between(fitting - 2, fitting - 1) & (F.col("start") + size <= length))
     targets = steps.save(targets.withColumnRenamed("start", "offset"))
 
-    windows, passes = window_fingerprints(texts, sizes, stride), index_size(targets.count(), search.radius) // INDEX_ROWS + 1
+    windows = window_fingerprints(texts, sizes, stride)
+    passes = index_size(targets.count(), search.radius) // INDEX_ROWS + 1
     parts = (targets.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == n) for n in range(passes))
     met = reduce(lambda a, b: a.unionByName(b), (within_radius(windows, part, search.radius) for part in parts))
     # The margin leaves room for words that were put into the quote.

@@ -19,7 +19,7 @@ def with_shingles(rows: DataFrame, width: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = _sets(Texts.of(batch["text"]), width)
-            lists = pa.ListArray.from_arrays(offsets_of([len(one) for one in sets]), np.concatenate(sets).view(np.int64))
+            lists = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
             yield batch.drop_columns("text").append_column("shingles", lists)
 
     return rows.mapInArrow(shingle, f"{rows.drop('text').schema.toDDL()}, shingles array<long>")

@@ -89,7 +89,7 @@ def fullest(stock: Mapping[int, int], room: int) -> Counter:
 
 
 def _places(stock: Mapping[int, int], capacity: int) -> pa.Table:
-    """Where the pieces of one `size` from the `first` to the `last` go: from a `sequence` on, starting `at` an offset."""
+    """Where the pieces of one `size` from the `first` to the `last` go: from a `sequence` on, `at` an offset."""
     places, dealt, sequence = [], Counter(), 0
     for content, times in plan_bins(stock, capacity):
         at = 0

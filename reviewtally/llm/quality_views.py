@@ -47,8 +47,8 @@ def _histograms(text: np.ndarray, kind: np.ndarray, n_texts: int, n_kinds: int)
 def _content(texts: Texts) -> np.ndarray:
     """The mix of characters and word lengths, and how often words and phrases come again."""
     data, words, n_texts = texts.data, texts.words(), len(texts.offsets) - 1
-    capital, small, digit, wide = data - np.uint8(65) < 26, data - np.uint8(97) < 26, data - np.uint8(48) < 10, data > 127
-    stop, comma, space = data == ord("."), data == ord(","), is_space(data)
+    capital, small, digit = ((data >= first) & (data <= last) for first, last in (b"AZ", b"az", b"09"))
+    wide, stop, comma, space = data > 127, data == ord("."), data == ord(","), is_space(data)
     symbol = ~(capital | small | digit | wide | stop | comma | space)
     n_bytes = np.maximum(np.diff(texts.offsets), 1)
     shares = [range_sums(kind, texts.offsets) / n_bytes for kind in (capital, digit, wide, stop, comma, space, symbol)]
