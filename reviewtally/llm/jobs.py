@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewtally.llm.corpus import in_fold
 from reviewtally.llm.decontamination import benchmark_overlap
+from reviewtally.llm.fingerprints import fingerprint_texts
 from reviewtally.llm.language_model import score_texts
 from reviewtally.llm.near_dedup import near_duplicates
 from reviewtally.llm.packing import pack
@@ -109,3 +110,8 @@ def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The whole corpus packed into as few training sequences as can be found."""
     return packing_list(table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's anchors, by which its passages can be found again wherever they are moved."""
+    return fingerprint_texts(table(spark, data_dir, "documents"))
