@@ -1,12 +1,14 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,9 +18,10 @@ from reviewtally.llm.texts import Texts, binary_array, slices
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 32
-_SEPARATOR = "\x01"
+_REMEMBERED_WORDS = 2**19
+_WORDS_PER_CALL = 64
+# Words of these letters need no normalising and no further splitting.
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿ"
 # A made-up text with every kind of border between words, and letters whose case is hard to fold.
 _PROBE = "The CAT's, Été.\tA.B,c\r\n 3.5, x.. J̌, İ\x0b\x0cΣΑΣ. 联想, é.)  it'S.'s ́a"
 
@@ -36,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in slices(batches, 2**22):
+        for batch in slices(batches, 2**21):
             encoder = encoder or Encoder(shared.value)
             ids, offsets = encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -55,8 +58,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
 class Encoder:
     """A tokenizer that encodes each distinct word once, which is many times faster and gives the same ids.
 
-    That needs a tokenizer which drops white space, ignores case and never joins a letter to the stop or comma
-    after it. One that fails a trial of this is given whole texts.
+    That needs a tokenizer which drops white space, ignores case, marks the ends of words, and never joins a
+    letter to a mark or digit after it. One that fails a trial of this is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -65,11 +68,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._reserved = [token.content.lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._separator = self._whole([_SEPARATOR])[0]
-        self._forget()
-        by_words, _ = self._by_words(_folded(Texts.of(pa.array([_PROBE]))))
-        self.reuses_words = np.array_equal(by_words, self._whole([_PROBE])[0])
+        self._reserved = [str(token).lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known: dict[bytes, bytes] = {}
+        self.reuses_words = False
+        if word_end := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            vocabulary, split = self._tokenizer.get_vocab(), self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
+            self._spelling = {letter: split(letter)[0][0] for letter in _PLAIN_LETTERS}
+            self._model = Tokenizer(self._tokenizer.model)
+            by_words, _ = self._by_words(_folded(Texts.of(pa.array([_PROBE]))))
+            self.reuses_words = np.array_equal(by_words, self._whole([_PROBE])[0])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of each text among them."""
@@ -80,39 +89,43 @@ class Encoder:
             return self._whole(column.to_pylist())
         return self._by_words(texts)
 
-    def _forget(self) -> None:
-        self._numbers: dict[bytes, int] = {}
-        self._ids, self._offsets = np.zeros(0, TOKEN), np.zeros(1, np.int64)
-
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(lists), TOKEN), offsets_of([len(ids) for ids in lists])
+        return _joined(lists), offsets_of([len(ids) for ids in lists])
+
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_whole` for words of plain letters, which can go straight to the tokenizer's model, many at a time."""
+        line = " ".join(words)
+        for letter, spelling in self._spelling.items():
+            line = line.replace(letter, spelling)
+        spelt = line.split()
+        calls = [spelt[n : n + _WORDS_PER_CALL] for n in range(0, len(spelt), _WORDS_PER_CALL)]
+        ids = _joined(self._model.encode_batch_fast([call], is_pretokenized=True)[0].ids for call in calls)
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return (ids, offsets) if len(offsets) == len(words) + 1 else self._whole(words)
 
     def _by_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._numbers) > _REMEMBERED_WORDS:
-            self._forget()
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
         words = texts.words(also_before=_closing_marks(texts.data))
         kinds, uses = words.distinct()
-        kinds, known, n_known = kinds.to_numpy(zero_copy_only=False), self._numbers, len(self._numbers)
-        numbers = np.array([known.setdefault(word, len(known)) for word in kinds], np.int64)
-        ids, lengths = self._each([word.decode() for word in kinds[numbers >= n_known]])
-        self._offsets = np.append(self._offsets, len(self._ids) + np.cumsum(lengths))
-        self._ids = np.append(self._ids, ids)
-
-        starts = self._offsets[numbers]
-        lengths = (self._offsets[numbers + 1] - starts)[uses]
-        return self._ids[spread(starts[uses], lengths)], offsets_of(lengths)[words.offsets]
-
-    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words and how many each has. A call costs more than a word, so words share calls."""
-        gap = f" {_SEPARATOR} "
-        lines = [gap.join(words[n : n + _WORDS_PER_CALL]) + gap for n in range(0, len(words), _WORDS_PER_CALL)]
-        ids, _ = self._whole(lines)
-        is_gap = np.isin(ids, self._separator)
-        if is_gap.sum() == len(words):
-            return ids[~is_gap], np.diff(np.flatnonzero(is_gap), prepend=-1) - 1
-        ids, offsets = self._whole(words)
-        return ids, np.diff(offsets)
+        encoded = np.fromiter(map(self._known.get, _objects(kinds)), object, len(kinds))
+        new = np.flatnonzero(np.equal(encoded, None))
+        is_plain = _objects(pc.match_substring_regex(kinds.take(new).cast(pa.string()), rf"\A[{_PLAIN_LETTERS}]+\z"))
+        for places, encode in ((new[is_plain], self._plain), (new[~is_plain], self._whole)):
+            some = kinds.take(places)
+            encoded[places] = _objects(binary_array(*encode(_objects(some.cast(pa.string())).tolist())))
+            self._known.update(zip(_objects(some), encoded[places]))
+        ids, offsets = Texts.of(pa.array(encoded, pa.large_binary()).take(uses))
+        return ids.view(TOKEN), offsets[words.offsets] // TOKEN.itemsize
+
+
+def _joined(lists: Iterable[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), TOKEN)
+
+
+def _objects(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False)
 
 
 def _folded(texts: Texts) -> Texts:
@@ -124,6 +137,6 @@ def _folded(texts: Texts) -> Texts:
 
 
 def _closing_marks(data: np.ndarray) -> np.ndarray:
-    """The positions of the stops and commas that follow a letter from a to z."""
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    """The positions of the characters from `!` to `@` that follow a letter from a to z."""
+    marks = np.flatnonzero(data[1:] - np.uint8(33) < 32)
     return marks[data[marks] - np.uint8(97) < 26] + 1
