@@ -24,12 +24,12 @@ class SpanRule(NamedTuple):
     """Which runs of sentences are compared.
 
     A span of `sentences` sentences starts at every sentence. It takes in further ones until it has `min_bytes`,
-    because "Yes. No. Yes." repeats by chance. Fewer sentences that reach `long_bytes` are a span as well, so
-    that a passage of a few long sentences is not overlooked.
+    because "Yes. No. Yes." repeats by chance and a greeting is no passage. Fewer sentences that reach `long_bytes`
+    are a span as well, so that a passage of a few long sentences is not overlooked.
     """
 
     sentences: int = 3
-    min_bytes: int = 60
+    min_bytes: int = 100
     long_bytes: int = 150
 
 
