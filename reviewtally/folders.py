@@ -65,7 +65,9 @@ def _write_step(rows: DataFrame, path: str) -> DataFrame:
     try:
         rows.write.mode("append").parquet(path)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        # Of two writes at once, only the one that changed the setting changes it back.
+        if before != "true":
+            settings.set(_FREE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -87,7 +87,8 @@ def _difference_in_moves(known: DataFrame, arrived: DataFrame) -> DataFrame:
     states = _last_per_second(signed.withColumn("version", F.struct("object_id", "sign")), "version")
     steps = with_previous(states, "version", ["batch_id"], GroupBounds(known.count() + arrived.count()))
     is_known, sign = F.col("previous").isNotNull(), F.col("version.sign")
-    moved = steps.where(F.col("batch_id").isNotNull() & ~(is_known & F.col("previous")[_TITLE].eqNullSafe(F.col(_TITLE))))
+    is_resent = is_known & F.col("previous")[_TITLE].eqNullSafe(F.col(_TITLE))
+    moved = steps.where(F.col("batch_id").isNotNull() & ~is_resent)
     gains = moved.select("batch_id", _TITLE, sign.alias("n_added"))
     losses = moved.where(is_known).select("batch_id", f"previous.{_TITLE}", sign.alias("n_retracted"))
     return side_by_side(["batch_id", _TITLE], gains, losses).where("n_added != 0 OR n_retracted != 0")

@@ -73,7 +73,8 @@ def test_strict_validation_counts_lines_before_it_shuffles_or_saves_anything(spa
 
 
 def test_running_totals_sort_a_brand_in_blocks_of_seconds_and_carry_the_sums_over(spark, plan_of):
-    standings = running_standings(spark.range(0, 300_000, 1_000).selectExpr("id AS batch_id", "'惠普' AS brand", "2L AS n"))
+    counts = spark.range(0, 300_000, 1_000).selectExpr("id AS batch_id", "'惠普' AS brand", "2L AS n")
+    standings = running_standings(counts)
     assert standings.where("total_n != batch_id / 500 + 2").isEmpty()
     by_second = re.findall(r"windowspecdefinition\(([^(]*?)batch_id#\d+L ASC", plan_of(standings))
     assert by_second and all("_block" in partitioning for partitioning in by_second)
