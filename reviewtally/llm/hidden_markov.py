@@ -44,7 +44,7 @@ class HiddenMarkov(NamedTuple):
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact probability of each of some consecutive sequences, summed over all paths of states."""
         sequences = Sequences.of(symbols, offsets)
-        scales = np.concatenate([scale for _, scale in self._forward(sequences)])
+        scales = np.concatenate([scale for _, _, scale in self._forward(sequences)])
         return np.bincount(sequences.sequence, np.log10(scales), len(offsets) - 1)
 
     def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> "HiddenMarkov":
@@ -53,27 +53,31 @@ class HiddenMarkov(NamedTuple):
         forward = list(self._forward(sequences))
         moves = np.zeros(self.transition.shape)
         posterior = np.empty((len(self.start), len(symbols)), self.start.dtype)
-        onward = np.empty((0, len(self.start)), self.start.dtype)
+        onward = posterior[:, :0]
         for first, end in zip(sequences.steps[-2::-1], sequences.steps[::-1]):
-            belief, scale = forward.pop()
-            moves += belief[: len(onward)].T @ onward
-            future = np.ones_like(belief)
-            np.matmul(onward, self.transition.T, out=future[: len(onward)])
-            posterior[:, first:end] = (belief * future).T
-            onward = future * self.emission.take(sequences.symbols[first:end], axis=0) / scale[:, None]
-        emitted = np.column_stack([np.bincount(sequences.symbols, state, len(self.emission)) for state in posterior])
+            belief, emitting, scale = forward.pop()
+            going_on, future = slice(onward.shape[1]), self.transition @ onward
+            moves += belief[:, going_on] @ onward.T
+            belief[:, going_on] *= future
+            posterior[:, first:end] = belief
+            emitting[:, going_on] *= future
+            onward = np.divide(emitting, scale, out=emitting)
+        emitted = np.transpose([np.bincount(sequences.symbols, state, len(self.emission)) for state in posterior])
         return HiddenMarkov(posterior[:, : sequences.steps[1]].sum(axis=1), moves * self.transition, emitted)
 
-    def _forward(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Step by step, the distribution of the state given the symbols so far, and the last symbol's probability."""
-        expected, ones = self.start[None, :], np.ones_like(self.start)
+    def _forward(self, sequences: Sequences) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Step by step: the chance of each state, of the step's symbol in each state, and of that symbol overall.
+
+        States are rows and sequences columns, so that numpy's inner loops are the long ones.
+        """
+        expected, ones = self.start[:, None], np.ones_like(self.start)
         for first, end in zip(sequences.steps, sequences.steps[1:]):
-            belief = self.emission.take(sequences.symbols[first:end], axis=0)
-            belief *= expected[: end - first]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            yield belief, scale
-            expected = belief @ self.transition
+            emitting = self.emission.take(sequences.symbols[first:end], axis=0).T.copy()
+            belief = emitting * expected[:, : end - first]
+            scale = ones.dot(belief)
+            belief /= scale
+            expected = self.transition.T.dot(belief)
+            yield belief, emitting, scale
 
 
 def initial_model(frequencies: np.ndarray, n_states: int) -> HiddenMarkov:
