@@ -71,11 +71,14 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every run of `width` bytes, built up by doubling."""
     covered = min(width, 8)
-    hashes = mix((octets(data)[: max(len(data) - covered + 1, 0)] & _LOW_BYTES[covered]) + GOLDEN)
+    hashes = octets(data)[: max(len(data) - covered + 1, 0)].copy()
+    if covered < 8:
+        hashes &= _LOW_BYTES[covered]
+    hashes *= GOLDEN
+    hashes ^= hashes >> np.uint64(32)
     while covered < width:
         step = min(covered, width - covered)
-        left = hashes[:-step] * GOLDEN
-        left ^= left >> np.uint64(32)
+        left = hashes[:-step] * np.uint64(pow(int(GOLDEN), covered + 1, 2**64))
         left += hashes[step:]
         hashes, covered = left, covered + step
     return hashes

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from reviewtally.llm.arrays import changes, octets
+from reviewtally.llm.arrays import changes
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -17,27 +17,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         pairs = np.unique(pairs, return_inverse=True)[1]
 
     # The empty suffix joins the sample where needed to keep its two halves apart in the recursion.
-    sample = np.concatenate((np.arange(1, n + 1, 3), np.arange(2, n, 3)))
-    sample = sample[_sample_order(pairs[sample] * base + text[sample + 2])]
-    sample = sample[sample < n]
+    ones, twos = np.arange(1, n + 1, 3), np.arange(2, n, 3)
+    sample = np.concatenate((ones, twos))
+    order = _sample_order((pairs[:-1] * base + text[2:]).take(sample))[n % 3 == 1 :]
+    sample, is_one = sample.take(order), order < len(ones)
     rank = np.zeros(n + 3, np.int64)
     rank[sample] = np.arange(1, len(sample) + 1)
 
     # One or two symbols on, any two suffixes are both in the sample, where their ranks decide.
-    def after_one(starts: np.ndarray) -> np.ndarray:
-        return text[starts] * base + rank[starts + 1]
-
-    def after_two(starts: np.ndarray) -> np.ndarray:
-        return pairs[starts] * base + rank[starts + 2]
-
-    rest = 3 * np.argsort(after_one(np.arange(0, n, 3)))
-    is_one = sample % 3 == 1
+    after_one, after_two = text[:n] * base + rank[1 : n + 1], pairs[:n] * base + rank[2 : n + 2]
+    rest = 3 * np.argsort(after_one[::3])
     places = np.arange(len(rest))
-    places += np.searchsorted(after_one(sample[is_one]), after_one(rest))
-    places += np.searchsorted(after_two(sample[~is_one]), after_two(rest))
+    for keys, part in ((after_one, sample.compress(is_one)), (after_two, sample.compress(~is_one))):
+        places += np.searchsorted(keys.take(part), keys.take(rest))
     merged = np.full(n, -1)
     merged[places] = rest
-    merged[merged < 0] = sample
+    merged[np.flatnonzero(merged < 0)] = sample
     return merged
 
 
@@ -54,10 +49,5 @@ def _sample_order(triples: np.ndarray) -> np.ndarray:
 
 def shares_prefix(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Whether the `length` bytes from each start equal those from the start before it in the list."""
-    chunks, alike = octets(data), np.arange(1, len(starts))
-    for skipped in range(0, length, 8):
-        differences = chunks[starts[alike] + skipped] ^ chunks[starts[alike - 1] + skipped]
-        alike = alike[differences << np.uint64(8 * max(0, skipped + 8 - length)) == 0]
-    shared = np.zeros(len(starts), bool)
-    shared[alike] = True
-    return shared
+    prefixes = np.ndarray(len(data) - length + 1, f"S{length}", data, strides=(1,))[starts]
+    return np.append(False, prefixes[1:] == prefixes[:-1])

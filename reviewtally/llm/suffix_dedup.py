@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps, written
@@ -30,11 +30,12 @@ from reviewtally.llm.texts import Texts, columns_of, slices
 # Periodic text has one key throughout, and is cut into pieces of this many windows.
 _PIECE_WINDOWS = 1024
 # The hashes of this much text stay in the processor's cache.
-_SLICE_BYTES = 2**16
+_CACHED_BYTES = 2**16
+_SLICE_BYTES = 2**24
 _STRETCH = [*DOCUMENT, "offset"]
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int = 2**17) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int = 2**18) -> DataFrame:
     """Remove each byte covered by a string of `length` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further left in the same one. Occurrences may overlap but
@@ -50,9 +51,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
     texts = identified(docs)
     with Steps(docs.sparkSession) as steps:
         whole = texts.select(*DOCUMENT, F.lit(0).alias("offset"), "text")
-        pieces, marks = _shared_pieces(whole, length, max(1, length // 3), steps)
+        pieces, marks = _shared_pieces(whole, length, max(1, (length - 4) // 3), steps)
         loads = pieces.groupBy("key").agg(F.sum(F.col("end") - F.col("start") + length).alias("load"))
-        crowded = steps.save(loads.where(F.col("load") > 4 * shard_bytes))
+        crowded = steps.save(loads.where(F.col("load") > 2 * shard_bytes))
         if not crowded.isEmpty():
             busy = pieces.join(crowded, "key", "left_semi").select(*DOCUMENT, F.col("start").alias("offset"), "text")
             windows, more = _shared_pieces(steps.save(busy.repartition(*_STRETCH)), length, length, steps)
@@ -77,32 +78,44 @@ def _shared_pieces(stretches: DataFrame, length: int, anchor: int, steps: Steps)
 
     Marking every copy and taking the first back spares a join on pieces, of which some are very frequent.
     """
-    runs = _runs(stretches, length, anchor)
-    shared = steps.save(runs.groupBy("key").agg(F.sum("n").alias("n")).where("n > 1").select("key"))
-    listed = F.collect_list(F.struct("key", "start", "end")).alias("runs")
-    wanted = steps.save(runs.join(shared, "key", "left_semi").groupBy(_STRETCH).agg(listed))
+    # A run with a salt is known to be shared, so a hot key brings only one row from each slice of input together.
+    runs = _runs(stretches, length, anchor).withColumn("n", F.count("*").over(Window.partitionBy("key", "salt")))
+    listed = F.collect_set(F.struct("key", "start", "end", "doubled")).alias("runs")
+    wanted = steps.save(runs.where("n > 1 OR shared_nearby OR doubled").groupBy(_STRETCH).agg(listed))
 
     start, end = F.col("start"), F.col("end")
     copies = stretches.join(wanted, _STRETCH).select(*_STRETCH, "text", F.inline("runs"))
     copies = copies.withColumn("text", F.substring("text", start - F.col("offset") + 1, end - start + length - 1))
-    firsts = copies.groupBy("key", "text").agg(F.min(F.struct(*DOCUMENT, start, end)).alias("first"))
+    firsts = copies.groupBy("key", "text").agg(F.min(F.struct(*DOCUMENT, start, end, "doubled")).alias("first"))
     pieces = steps.save(firsts.select("key", "text", "first.*"))
     return pieces, [_marks(wanted.select(*DOCUMENT, F.inline("runs")), 1), _marks(pieces, -1)]
 
 
 def _runs(stretches: DataFrame, length: int, anchor: int) -> DataFrame:
-    """Ranges of window starts with one `key`, the least hash of `anchor` bytes; `n` is 2 if it may occur twice."""
+    """Ranges of window starts with one `key`, the least hash of `anchor` bytes.
+
+    A run is `doubled` if its key may occur twice within it, and `shared_nearby` if it does in its slice of input.
+    All but one of the runs that share a key there get a `salt`.
+    """
+
+    def runs_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = Texts.of(batch["text"])
+        text, found = _runs_in(texts, length, anchor)
+        shift = batch["offset"].to_numpy()[text] - texts.offsets[text]
+        found |= {side: (found[side] + shift).astype(np.int32) for side in ("start", "end")}
+        return pa.record_batch({**columns_of(batch, _STRETCH, text), **found})
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES):
-            texts = Texts.of(batch["text"])
-            if len(texts.data) >= length:
-                text, found = _runs_in(texts, length, anchor)
-                shift = batch["offset"].to_numpy()[text] - texts.offsets[text]
-                found |= {side: (found[side] + shift).astype(np.int32) for side in ("start", "end")}
-                yield pa.record_batch({**columns_of(batch, _STRETCH, text), **found})
+            runs = pa.concat_batches([runs_of(part) for part in slices([batch], _CACHED_BYTES)])
+            order = np.argsort(runs["key"].to_numpy())
+            leads = changes(runs["key"].to_numpy()[order])
+            salt, shared = np.empty(len(runs), np.int32), np.empty(len(runs), bool)
+            salt[order], shared[order] = np.where(leads, 0, order + 1), ~(leads & np.roll(leads, -1))
+            yield runs.append_column("shared_nearby", pa.array(shared)).append_column("salt", pa.array(salt))
 
-    return stretches.mapInArrow(find_runs, f"{DOCUMENT_FIELDS}, offset int, key long, n long, start int, end int")
+    run = "offset int, key long, doubled boolean, start int, end int, shared_nearby boolean, salt int"
+    return stretches.where(F.length("text") >= length).mapInArrow(find_runs, f"{DOCUMENT_FIELDS}, {run}")
 
 
 def _runs_in(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -123,16 +136,20 @@ def _runs_in(texts: Texts, length: int, anchor: int) -> tuple[np.ndarray, dict[s
     ends = np.minimum(np.append(starts[1:], len(keys)), texts.offsets[text + 1] - length + 1)
     inside = ends > starts
     key = keys[starts[inside]]
-    found = {"key": key.view(np.int64), "n": 1 + np.isin(key, doubled), "start": starts[inside], "end": ends[inside]}
-    return text[inside], found
+    found = {"key": key.view(np.int64), "doubled": np.isin(key, doubled[changes(doubled)], kind="sort")}
+    return text[inside], {**found, "start": starts[inside], "end": ends[inside]}
 
 
 def _later_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The ranges of windows within `pieces` that are not the first of their kind."""
 
     def search(shard: pa.Table) -> pa.Table:
+        _, kinds, counts = np.unique(shard["key"].to_numpy(), return_inverse=True, return_counts=True)
+        contested = (counts[kinds] > 1) | shard["doubled"].to_numpy()
+        if not contested.any():
+            return shard.select([*DOCUMENT, "start", "end"])[:0]
         # In corpus order, the first occurrence of a window is the one that lies furthest left.
-        shard = shard.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
+        shard = shard.filter(contested).sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
         texts = Texts.of(shard["text"])
         later = _later_starts(texts, length)
         piece = texts.text_at(later)
@@ -142,7 +159,7 @@ def _later_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
         return pa.table({**columns_of(shard, DOCUMENT, piece[opens]), **ranges})
 
     n_bytes = pieces.agg(F.sum(F.col("end") - F.col("start") + length)).first()[0] or 0
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_bytes // shard_bytes + 1))).drop("key")
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_bytes // shard_bytes + 1)))
     return sharded.groupBy("shard").applyInArrow(search, f"{DOCUMENT_FIELDS}, start int, end int")
 
 
