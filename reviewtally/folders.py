@@ -57,13 +57,13 @@ def written(rows: DataFrame) -> DataFrame:
     return _write_step(rows, work_folder(rows.sparkSession, "step"))
 
 
-def _write_step(rows: DataFrame, path: str) -> DataFrame:
+def _write_step(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Save `rows` and free their shuffle files, which would otherwise stay until a garbage collection."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.mode("append").parquet(path)
+        rows.write.options(**options).mode("append").parquet(path)
     finally:
         # Of two writes at once, only the one that changed the setting changes it back.
         if before != "true":
@@ -78,10 +78,10 @@ class Steps:
         self._own = OwnFolders(spark)
         self._tables: dict[str, DataFrame] = {}
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Like `written`, for rows that are not read after the block."""
+    def save(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Like `written`, for rows that are not read after the block. `options` go to the Parquet writer."""
         path = self._own.create(work_folder(rows.sparkSession, "step"))
-        self._tables[path] = _write_step(rows, path)
+        self._tables[path] = _write_step(rows, path, **options)
         return self._tables[path]
 
     def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
