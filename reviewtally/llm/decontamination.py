@@ -80,7 +80,10 @@ def _quotes(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
 
         shared = F.array_intersect(F.map_keys("weights"), _shingles(F.col("passage"), F.col("width")))
         weight = F.aggregate(shared, F.lit(0).cast("long"), lambda total, shingle: total + F.col("weights")[shingle])
-        best = passages.groupBy(*DOCUMENT, "item", "item_id").agg(F.max(weight / F.col("weight")).alias("similarity"))
+        scored = passages.select(*DOCUMENT, "item", "item_id", (weight / F.col("weight")).alias("similarity"))
+        # Grouping in the join's own partitions would keep Spark from splitting the task of a much-quoted item.
+        quotes = scored.repartition(*DOCUMENT).groupBy(*DOCUMENT, "item", "item_id")
+        best = quotes.agg(F.max("similarity").alias("similarity"))
         return written(best.where(F.col("similarity") >= search.threshold).drop("item"))
 
 
