@@ -6,7 +6,8 @@ suffixes mostly have the same key, and travel together as one *piece* of text in
 
 1. Keys are counted. A key that occurs once cannot belong to a repeat, and its text never moves.
 2. Equal pieces are merged before the shuffle, so a passage costs the same in two documents as in millions.
-3. A key that is still crowded, such as a common line in ever new surroundings, is dealt again by whole windows.
+3. A key that is still crowded, such as a common line in ever new surroundings, is salted. The windows that come
+   first within their share are then dealt again, with the whole window as their key.
 4. Every shard of keys is sorted by the difference-cover algorithm, and adjacent prefixes are compared.
 
 Hashes only decide where bytes go. Whether they repeat is always decided on the bytes themselves.
@@ -21,11 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps, written
-from reviewtally.llm.arrays import changes, sliding, spread, window_hashes
+from reviewtally.llm.arrays import changes, offsets_of, sliding, spread, window_hashes
 from reviewtally.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, identified
 from reviewtally.llm.difference_cover import shares_prefix, suffix_array
 from reviewtally.llm.excision import bytes_in, bytes_outside, marked_spans, with_spans
-from reviewtally.llm.texts import Texts, columns_of, slices
+from reviewtally.llm.texts import Texts, binary_array, columns_of, slices
 
 # Periodic text has one key throughout, and is cut into pieces of this many windows.
 _PIECE_WINDOWS = 1024
@@ -46,8 +47,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
     A null text is empty, and long ones are read whole. Repeated rows are one document and get the same result.
     A null id counts as the latest. Other columns are ignored, and no rows give no rows.
     """
-    if length < 1:
-        raise ValueError("length must be at least 1")
+    if length < 2:
+        raise ValueError("length must be at least 2")
     texts = identified(docs)
     with Steps(docs.sparkSession) as steps:
         whole = texts.select(*DOCUMENT, F.lit(0).alias("offset"), "text")
@@ -55,9 +56,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, shard_bytes: int =
         loads = pieces.groupBy("key").agg(F.sum(F.col("end") - F.col("start") + length).alias("load"))
         crowded = steps.save(loads.where(F.col("load") > 2 * shard_bytes))
         if not crowded.isEmpty():
-            busy = pieces.join(crowded, "key", "left_semi").select(*DOCUMENT, F.col("start").alias("offset"), "text")
-            windows, more = _shared_pieces(steps.save(busy.repartition(*_STRETCH)), length, length, steps)
-            pieces, marks = pieces.join(crowded, "key", "left_anti").unionByName(windows), marks + more
+            busy = pieces.join(crowded, "key")
+            firsts = steps.save(_firsts_by_share(busy, length, shard_bytes))
+            stretches = firsts.select(*DOCUMENT, F.col("start").alias("offset"), "text")
+            windows, more = _shared_pieces(stretches, length, length, steps)
+            marks += [_marks(busy, 1), _marks(firsts, -1), *more]
+            pieces = pieces.join(crowded, "key", "left_anti").unionByName(windows)
         marks.append(_marks(_later_windows(pieces, length, shard_bytes), 1))
         spans = written(marked_spans(reduce(lambda a, b: a.unionByName(b), marks), reach=length - 1))
     return with_spans(texts, spans).select(
@@ -148,27 +152,37 @@ def _later_windows(pieces: DataFrame, length: int, shard_bytes: int) -> DataFram
         contested = (counts[kinds] > 1) | shard["doubled"].to_numpy()
         if not contested.any():
             return shard.select([*DOCUMENT, "start", "end"])[:0]
-        # In corpus order, the first occurrence of a window is the one that lies furthest left.
-        shard = shard.filter(contested).sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
-        texts = Texts.of(shard["text"])
-        later = _later_starts(texts, length)
-        piece = texts.text_at(later)
-        opens = changes(later - np.arange(len(later))) | changes(piece)
-        places = (later + shard["start"].to_numpy()[piece] - texts.offsets[piece]).astype(np.int32)
-        ranges = {"start": places[opens], "end": places[np.roll(opens, -1)] + 1}
-        return pa.table({**columns_of(shard, DOCUMENT, piece[opens]), **ranges})
+        return _sorted_out(shard.filter(contested), length, firsts=False)
 
     n_bytes = pieces.agg(F.sum(F.col("end") - F.col("start") + length)).first()[0] or 0
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(n_bytes // shard_bytes + 1)))
     return sharded.groupBy("shard").applyInArrow(search, f"{DOCUMENT_FIELDS}, start int, end int")
 
 
-def _later_starts(pieces: Texts, length: int) -> np.ndarray:
-    """In ascending order, the windows that equal a window further left."""
-    is_window = np.zeros(len(pieces.data), bool)
-    is_window[spread(pieces.offsets[:-1], np.diff(pieces.offsets) - length + 1)] = True
-    suffixes = suffix_array(pieces.data.astype(np.int64) + 1)
+def _firsts_by_share(pieces: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Split each key by its `load`, and cut its pieces down to the windows that come first within their share."""
+    salted = pieces.withColumn("share", F.pmod(F.xxhash64("text"), F.ceil(F.col("load") / shard_bytes)))
+    schema = f"{DOCUMENT_FIELDS}, start int, end int, text binary"
+    return salted.groupBy("key", "share").applyInArrow(lambda share: _sorted_out(share, length, firsts=True), schema)
+
+
+def _sorted_out(pieces: pa.Table, length: int, firsts: bool) -> pa.Table:
+    """The ranges of windows that repeat one in these pieces, or else those of the `firsts` with their `text`."""
+    # In corpus order, the first occurrence of a window is the one that lies furthest left.
+    pieces = pieces.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
+    texts = Texts.of(pieces["text"])
+    is_window, is_first = np.zeros((2, len(texts.data)), bool)
+    is_window[spread(texts.offsets[:-1], np.diff(texts.offsets) - length + 1)] = True
+    suffixes = suffix_array(texts.data.astype(np.int64) + 1)
     windows = suffixes[is_window[suffixes]]
-    firsts = np.minimum.reduceat(windows, np.flatnonzero(~shares_prefix(pieces.data, windows, length)))
-    is_window[firsts] = False
-    return np.flatnonzero(is_window)
+    is_first[np.minimum.reduceat(windows, np.flatnonzero(~shares_prefix(texts.data, windows, length)))] = True
+
+    edges = np.flatnonzero(np.diff(is_first if firsts else is_window & ~is_first, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    piece = texts.text_at(starts)
+    shift = pieces["start"].to_numpy()[piece] - texts.offsets[piece]
+    found = {"start": (starts + shift).astype(np.int32), "end": (ends + shift).astype(np.int32)}
+    if firsts:
+        sizes = ends - starts + length - 1
+        found["text"] = binary_array(texts.data[spread(starts, sizes)], offsets_of(sizes))
+    return pa.table({**columns_of(pieces, DOCUMENT, piece), **found})
