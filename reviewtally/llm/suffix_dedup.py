@@ -85,13 +85,14 @@ def _shared_pieces(stretches: DataFrame, length: int, anchor: int, steps: Steps)
     # A run with a salt is known to be shared, so a hot key brings only one row from each slice of input together.
     runs = _runs(stretches, length, anchor).withColumn("n", F.count("*").over(Window.partitionBy("key", "salt")))
     listed = F.collect_set(F.struct("key", "start", "end", "doubled")).alias("runs")
-    wanted = steps.save(runs.where("n > 1 OR shared_nearby OR doubled").groupBy(_STRETCH).agg(listed))
+    wanted = runs.where("n > 1 OR shared_nearby OR doubled").groupBy(_STRETCH).agg(listed)
+    wanted = steps.save(wanted, compression="zstd")
 
     start, end = F.col("start"), F.col("end")
     copies = stretches.join(wanted, _STRETCH).select(*_STRETCH, "text", F.inline("runs"))
     copies = copies.withColumn("text", F.substring("text", start - F.col("offset") + 1, end - start + length - 1))
     firsts = copies.groupBy("key", "text").agg(F.min(F.struct(*DOCUMENT, start, end, "doubled")).alias("first"))
-    pieces = steps.save(firsts.select("key", "text", "first.*"))
+    pieces = steps.save(firsts.select("key", "text", "first.*"), compression="zstd")
     return pieces, [_marks(wanted.select(*DOCUMENT, F.inline("runs")), 1), _marks(pieces, -1)]
 
 
