@@ -21,14 +21,22 @@ def _follow(rows: DataFrame, column: str, parents: Lookup) -> DataFrame:
 
 
 def _parents(edges: DataFrame, seed: int, steps: Steps) -> Lookup:
-    """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
+    """For each node, whichever of itself and its neighbours comes first in a shuffled order.
+
+    That only halves a star, so for odd seeds a node with a single edge takes its neighbour. It cannot do so for
+    every seed, or the ends of a lone edge would swap for ever.
+    """
 
     def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("node"))
 
-    first = F.least(ticket("node"), ticket("peer")).alias("first")
-    ends = edges.select(F.explode(F.array("node", "peer")).alias("_child"), first)
-    return Lookup(ends.groupBy("_child").agg(F.min("first")["node"].alias("_parent")), ["_child"], steps.save)
+    def end(node: str, other: str) -> Column:
+        return F.struct(F.col(node).alias("_child"), ticket(other).alias("neighbour"))
+
+    ends = edges.select(F.inline(F.array(end("node", "peer"), end("peer", "node"))))
+    neighbour, gives_way = F.min("neighbour"), (F.count("*") == 1) & F.lit(seed % 2 == 1)
+    first = F.when(gives_way, neighbour).otherwise(F.least(neighbour, ticket("_child")))
+    return Lookup(ends.groupBy("_child").agg(first["node"].alias("_parent")), ["_child"], steps.save)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,6 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each pass merges nodes into a
     neighbour and removes a constant share of them, so even a long chain takes logarithmically many passes.
+    A star, the usual shape of a group of copies, takes three at most.
     """
     with Steps(edges.sparkSession) as steps:
         edges = steps.save(edges)

@@ -110,6 +110,17 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert all(component in nodes for component, nodes in members.items())
 
 
+def test_stars_of_any_size_are_merged_in_three_passes(spark, monkeypatch):
+    passes, parents = [], graph._parents
+    monkeypatch.setattr(graph, "_parents", lambda *arguments: passes.append(1) or parents(*arguments))
+    sizes = [1, 2, 30, 1_000, 20_000]
+    hubs, leaves = zip(*((-size, size * 100_000 + leaf) for size in sizes for leaf in range(size)))
+    components = connected_components(columns_frame(spark, node=leaves, peer=hubs))
+    stars = components.groupBy("component").agg(F.min("node"), F.count("*")).drop("component")
+    assert bag(stars) == bag((-size, size + 1) for size in sizes)
+    assert len(passes) <= 3
+
+
 def spread_by_brute_force(groups: list[list[str]], labels: dict[str, int]) -> list[tuple]:
     known, found, hops = dict(labels), [], 0
     while True:
