@@ -1,5 +1,6 @@
 """Finding benchmark items inside documents. Everything here is built-in Spark functions."""
 
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from reviewtally.llm.simhash import index_size, window_fingerprints, within_radi
 
 # An index of this many rows takes about 60 MB. A larger benchmark is searched in several passes.
 INDEX_ROWS = 1_000_000
+# A pass with a compact index takes about as long as this many with a full one.
+COMPACT_PASS_COST = 2
 
 
 class Search(NamedTuple):
@@ -100,7 +103,8 @@ def _weighed(items: DataFrame, search: Search) -> DataFrame:
 def _suspect_passages(texts: DataFrame, items: DataFrame, search: Search, steps: Steps) -> DataFrame:
     """The `passage` of a document around each window that resembles one of an `item`, as long as that item.
 
-    The index goes to the documents, so nothing of the corpus but these passages is shuffled.
+    The index goes to the documents, so nothing of the corpus but these passages is shuffled. Each pass is saved
+    before the next begins, because one plan for all of them would hold every part of the index in memory at once.
     """
     enough = search.sizes[-1] + search.stride - 1
     shortest, longest = items.agg(F.min("length"), F.max("length")).first()
@@ -120,11 +124,22 @@ def _suspect_passages(texts: DataFrame, items: DataFrame, search: Search, steps:
     targets = targets.where(F.col("level").between(fitting - 2, fitting - 1) & (F.col("start") + size <= length))
     targets = steps.save(targets.withColumnRenamed("start", "offset"))
 
-    windows = window_fingerprints(texts, sizes, stride)
-    passes = index_size(targets.count(), search.radius) // INDEX_ROWS + 1
-    parts = (targets.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == n) for n in range(passes))
-    met = reduce(lambda a, b: a.unionByName(b), (within_radius(windows, part, search.radius) for part in parts))
     # The margin leaves room for words that were put into the quote.
     margin = F.ceil(length * (1 - search.threshold)).cast("int")
     first = F.greatest(F.col("start") - F.col("offset") - margin, F.lit(0))
-    return met.select(*DOCUMENT, "item", F.slice("words", first + 1, length + 2 * margin).alias("passage")).distinct()
+    passage = F.slice("words", first + 1, length + 2 * margin).alias("passage")
+
+    windows = window_fingerprints(texts, sizes, stride)
+    passes, compact = plan_passes(targets.count(), search.radius)
+    found = []
+    for n in range(passes):
+        part = targets.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == n)
+        met = within_radius(windows, part, search.radius, compact)
+        found.append(steps.save(met.select(*DOCUMENT, "item", passage).distinct()))
+    return reduce(lambda a, b: a.unionByName(b), found)
+
+
+def plan_passes(n_windows: int, radius: int) -> tuple[int, bool]:
+    """How many passes over the corpus the windows of a benchmark take, and whether their index is to be compact."""
+    full, compact = (max(1, math.ceil(index_size(n_windows, radius, kind) / INDEX_ROWS)) for kind in (False, True))
+    return (compact, True) if compact * COMPACT_PASS_COST < full else (full, False)

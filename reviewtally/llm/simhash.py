@@ -93,17 +93,25 @@ def block_errors(radius: int) -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in flips]
 
 
-def index_size(n_fingerprints: int, radius: int) -> int:
-    return n_fingerprints * _BLOCKS * len(block_errors(radius))
+def index_size(n_fingerprints: int, radius: int, compact: bool = False) -> int:
+    return n_fingerprints * _BLOCKS * (1 if compact else len(block_errors(radius)))
 
 
-def within_radius(probes: DataFrame, targets: DataFrame, radius: int) -> DataFrame:
+def within_radius(probes: DataFrame, targets: DataFrame, radius: int, compact: bool = False) -> DataFrame:
     """Join rows of one `level` whose `fingerprint`s differ in at most `radius` bits, once or more for each pair.
 
-    The index of `targets` is broadcast, so the caller must bound its `index_size`.
+    The index of `targets` is broadcast, so the caller must bound its `index_size`. It lists each block under all
+    its `block_errors`, unless it is `compact`: then each probe tries them, which finds the same with more lookups.
     """
-    keys = F.explode(block_keys(F.col("level"), F.col("fingerprint")))
-    index = targets.withColumn("key", keys).withColumn("error", F.explode(F.lit(block_errors(radius))))
-    index = index.withColumn("key", F.col("key").bitwiseXOR(F.col("error"))).drop("error", "level")
-    met = probes.withColumn("key", keys).join(F.broadcast(index.withColumnRenamed("fingerprint", "target")), "key")
+    index = _keyed(targets, 0 if compact else radius).drop("level").withColumnRenamed("fingerprint", "target")
+    met = _keyed(probes, radius if compact else 0).join(F.broadcast(index), "key")
     return met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("target"))) <= radius).drop("key", "target")
+
+
+def _keyed(rows: DataFrame, radius: int) -> DataFrame:
+    """Repeat each row under the `key` of each of its blocks with each of the `block_errors`."""
+    keyed = rows.withColumn("key", F.explode(block_keys(F.col("level"), F.col("fingerprint"))))
+    if radius < _BLOCKS:
+        return keyed
+    flipped = keyed.withColumn("error", F.explode(F.lit(block_errors(radius))))
+    return flipped.withColumn("key", F.col("key").bitwiseXOR(F.col("error"))).drop("error")

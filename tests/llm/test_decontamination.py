@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewtally.llm import decontamination, jobs
-from reviewtally.llm.decontamination import Search, benchmark_overlap, without_benchmark_overlap
+from reviewtally.llm.decontamination import Search, benchmark_overlap, plan_passes, without_benchmark_overlap
 from reviewtally.llm.simhash import window_fingerprints, within_radius
-from tests.llm.support import ODD_DOCUMENTS, corpus, edited, prose
+from tests.llm.support import ODD_DOCUMENTS, corpus, edited, prose, shingles_of
 from tests.support import bag, columns_frame, stored_rows, tuples
 
 
@@ -20,13 +20,13 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_words(spark):
         assert [fingerprint >> bit & 1 for bit in range(64)] == [2 * n > sizes[level] for n in ones]
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 8])
-def test_every_fingerprint_within_the_radius_is_found_and_no_other(spark, radius):
+@pytest.mark.parametrize("radius, compact", [(0, False), (3, False), (7, False), (8, False), (7, True), (8, True)])
+def test_every_fingerprint_within_the_radius_is_found_and_no_other(spark, radius, compact):
     pick = random.Random(radius)
     flips = [pick.sample(range(64), pick.randrange(11)) for _ in range(3_000)]
     values = [(sum(1 << bit for bit in bits) + 2**63) % 2**64 - 2**63 for bits in flips]
     probes = columns_frame(spark, n=range(3_000), level=[1] * 3_000, fingerprint=[value ^ -12_345 for value in values])
-    met = within_radius(probes, columns_frame(spark, level=[1], fingerprint=[-12_345]), radius)
+    met = within_radius(probes, columns_frame(spark, level=[1], fingerprint=[-12_345]), radius, compact)
     assert set(tuples(met.select("n"))) == {(n,) for n, bits in enumerate(flips) if len(bits) <= radius}
 
 
@@ -49,6 +49,40 @@ def test_quotes_are_found_wherever_they_start_and_however_long_they_are(spark, m
     assert {row[2:] for row in rows if not row.contaminated} == {(0, None, 0)}
 
 
+@pytest.mark.parametrize("compact", [False, True])
+def test_edited_quotes_are_found_as_by_comparing_every_item_with_every_document(spark, monkeypatch, compact):
+    if compact:
+        monkeypatch.setattr(decontamination, "INDEX_ROWS", 4_000)
+    pick, items = random.Random(4), [prose(n, 15 + 3 * n).replace(".", "") for n in range(30)]
+    quotes = []
+    for item in items * 20:
+        words = item.split()
+        for _ in range(pick.randint(1, 4)):
+            at = pick.randrange(len(words))
+            words[at : at + 1] = pick.choice([[], ["other"], [words[at], "extra"]])
+        quotes.append(f"{prose(500, pick.randrange(9))} {' '.join(words)} {prose(501, pick.randrange(9))}")
+    wanted = [shingles_of(item.split()) for item in items]
+    held = [shingles_of(quote.split()) for quote in quotes]
+    shares = {(n, i): len(has & item) / len(item) for n, has in enumerate(held) for i, item in enumerate(wanted)}
+    expected = {pair for pair, share in shares.items() if share >= 0.75}
+
+    rows = benchmark_overlap(corpus(spark, enumerate(quotes)), corpus(spark, enumerate(items), "item_id"))
+    found = {(row.doc_id, row.item_id): row.similarity for row in rows.where("contaminated").collect()}
+    assert 200 < len(expected) < len(quotes) and found.keys() <= expected
+    assert found == pytest.approx({pair: shares[pair] for pair in found})
+    assert len(found) >= 0.99 * len(expected)
+
+
+def test_a_large_benchmark_takes_few_passes_of_bounded_size():
+    assert [plan_passes(n, 7) for n in (0, 14_000, 20_000, 250_000, 600_000)] == [
+        (1, False),
+        (1, False),
+        (2, False),
+        (1, True),
+        (3, True),
+    ]
+
+
 def test_a_shared_template_convicts_nobody_and_tiny_items_count(spark):
     template = prose(1, 40)
     items = [*((n, f"{template} {prose(10 + n, 10)}") for n in range(30)), (None, "Shibboleth")]
