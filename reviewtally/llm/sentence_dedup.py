@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps, written
-from reviewtally.llm.arrays import octets, range_hashes
+from reviewtally.llm.arrays import changes, octets, offsets_of, owners, range_hashes, sliding, spread
 from reviewtally.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, boxed, identified, text_bytes
 from reviewtally.llm.excision import bytes_in, bytes_outside, marked_spans, with_spans
-from reviewtally.llm.texts import Texts, columns_of, slices
+from reviewtally.llm.texts import Texts, Words, columns_of, slices
 
 # Marks that end a sentence before white space, marks that may follow them, and marks that end one anywhere.
 _STOPS = list(b".!?")
@@ -26,11 +26,16 @@ class SpanRule(NamedTuple):
     A span of `sentences` sentences starts at every sentence. It takes in further ones until it has `min_bytes`,
     because "Yes. No. Yes." repeats by chance and a greeting is no passage. Fewer sentences that reach `long_bytes`
     are a span as well, so that a passage of a few long sentences is not overlooked.
+
+    A sentence of more than `run_on_words` words is text that lacks its stops, such as a transcript. Its clauses of
+    up to `clause_words` words also form spans, as if they were the sentences of a text of their own.
     """
 
     sentences: int = 3
     min_bytes: int = 100
     long_bytes: int = 150
+    run_on_words: int = 50
+    clause_words: int = 6
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -69,8 +74,8 @@ def _cut(docs: DataFrame, rule: SpanRule) -> DataFrame:
         repeated = steps.save(spans.groupBy("hash").count().where("count > 1").select("hash"))
         copies = steps.save(spans.join(repeated, "hash", "left_semi"))
         firsts = copies.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
-        spared = firsts.select("first.*", F.lit(-1).alias("weight"))
-        marks = copies.drop("hash").withColumn("weight", F.lit(1)).unionByName(spared)
+        spared = firsts.select("hash", "first.*", F.lit(-1).alias("weight"))
+        marks = copies.withColumn("weight", F.lit(1)).unionByName(spared)
         # A repeated row brings the same marks again.
         rows = with_spans(boxed(docs), written(marked_spans(marks.repartition(*DOCUMENT).distinct())))
     rest = bytes_outside(text_bytes(F.col("row.text")), F.col("spans")).cast("string")
@@ -83,25 +88,62 @@ def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             view = Texts.of(batch["text"])
-            starts, ends = _sentences(view)
+            hashes, starts, ends = _all_spans(view, rule)
             text = view.text_at(starts)
-            first, end = _runs(ends - starts, np.searchsorted(text, text, "right"), rule)
-            sentence_hashes = range_hashes(view.data, starts, ends)
-            text = text[first]
-            reach = np.minimum(np.append(starts, len(view.data))[end], view.offsets[text + 1])
             found = {
-                "hash": range_hashes(sentence_hashes.view(np.uint8), 8 * first, 8 * end).view(np.int64),
-                "start": (starts[first] - view.offsets[text]).astype(np.int32),
-                "end": (reach - view.offsets[text]).astype(np.int32),
+                "hash": hashes.view(np.int64),
+                "start": (starts - view.offsets[text]).astype(np.int32),
+                "end": (ends - view.offsets[text]).astype(np.int32),
             }
             yield pa.record_batch({**columns_of(batch, DOCUMENT, text), **found})
 
     return texts.mapInArrow(hash_spans, f"{DOCUMENT_FIELDS}, hash long, start int, end int")
 
 
-def _sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def _all_spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The hash, start and end of the spans of sentences, and of those of clauses inside run-on sentences."""
+    words = texts.words()
+    starts, ends = _sentences(words)
+    spans = _hashed_runs(texts, starts, ends, rule)
+    runs_on = np.searchsorted(words.starts, ends) - np.searchsorted(words.ends, starts, "right") > rule.run_on_words
+    if not runs_on.any():
+        return spans
+
+    origins, lengths = starts[runs_on], (_reaches(texts, starts) - starts)[runs_on]
+    run_ons = Texts(texts.data[spread(origins, lengths)], offsets_of(lengths))
+    hashes, starts, ends = _hashed_runs(run_ons, *_clauses(run_ons.words(), rule.clause_words), rule)
+    shift = (origins - run_ons.offsets[:-1])[run_ons.text_at(starts)]
+    return tuple(map(np.append, spans, (hashes, starts + shift, ends + shift)))
+
+
+def _hashed_runs(texts: Texts, starts: np.ndarray, ends: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The hash, start and end of every span of the given sentences."""
+    text = texts.text_at(starts)
+    first, end = _runs(ends - starts, np.searchsorted(text, text, "right"), rule)
+    hashes = range_hashes(range_hashes(texts.data, starts, ends).view(np.uint8), 8 * first, 8 * end)
+    return hashes, starts[first], _reaches(texts, starts)[end - 1]
+
+
+def _reaches(texts: Texts, starts: np.ndarray) -> np.ndarray:
+    """Where the white space after each sentence ends."""
+    return np.minimum(np.append(starts, len(texts.data))[1:], texts.offsets[texts.text_at(starts) + 1])
+
+
+def _clauses(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each clause starts and ends. One starts at every word that has the least hash of some `width` in a row.
+
+    That depends only on the words nearby, so a passage falls into the same clauses wherever it stands.
+    """
+    hashes, text = words.hashes(), owners(words.offsets)
+    least = sliding(np.minimum, hashes, width)
+    least = np.where(text[: len(least)] == text[width - 1 :], least, np.uint64(0))
+    opens = changes(text) | (hashes == sliding(np.maximum, np.pad(least, width - 1), width)[: len(hashes)])
+    return words.starts[opens], words.ends[np.roll(opens, -1)]
+
+
+def _sentences(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Where each sentence starts and ends, without the white space around it."""
-    words, data = texts.words(), texts.data
+    data = words.data
     last = words.ends - 1
     last -= np.isin(data[last], _CLOSERS) & (last > words.starts)
     # Entry i tells whether a sentence ends before word i.

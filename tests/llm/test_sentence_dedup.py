@@ -1,37 +1,65 @@
 import random
 import re
+import string
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from reviewtally.llm.arrays import range_hashes
 from reviewtally.llm.sentence_dedup import SpanRule, remove_repeated_sentences, without_repeated_sentences
 from tests.llm.support import ODD_DOCUMENTS, corpus, in_corpus_order, prose
 from tests.support import bag
 
 SENTENCE = re.compile(r"""(\S.*?(?:(?<=[。！？])|(?:(?<=[.!?])|(?<=[.!?]["')\]]))(?=\s)|(?=\s*(?:[\r\n]|\Z))))\s*""", re.A)
+WORD = re.compile(r"\S+", re.A)
 
 
 def n_bytes(text: str | None) -> int:
     return len((text or "").encode())
 
 
+def word_hash(word: str) -> int:
+    return int(range_hashes(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([n_bytes(word)]))[0])
+
+
+def divisions(text: str, rule: SpanRule):
+    """The ranges of a text's sentences, and then those of the clauses of each run-on sentence."""
+    sentences = [match.span() for match in SENTENCE.finditer(text)]
+    yield sentences
+    for start, end in sentences:
+        words = list(WORD.finditer(text, start, end))
+        if len(words) > rule.run_on_words:
+            hashes, cuts = [word_hash(word[0]) for word in words], {start, end}
+            for first in range(len(words) - rule.clause_words + 1):
+                near = range(first, first + rule.clause_words)
+                cuts |= {words[n].start() for n in near if hashes[n] == min(hashes[m] for m in near)}
+            yield list(pairwise(sorted(cuts)))
+
+
+def spans_in(text: str, parts: list[tuple[int, int]], rule: SpanRule):
+    for first, (origin, _) in enumerate(parts):
+        run, was_long = (), False
+        for start, end in parts[first : first + rule.long_bytes + rule.sentences]:
+            run += (text[start:end].rstrip(string.whitespace),)
+            size = n_bytes("".join(run))
+            is_usual = len(run) >= rule.sentences and size >= rule.min_bytes
+            if is_usual or (size >= rule.long_bytes and not was_long):
+                yield run, range(origin, end)
+                was_long = True
+            if is_usual:
+                break
+
+
 def by_brute_force(documents, rule: SpanRule) -> dict:
     seen, rest = set(), {}
     for doc_id, text in in_corpus_order(documents):
-        matches, doomed = list(SENTENCE.finditer(text or "")), set()
-        for first in range(len(matches)):
-            run, was_long = (), False
-            for match in matches[first : first + rule.min_bytes + rule.sentences]:
-                run += (match[1],)
-                size = n_bytes("".join(run))
-                is_usual = len(run) >= rule.sentences and size >= rule.min_bytes
-                if is_usual or (size >= rule.long_bytes and not was_long):
-                    doomed |= set(range(first, first + len(run))) if run in seen else set()
-                    seen.add(run)
-                    was_long = True
-                if is_usual:
-                    break
-        kept = "".join(match[0] for n, match in enumerate(matches) if n not in doomed)
-        rest[doc_id, text] = text[: matches[0].start()] + kept if doomed else text
+        doomed = set()
+        for parts in divisions(text or "", rule):
+            for run, places in spans_in(text, parts, rule):
+                doomed.update(places if run in seen else ())
+                seen.add(run)
+        rest[doc_id, text] = text and "".join(letter for n, letter in enumerate(text) if n not in doomed)
     return rest
 
 
@@ -59,5 +87,23 @@ def test_the_first_copy_of_a_passage_stays_and_emptied_documents_go(spark):
     assert bag(kept.select("doc_id", "text", "n_chars")) == bag(expected)
 
 
+def test_a_passage_without_stops_is_cut_wherever_it_stands(spark):
+    def unstopped(seed: int, n_words: int) -> str:
+        return prose(seed, n_words).replace(".", "")
+
+    passages = [unstopped(n, 51) for n in range(20)]
+    frames = [(unstopped(100 + n, n + 1), unstopped(200 + n, 60 - n)) for n in range(60)]
+    texts = [f"{before} {passages[n % 20]} {after}" for n, (before, after) in enumerate(frames)]
+    documents = list(enumerate([*texts, f"好。{'buy now ' * 300}\n{unstopped(300, 70)}", unstopped(301, 500)]))
+    found = dict(remove_repeated_sentences(corpus(spark, documents)).select("doc_id", "text").collect())
+
+    assert found == {n: text for (n, _), text in by_brute_force(documents, SpanRule()).items()}
+    assert all(found[n] == documents[n][1] for n in (*range(20), 61))
+    for n, (before, after) in list(enumerate(frames))[20:]:
+        assert found[n].startswith(before) and found[n].endswith(after)
+        assert len(texts[n].split()) - len(found[n].split()) >= 30
+    assert found[60].count("buy") <= 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_sentences(corpus(spark, [])).collect() == []
