@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from reviewtally.folders import checkpointed
 
@@ -23,7 +23,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], save: Callable[[DataFrame], DataFrame] = checkpointed):
         self.rows = save(rows)
         self.keys = list(keys)
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType | BinaryType)]
         sizes = self.rows.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).collect()[0]
         self.count = sizes[0]
         n_bytes = self.count * len(rows.columns) * _BYTES_PER_VALUE + sum(size or 0 for size in sizes[1:])
@@ -37,23 +37,35 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
+        return salted_join(rows, self.rows, self.keys, how)
 
-        slot = F.pmod(F.xxhash64(*self.keys), F.lit(_SLOTS))
-        busy = F.broadcast(_busy_slots(rows.select(slot.alias("_slot"))))
-        shares = F.coalesce("_shares", F.lit(1))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            slotted = side.withColumn("_slot", slot).join(busy, "_slot", "left")
-            return slotted.select(*side.columns, salt.alias("_salt"))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """Like `Lookup.join_to`, for a lookup of any size and columns: the rows of busy keys are spread over tasks.
 
-        spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), shares))
-        repeated = salted(self.rows, F.explode(F.sequence(F.lit(0), shares - 1)))
-        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+    Finding those keys takes a pass over `rows`, unless `counts` has the `count` of rows of all that may be busy.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+    if counts is None:
+        counts = rows.select(slot.alias("_slot"), F.lit(1).alias("count"))
+    else:
+        counts = counts.select(slot.alias("_slot"), "count")
+    busy, shares = F.broadcast(_busy_slots(counts)), F.coalesce("_shares", F.lit(1))
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        slotted = side.withColumn("_slot", slot).join(busy, "_slot", "left")
+        return slotted.select(*side.columns, salt.alias("_salt"))
 
-def _busy_slots(slots: DataFrame) -> DataFrame:
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), shares))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _busy_slots(counts: DataFrame) -> DataFrame:
     """The slots that hold too many rows, and into how many shares to split each."""
-    loads = checkpointed(slots.groupBy("_slot").count())
+    loads = checkpointed(counts.groupBy("_slot").agg(F.sum("count").alias("count")))
     total = loads.agg(F.sum("count")).collect()[0][0] or 0
     share_rows = max(1, total * _SLOTS_PER_SHARE // _SLOTS)
     return loads.select("_slot", F.ceil(F.col("count") / share_rows).alias("_shares")).where("_shares > 1")

@@ -10,7 +10,7 @@ from reviewtally.operators import graph, ordering
 from reviewtally.operators.bloom import build_filter, with_membership
 from reviewtally.operators.cover import greedy_cover
 from reviewtally.operators.graph import connected_components, nearest_labels
-from reviewtally.operators.lookups import Lookup
+from reviewtally.operators.lookups import Lookup, salted_join
 from reviewtally.operators.ordering import first_rows, spread_groups, with_earlier_max, with_position, with_previous
 from tests import models
 from tests.support import bag, columns_frame, tuples
@@ -90,9 +90,18 @@ def test_large_lookup_spreads_a_hot_key(spark, skewed, as_if_huge, fixed_shuffle
     assert largest_task_share(Lookup(keys, ["key"]).join_to(skewed)) < 0.2
 
 
-def test_lookup_size_counts_the_length_of_its_text(spark):
-    assert Lookup(spark.range(40).withColumn("text", F.lit("x")), ["id"]).is_small
-    assert not Lookup(spark.range(40).withColumn("text", F.repeat(F.hex("id"), 2**20)), ["id"]).is_small
+def test_known_counts_spread_a_hot_key_without_a_pass_over_the_rows(spark, skewed, fixed_shuffles):
+    keys, counts = spark.range(500).toDF("key"), skewed.groupBy("key").count()
+    salted_join(skewed.where(F.raise_error("read too early").isNull()), keys, ["key"], counts=counts)
+    joined = salted_join(skewed, keys, ["key"], counts=counts.where("count > 100"))
+    assert bag(joined) == bag(skewed.join(keys, "key"))
+    assert largest_task_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_lookup_size_counts_the_length_of_its_text(spark, kind):
+    assert Lookup(spark.range(40).withColumn("text", F.lit("x").cast(kind)), ["id"]).is_small
+    assert not Lookup(spark.range(40).withColumn("text", F.repeat(F.hex("id"), 2**20).cast(kind)), ["id"]).is_small
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
