@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewtally.folders import Steps, written
 from reviewtally.llm.corpus import DOCUMENT, boxed, identity
 from reviewtally.llm.simhash import index_size, window_fingerprints, within_radius
+from reviewtally.operators.lookups import salted_join
 
 # An index of this many rows takes about 60 MB. A larger benchmark is searched in several passes.
 INDEX_ROWS = 1_000_000
@@ -79,14 +80,13 @@ def _quotes(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
         items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
         items = steps.save(items.withColumns({"item": F.monotonically_increasing_id(), "length": F.size("words")}))
         texts = docs.select(*identity(docs), _words(docs["text"]).alias("words"))
-        passages = _suspect_passages(texts, items, search, steps).join(steps.save(_weighed(items, search)), "item")
+        suspects = _suspect_passages(texts, items, search, steps)
+        passages = salted_join(suspects, steps.save(_weighed(items, search)), ["item"])
 
         shared = F.array_intersect(F.map_keys("weights"), _shingles(F.col("passage"), F.col("width")))
         weight = F.aggregate(shared, F.lit(0).cast("long"), lambda total, shingle: total + F.col("weights")[shingle])
         scored = passages.select(*DOCUMENT, "item", "item_id", (weight / F.col("weight")).alias("similarity"))
-        # Grouping in the join's own partitions would keep Spark from splitting the task of a much-quoted item.
-        quotes = scored.repartition(*DOCUMENT).groupBy(*DOCUMENT, "item", "item_id")
-        best = quotes.agg(F.max("similarity").alias("similarity"))
+        best = scored.groupBy(*DOCUMENT, "item", "item_id").agg(F.max("similarity").alias("similarity"))
         return written(best.where(F.col("similarity") >= search.threshold).drop("item"))
 
 
