@@ -13,6 +13,7 @@ from reviewtally.llm.arrays import changes, octets, offsets_of, owners, range_ha
 from reviewtally.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, boxed, identified, text_bytes
 from reviewtally.llm.excision import bytes_in, bytes_outside, marked_spans, with_spans
 from reviewtally.llm.texts import Texts, Words, columns_of, slices
+from reviewtally.operators.lookups import salted_join
 
 # Marks that end a sentence before white space, marks that may follow them, and marks that end one anywhere.
 _STOPS = list(b".!?")
@@ -70,9 +71,8 @@ def _cut(docs: DataFrame, rule: SpanRule) -> DataFrame:
     spans = _spans(identified(docs).drop("doc_id"), rule)
     with Steps(docs.sparkSession) as steps:
         # Most spans occur once, and counting bare hashes finds the others without moving any positions.
-        # The counts are saved before the join: only then can Spark split the task of a very frequent span.
-        repeated = steps.save(spans.groupBy("hash").count().where("count > 1").select("hash"))
-        copies = steps.save(spans.join(repeated, "hash", "left_semi"))
+        repeated = steps.save(spans.groupBy("hash").count().where("count > 1"))
+        copies = steps.save(salted_join(spans, repeated.select("hash"), ["hash"], "left_semi", counts=repeated))
         firsts = copies.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
         spared = firsts.select("hash", "first.*", F.lit(-1).alias("weight"))
         marks = copies.withColumn("weight", F.lit(1)).unionByName(spared)
