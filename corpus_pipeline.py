@@ -5,14 +5,18 @@ columns. A null or empty text passes every filter and is packed as an end id alo
 the second stage. A null id counts as the latest, long texts are read whole, and no rows give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtally.folders import Steps, written
+from reviewtally.folders import Steps, exists, written
 from reviewtally.llm.decontamination import without_benchmark_overlap
-from reviewtally.llm.jobs import packing_list, table, toxicity_model
+from reviewtally.llm.jobs import packing_list, table, toxicity_model, training_sequences
 from reviewtally.llm.near_dedup import without_near_duplicates
 from reviewtally.llm.sentence_dedup import without_repeated_sentences
 from reviewtally.llm.toxicity import without_toxic
+from reviewtally.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +55,39 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder. Each result is saved as Parquet for the next stage."""
-    docs = table(spark, sf_dir, "documents")
     with Steps(spark) as steps:
-        for _, stage in STAGES[:-1]:
-            docs = steps.replace(docs, stage(spark, docs, sf_dir))
-        return written(STAGES[-1][1](spark, docs, sf_dir))
+        return written(STAGES[-1][1](spark, _cleaned(spark, sf_dir, steps), sf_dir))
+
+
+def publish(spark: SparkSession, sf_dir: str, folder: str) -> None:
+    """Write what a training job needs into a data folder: the cleaned `documents`, and their packed `sequences`.
+
+    Tables that are there already are never replaced; that is an error before any work is done.
+    """
+    documents, sequences = f"{folder}/documents.parquet", f"{folder}/sequences.parquet"
+    for path in (documents, sequences):
+        if exists(spark, path):
+            raise FileExistsError(path)
+    with Steps(spark) as steps:
+        _cleaned(spark, sf_dir, steps).write.parquet(documents)
+    training_sequences(spark.read.parquet(documents)).write.parquet(sequences)
+
+
+def _cleaned(spark: SparkSession, sf_dir: str, steps: Steps) -> DataFrame:
+    docs = table(spark, sf_dir, "documents")
+    for _, stage in STAGES[:-1]:
+        docs = steps.replace(docs, stage(spark, docs, sf_dir))
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--data", required=True, help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder in which to write documents and sequences")
+    args = parser.parse_args(argv)
+    publish(build_session(args.master), args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()

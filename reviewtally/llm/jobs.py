@@ -18,7 +18,7 @@ from reviewtally.llm.decontamination import benchmark_overlap
 from reviewtally.llm.fingerprints import fingerprint_texts
 from reviewtally.llm.language_model import score_texts
 from reviewtally.llm.near_dedup import near_duplicates
-from reviewtally.llm.packing import pack
+from reviewtally.llm.packing import pack, sequences
 from reviewtally.llm.quality import score_quality
 from reviewtally.llm.sentence_dedup import remove_repeated_sentences
 from reviewtally.llm.suffix_dedup import remove_repeated_bytes
@@ -97,14 +97,22 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _tests_classifiers().alias("held_out"), "score", "predicted")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH)
+
+
 def packing_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids.
 
     The tokenizer is read from `tokenizer_dir`, or else from the folder named by the variable `TOKENIZER_DIR`.
     """
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_LENGTH)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    return pack(_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `packing_list` describes, each with its token `ids` and the `offsets` of its pieces."""
+    return sequences(pack(_pieces(docs, tokenizer_dir), SEQUENCE_LENGTH))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

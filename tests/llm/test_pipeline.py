@@ -1,10 +1,12 @@
 """The whole pipeline on a small corpus. Its texts and the insult in them are made up for the tests."""
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from reviewtally.llm.jobs import packing_list
+from reviewtally.llm.jobs import packing_list, table
 from tests.llm.support import ODD_DOCUMENTS, corpus, edited, labels, prose
 from tests.support import bag
 
@@ -35,5 +37,23 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_unchanged(spar
     assert bag(packed.drop("sequence_id", "offset")) == bag(expected.drop("sequence_id", "offset"))
 
 
+def test_published_sequences_hold_the_cleaned_documents(spark, data_dir_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda master: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    output = str(tmp_path / "published")
+    arguments = ["--data", data_dir_with(CLEAN + LEAKS), "--output", output]
+    corpus_pipeline.main(arguments)
+
+    docs = table(spark, output, "documents")
+    assert bag(docs.select("doc_id", "text")) == bag(CLEAN)
+    ids = dict(table(spark, output, "sequences").select("sequence_id", "ids").collect())
+    pieces = packing_list(docs).collect()
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
+
+
 def test_no_rows_give_no_rows(spark, data_dir_with):
     assert corpus_pipeline.run(spark, data_dir_with([])).collect() == []
