@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from reviewtally.folders import Steps
 from reviewtally.llm import jobs
 from reviewtally.llm.corpus import identified
@@ -29,7 +31,10 @@ def test_result_equals_brute_force_on_chains_crowds_and_odd_rows(spark):
     assert bag(near_duplicates(corpus(spark, documents))) == bag(by_brute_force(documents))
 
 
-def test_job_equals_brute_force(spark, sample_dir):
+@pytest.mark.parametrize("salted", [False, True])
+def test_job_equals_brute_force(spark, sample_dir, request, salted):
+    if salted:
+        request.getfixturevalue("as_if_huge")
     documents = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     assert bag(jobs.group_near_duplicates(spark, sample_dir)) == bag(by_brute_force(documents))
 
