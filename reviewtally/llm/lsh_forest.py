@@ -34,8 +34,14 @@ def candidates(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
 
     A set is proposed to its predecessors in its region, which lies as deep as it must to be small. In the crowded
     branches above, it is proposed to its neighbour in label order, with which it has the longest common prefix,
-    and to each branch's most typical set. So pairs grow in step with the sets, however many are alike.
+    and to each branch's most typical set. So pairs grow in step with the sets, however many are alike, but two
+    similar sets of a crowded branch need not be among them.
     """
+    return candidates_and_crowd(sets, forest, steps)[0]
+
+
+def candidates_and_crowd(sets: DataFrame, forest: Forest, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The `candidates`, and each `node` of a crowded branch. Two sets that share a branch are in one or the other."""
     members = steps.save(_members(sets, forest, steps))
     paths = members.withColumn("depth", F.explode(F.sequence(F.lit(forest.min_depth), F.lit(forest.max_depth))))
     paths = paths.withColumn("branch", _branch(F.col("root"), F.col("depth")))
@@ -51,7 +57,9 @@ def candidates(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
     others = F.when(crowded, F.array(neighbour, F.struct("company", "node"))).otherwise(mates)
     pairs = placed.withColumn("others", others).select("member", F.explode("others")).toDF("one", "other")
     ends = F.least("one", "other")["node"].alias("node"), F.greatest("one", "other")["node"].alias("peer")
-    return pairs.where("one != other").groupBy(*ends).agg(F.count("*").alias("votes"))
+    crowd = placed.where(crowded & (F.col("depth") == forest.min_depth))
+    proposed = pairs.where("one != other").groupBy(*ends).agg(F.count("*").alias("votes"))
+    return proposed, crowd.select("member.node").distinct()
 
 
 def _branch(tree: Column, depth: Column) -> Column:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps, written
 from reviewtally.llm.corpus import DOCUMENT, boxed, identified
-from reviewtally.llm.lsh_forest import Forest, candidates
+from reviewtally.llm.lsh_forest import Forest, candidates_and_crowd
 from reviewtally.llm.minhash import with_shingles, with_signature
+from reviewtally.llm.similarity_join import links_between
 from reviewtally.operators.graph import connected_components
 from reviewtally.operators.lookups import Lookup
 from reviewtally.operators.ordering import first_rows
@@ -19,8 +20,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75, fo
 
     A document's set is its distinct runs of `width` words, split at ASCII white space and with A to Z in lower
     case; fewer words make one shingle. Returns for each row its `doc_id`, `n_shingles`, the smallest id of its
-    group as `component_id`, and whether it is that first document and so `kept`. No link is ever false; see
-    `Forest` for the chance of missing one.
+    group as `component_id`, and whether it is that first document and so `kept`. No link is ever false, and
+    none is missed between sets that share a branch, however crowded; see `Forest` for the chance that they share none.
 
     A text that is null or has no words is a group of its own, and long ones are read whole. Repeated rows are one
     document and get the same result. A null id counts as the latest. Other columns are ignored, and no rows give
@@ -45,14 +46,15 @@ def _groups(docs: DataFrame, width: int, threshold: float, forest: Forest) -> Da
         # Equal sets enter the forest once, however many documents have them.
         equal = signed.where("n_shingles > 0").groupBy("digest", "signature").agg(F.min(document).alias("first"))
         sets = steps.save(equal.withColumn("node", F.monotonically_increasing_id()))
-        pairs = steps.save(candidates(sets.select("node", "signature"), forest, steps))
+        pairs, crowd = map(steps.save, candidates_and_crowd(sets.select("node", "signature"), forest, steps))
 
         paired = Lookup(pairs.select(F.explode(F.array("node", "peer")).alias("node")).distinct(), ["node"], steps.save)
         sources = Lookup(paired.join_to(sets.select("node", "first.doc", "first.variant")), DOCUMENT, steps.save)
         compared = sources.join_to(texts).select("node", "text").dropDuplicates(["node"])
-        links = _links(pairs, steps.save(with_shingles(compared, width)), Fraction(str(threshold)), steps)
+        shingles = steps.save(with_shingles(compared, width))
+        components = _components(pairs, crowd, shingles, Fraction(str(threshold)), steps)
 
-        members = Lookup(connected_components(links), ["node"], steps.save).join_to(sets.drop("signature"), "left")
+        members = Lookup(components, ["node"], steps.save).join_to(sets.drop("signature"), "left")
         leaders = members.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("leader"))
         members = members.withColumn("component", F.coalesce("component", "node"))
         led = signed.join(members.join(steps.save(leaders), "component", "left"), "digest", "left")
@@ -61,6 +63,23 @@ def _groups(docs: DataFrame, width: int, threshold: float, forest: Forest) -> Da
         return written(led.select(*DOCUMENT, "doc_id", "n_shingles", *verdict))
 
 
+def _components(
+    pairs: DataFrame, crowd: DataFrame, shingles: DataFrame, threshold: Fraction, steps: Steps
+) -> DataFrame:
+    """The `component` of each linked `node`. The pairs connect most of a crowd, and an exact join settles the rest."""
+    linked = steps.save(connected_components(_links(pairs, shingles, threshold, steps)))
+    if crowd.isEmpty():
+        return linked
+    component = F.coalesce("component", "node").alias("component")
+    crowded = Lookup(crowd.join(linked, "node", "left").select("node", component), ["node"], steps.save)
+    missed = links_between(steps.save(crowded.join_to(shingles)), threshold, steps)
+    if missed.isEmpty():
+        return linked
+    merged = Lookup(connected_components(missed).toDF("component", "merged"), ["component"], steps.save)
+    settled = merged.join_to(linked.union(crowded.rows).distinct(), "left")
+    return settled.select("node", F.coalesce("merged", "component").alias("component"))
+
+
 def _links(pairs: DataFrame, shingles: DataFrame, threshold: Fraction, steps: Steps) -> DataFrame:
     """Enough of the true links among `pairs` to connect all that they connect.
 

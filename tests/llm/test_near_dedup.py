@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from reviewtally.folders import Steps
@@ -17,6 +19,18 @@ def by_brute_force(documents) -> list[tuple]:
     return [(doc[0], len(shingles_of(words_of(doc[1]))), leaders[doc][0], leaders[doc] == doc) for doc in documents]
 
 
+def leaders_by_all_pairs(texts: list[str]) -> list[int]:
+    """The number of the first text of each text's group. A matrix product makes this fast for a crowd."""
+    sets = [shingles_of(words_of(text)) for text in texts]
+    shared = [shingle for shingle, n in Counter(shingle for one in sets for shingle in one).items() if n > 1]
+    holds = np.array([[shingle in one for shingle in shared] for one in sets], float)
+    common, sizes, leaders = holds @ holds.T, np.array([len(one) for one in sets]), np.arange(len(sets))
+    np.fill_diagonal(common, sizes)
+    for linked in 4 * common >= 3 * (sizes[:, None] + sizes - common):
+        leaders[np.isin(leaders, leaders[linked])] = leaders[linked].min()
+    return leaders.tolist()
+
+
 def test_result_equals_brute_force_on_chains_crowds_and_odd_rows(spark):
     pick, words, template = random.Random(3), prose(1, 300).split(), prose(2, 100)
     texts = [
@@ -46,6 +60,19 @@ def test_a_crowd_of_near_copies_is_not_expanded_into_all_pairs(spark):
         assert 2_000 <= candidates(sets, forest, steps).count() < 2_000 * forest.trees
 
 
+@pytest.mark.parametrize("n_copies, salted", [(2_000, False), (400, True)])
+def test_no_link_is_lost_in_a_crowd_of_barely_similar_copies(spark, request, n_copies, salted):
+    if salted:
+        request.getfixturevalue("as_if_huge")
+    # Made up for the test: copies of one text, each a little shortened and with a few words replaced.
+    pick, words = random.Random(5), prose(1, 200).split()
+    texts = [" ".join(words[: pick.randint(190, 200)]) for _ in range(n_copies)]
+    texts = [edited(text, *pick.sample(range(200), pick.randint(4, 6)), word=f"w{n}") for n, text in enumerate(texts)]
+    found, leaders = near_duplicates(corpus(spark, enumerate(texts))), leaders_by_all_pairs(texts)
+    assert found.where("kept").count() == len(set(leaders))
+    assert bag(found.drop("n_shingles")) == bag((n, leader, n == leader) for n, leader in enumerate(leaders))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = corpus(spark, ODD_DOCUMENTS)
     kept = without_near_duplicates(docs)
