@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtally.folders import Steps, written
-from reviewtally.llm.arrays import changes, octets, offsets_of, owners, range_hashes, sliding, spread
+from reviewtally.llm.arrays import changes, octets, offsets_of, owners, range_hashes, sliding, spread, window_hashes
 from reviewtally.llm.corpus import DOCUMENT, DOCUMENT_FIELDS, boxed, identified, text_bytes
 from reviewtally.llm.excision import bytes_in, bytes_outside, marked_spans, with_spans
 from reviewtally.llm.texts import Texts, Words, columns_of, slices
@@ -20,6 +20,8 @@ _STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 _WIDE_STOPS = [int.from_bytes(mark.encode(), "little") for mark in "。！？"]
 
+_RANGE_FIELDS = f"{DOCUMENT_FIELDS}, hash long, start int, end int"
+
 
 class SpanRule(NamedTuple):
     """Which runs of sentences are compared.
@@ -30,6 +32,9 @@ class SpanRule(NamedTuple):
 
     A sentence of more than `run_on_words` words is text that lacks its stops, such as a transcript. Its clauses of
     up to `clause_words` words also form spans, as if they were the sentences of a text of their own.
+
+    A repeat may start and end inside sentences and so hold no span. Any run of more than `run_on_words` words from
+    which the spans take nothing is therefore compared word by word, across the ends of sentences.
     """
 
     sentences: int = 3
@@ -44,7 +49,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     Returns for each row its `doc_id`, the remaining `text`, the byte ranges removed as `spans`, and their size
     `n_removed`. A sentence ends at a stop or line break and goes with the white space after it. Sentences must
-    match exactly, by a 64-bit hash; the white space between them need not.
+    match exactly, by a 64-bit hash; the white space between them need not. A run of more than `rule.run_on_words`
+    words that occurs earlier never stays whole: if it loses no sentence or clause, all its words go.
 
     Null and empty texts stay as they are, and long ones are read whole. Repeated rows are one document and get
     the same result. A null id counts as the latest. Other columns are ignored, and no rows give no rows.
@@ -68,41 +74,117 @@ def without_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) ->
 
 
 def _cut(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    spans = _spans(identified(docs).drop("doc_id"), rule)
+    texts = identified(docs).drop("doc_id")
     with Steps(docs.sparkSession) as steps:
-        # Most spans occur once, and counting bare hashes finds the others without moving any positions.
-        repeated = steps.save(spans.groupBy("hash").count().where("count > 1"))
-        copies = steps.save(salted_join(spans, repeated.select("hash"), ["hash"], "left_semi", counts=repeated))
-        firsts = copies.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
-        spared = firsts.select("hash", "first.*", F.lit(-1).alias("weight"))
-        marks = copies.withColumn("weight", F.lit(1)).unionByName(spared)
-        # A repeated row brings the same marks again.
-        rows = with_spans(boxed(docs), written(marked_spans(marks.repartition(*DOCUMENT).distinct())))
+        copies = _repeated(_spans(texts, rule), steps)
+        cuts = steps.save(_later(copies.where("NOT is_anchor").drop("is_anchor")))
+        # Only around an anchor that is repeated and still stands can a long repeat have been overlooked.
+        anchors = copies.where("is_anchor").drop("is_anchor")
+        standing = _outside(_marks(anchors), cuts).groupBy("hash").agg(F.sum("weight").alias("weight"))
+        places = salted_join(anchors, standing.where("weight > 0").select("hash"), ["hash"], "left_semi")
+        runs = steps.save(_long_runs(texts, steps.save(places), rule))
+        marks = _outside(_marks(runs).repartition(*DOCUMENT).distinct(), cuts).drop("hash")
+        marks = marks.unionByName(cuts.select(*DOCUMENT, F.inline("spans"), F.lit(1).alias("weight")))
+        rows = with_spans(boxed(docs), written(marked_spans(marks)))
     rest = bytes_outside(text_bytes(F.col("row.text")), F.col("spans")).cast("string")
     return rows.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("row.text")))
 
 
+def _repeated(spans: DataFrame, steps: Steps) -> DataFrame:
+    # Most spans occur once, and counting bare hashes finds the others without moving any positions.
+    repeated = steps.save(spans.groupBy("hash").count().where("count > 1"))
+    return steps.save(salted_join(spans, repeated.select("hash"), ["hash"], "left_semi", counts=repeated))
+
+
+def _marks(copies: DataFrame) -> DataFrame:
+    """A mark on every copy, and one that takes it back on the first of each hash."""
+    firsts = copies.groupBy("hash").agg(F.min(F.struct(*DOCUMENT, "start", "end")).alias("first"))
+    spared = firsts.select("hash", "first.*", F.lit(-1).alias("weight"))
+    return copies.withColumn("weight", F.lit(1)).unionByName(spared)
+
+
+def _later(copies: DataFrame) -> DataFrame:
+    """Each document's `spans` that are covered by copies other than the first."""
+    # A repeated row brings the same marks again.
+    return marked_spans(_marks(copies).repartition(*DOCUMENT).distinct())
+
+
+def _outside(marks: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The marks that overlap none of their document's cuts."""
+    overlaps = F.exists("spans", lambda span: (span["start"] < F.col("end")) & (span["end"] > F.col("start")))
+    return with_spans(marks, cuts).where(~overlaps).drop("spans")
+
+
 def _spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
-    """The `hash` and byte range of every span."""
+    """The `hash` and byte range of every span and, with `is_anchor`, of every anchor."""
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             view = Texts.of(batch["text"])
-            hashes, starts, ends = _all_spans(view, rule)
-            text = view.text_at(starts)
-            found = {
-                "hash": hashes.view(np.int64),
-                "start": (starts - view.offsets[text]).astype(np.int32),
-                "end": (ends - view.offsets[text]).astype(np.int32),
-            }
-            yield pa.record_batch({**columns_of(batch, DOCUMENT, text), **found})
+            words = view.words()
+            for is_anchor, find in (False, _all_spans), (True, _anchors):
+                found = _located(batch, view, *find(view, words, rule))
+                yield found.append_column("is_anchor", pa.array(np.full(len(found), is_anchor)))
+
+    return texts.mapInArrow(hash_spans, f"{_RANGE_FIELDS}, is_anchor boolean")
+
 
-    return texts.mapInArrow(hash_spans, f"{DOCUMENT_FIELDS}, hash long, start int, end int")
+def _long_runs(texts: DataFrame, anchors: DataFrame, rule: SpanRule) -> DataFrame:
+    """The `hash` and byte range of every run of `run_on_words` + 1 words that holds one of the anchors."""
+    width, choices = _run_shape(rule)
+
+    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            view, starts = Texts.of(batch["text"]), batch["starts"]
+            words, text = view.words(), owners(offsets_of(starts.value_lengths().to_numpy()))
+            anchor = np.searchsorted(words.starts, view.offsets[text] + starts.flatten().to_numpy())
+            earliest = np.maximum(anchor - choices + 1, words.offsets[text])
+            first = np.unique(spread(earliest, np.minimum(anchor, words.offsets[text + 1] - width) - earliest + 1))
+            ends = _reaches(view, words.starts)[first + width - 1]
+            yield _located(batch, view, _run_hashes(words, width)[first], words.starts[first], ends)
+
+    gathered = anchors.groupBy(DOCUMENT).agg(F.collect_set("start").alias("starts"))
+    return texts.join(gathered, DOCUMENT).mapInArrow(hash_runs, _RANGE_FIELDS)
+
+
+def _located(
+    batch: pa.RecordBatch, texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    """Hashed ranges of a batch's texts as rows of `_RANGE_FIELDS`."""
+    text = texts.text_at(starts)
+    found = {
+        "hash": hashes.view(np.int64),
+        "start": (starts - texts.offsets[text]).astype(np.int32),
+        "end": (ends - texts.offsets[text]).astype(np.int32),
+    }
+    return pa.record_batch({**columns_of(batch, DOCUMENT, text), **found})
+
+
+def _run_shape(rule: SpanRule) -> tuple[int, int]:
+    """The number of words in a long run, and at how many of them its anchor can start."""
+    return rule.run_on_words + 1, rule.run_on_words // 2 + 1
+
+
+def _run_hashes(words: Words, width: int) -> np.ndarray:
+    """A hash of every run of `width` words."""
+    return window_hashes(words.hashes().view(np.uint8), 8 * width)[::8]
+
+
+def _anchors(texts: Texts, words: Words, rule: SpanRule) -> tuple[np.ndarray, ...]:
+    """The hash, start and end of each long run's anchor: of its stretches of half its length, that with the least hash.
+
+    Equal runs have equal anchors, and neighbouring runs mostly share one, so anchors are far fewer than words.
+    """
+    width, choices = _run_shape(rule)
+    hashes, text = _run_hashes(words, width - choices + 1), owners(words.offsets)
+    least = sliding(np.minimum, hashes, choices)
+    least = np.where(text[: len(least)] == text[width - 1 :], least, np.uint64(0))
+    first = np.flatnonzero(hashes == sliding(np.maximum, np.pad(least, choices - 1), choices)[: len(hashes)])
+    return hashes[first], words.starts[first], _reaches(texts, words.starts)[first + width - choices]
 
 
-def _all_spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
+def _all_spans(texts: Texts, words: Words, rule: SpanRule) -> tuple[np.ndarray, ...]:
     """The hash, start and end of the spans of sentences, and of those of clauses inside run-on sentences."""
-    words = texts.words()
     starts, ends = _sentences(words)
     spans = _hashed_runs(texts, starts, ends, rule)
     runs_on = np.searchsorted(words.starts, ends) - np.searchsorted(words.ends, starts, "right") > rule.run_on_words

@@ -105,5 +105,17 @@ def test_a_passage_without_stops_is_cut_wherever_it_stands(spark):
     assert found[60].count("buy") <= 2
 
 
+def test_a_long_repeat_that_starts_and_ends_inside_sentences_is_cut(spark):
+    documents, expected = [], []
+    for n_words in range(49, 80):
+        passage = prose(n_words, n_words, (n_words + 1) // 2).removesuffix(".")
+        for copy, gap in enumerate((" ", " ", " \t")):
+            doc_id, before, after = 3 * n_words + copy, f"Été{copy} ", f"end{copy}."
+            text = f"{before}{passage.replace(' ', gap)} {after}"
+            documents += [(doc_id, text)] * 2
+            expected += [(doc_id, before + after if copy and n_words > 50 else text)] * 2
+    assert bag(remove_repeated_sentences(corpus(spark, documents)).select("doc_id", "text")) == bag(expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_sentences(corpus(spark, [])).collect() == []
