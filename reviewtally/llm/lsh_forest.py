@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from reviewtally.folders import Steps
 from reviewtally.llm.minhash import DIGIT
 from reviewtally.operators.lookups import Lookup
-
-# A branch with more sets than this is dealt out at random, and each share is sorted by itself.
-_SETS_PER_SORT = 1_000
+from reviewtally.operators.ordering import GroupBounds, with_previous
 
 
 class Forest(NamedTuple):
@@ -46,18 +44,17 @@ def candidates_and_crowd(sets: DataFrame, forest: Forest, steps: Steps) -> tuple
     paths = members.withColumn("depth", F.explode(F.sequence(F.lit(forest.min_depth), F.lit(forest.max_depth))))
     paths = paths.withColumn("branch", _branch(F.col("root"), F.col("depth")))
     branches = paths.groupBy("branch").agg(F.count("*").alias("size"), F.max("member").alias("centre"))
-    branches = branches.where("size > 1").select("branch", "size", "centre.*")
-    placed = Lookup(branches, ["branch"], steps.save).join_to(paths)
-
-    share = F.pmod(F.xxhash64("branch", "member"), F.ceil(F.col("size") / _SETS_PER_SORT))
-    in_order = Window.partitionBy("branch", share).orderBy("label", "member")
-    crowded = F.col("size") > forest.region_size
-    mates = F.collect_list(F.when(~crowded, F.col("member"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    neighbour = F.when(F.col("depth") == forest.min_depth, F.lag("member").over(in_order))
-    others = F.when(crowded, F.array(neighbour, F.struct("company", "node"))).otherwise(mates)
-    pairs = placed.withColumn("others", others).select("member", F.explode("others")).toDF("one", "other")
+    branches = Lookup(branches.where("size > 1").select("branch", "size", "centre.*"), ["branch"], steps.save)
+    placed, crowded = branches.join_to(paths), F.col("size") > forest.region_size
+
+    before = Window.partitionBy("branch").orderBy("label", "member").rowsBetween(Window.unboundedPreceding, -1)
+    mates = placed.where(~crowded).withColumn("mates", F.collect_list("member").over(before))
+    centres = placed.where(crowded).select("member", F.struct("company", "node"))
+    crowd = members.where(F.col("count") > forest.region_size).drop("count")
+    bounds = GroupBounds(branches.rows.agg(F.max("size")).collect()[0][0] or 0)
+    neighbours = with_previous(crowd, "root", ["label", "member"], bounds).select("member", "previous.member")
+    pairs = mates.select("member", F.explode("mates")).union(centres).union(neighbours).toDF("one", "other")
     ends = F.least("one", "other")["node"].alias("node"), F.greatest("one", "other")["node"].alias("peer")
-    crowd = placed.where(crowded & (F.col("depth") == forest.min_depth))
     proposed = pairs.where("one != other").groupBy(*ends).agg(F.count("*").alias("votes"))
     return proposed, crowd.select("member.node").distinct()
 
@@ -67,11 +64,11 @@ def _branch(tree: Column, depth: Column) -> Column:
 
 
 def _members(sets: DataFrame, forest: Forest, steps: Steps) -> DataFrame:
-    """Each set in every top branch, or `root`, where it is not alone. A `member` sorts by how much company it has."""
+    """Each set in every top branch, or `root`, with a `count` above one. A `member` sorts by the company it has."""
     n_bytes = forest.max_depth * DIGIT.itemsize
     planted = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
     labelled = planted.withColumn("label", F.substring("signature", F.col("tree") * n_bytes + 1, F.lit(n_bytes)))
     entries = labelled.select("node", "label", _branch(F.col("tree"), F.lit(forest.min_depth)).alias("root"))
     shared = Lookup(entries.groupBy("root").count().where("count > 1"), ["root"], steps.save)
     company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    return shared.join_to(entries).select("root", "label", F.struct(company, "node").alias("member"))
+    return shared.join_to(entries).select("root", "count", "label", F.struct(company, "node").alias("member"))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -73,6 +74,18 @@ def test_no_link_is_lost_in_a_crowd_of_barely_similar_copies(spark, request, n_c
     assert bag(found.drop("n_shingles")) == bag((n, leader, n == leader) for n, leader in enumerate(leaders))
 
 
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_each_set_of_a_large_branch_meets_its_neighbour_in_label_order(spark, request, in_ranges):
+    if in_ranges:
+        request.getfixturevalue("as_if_huge")
+    nodes = random.Random(7).sample(range(3_000), 3_000)
+    rows = [(node, place.to_bytes(16, "big")) for place, node in enumerate(nodes)]
+    sets = spark.createDataFrame(sorted(rows), "node long, signature binary")
+    with Steps(spark) as steps:
+        pairs = set(map(frozenset, candidates(sets, Forest(trees=1), steps).drop("votes").collect()))
+    assert sum(frozenset(pair) in pairs for pair in pairwise(nodes)) == len(nodes) - 1
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = corpus(spark, ODD_DOCUMENTS)
     kept = without_near_duplicates(docs)
