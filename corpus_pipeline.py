@@ -16,22 +16,25 @@ from reviewtally.llm.jobs import packing_list, table, toxicity_model, training_s
 from reviewtally.llm.near_dedup import without_near_duplicates
 from reviewtally.llm.sentence_dedup import without_repeated_sentences
 from reviewtally.llm.toxicity import without_toxic
-from reviewtally.session import build_session
+from reviewtally.session import build_session, small_arrow_batches
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that the classifier rejects."""
-    return without_toxic(docs, toxicity_model(docs, table(spark, sf_dir, "labels")))
+    with small_arrow_batches(spark):
+        return without_toxic(docs, toxicity_model(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return without_near_duplicates(docs)
+    with small_arrow_batches(spark):
+        return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the runs of sentences that came before, and drop the documents that had nothing else."""
-    return without_repeated_sentences(docs)
+    with small_arrow_batches(spark):
+        return without_repeated_sentences(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece its place in a training sequence."""
-    return packing_list(docs)
+    with small_arrow_batches(spark):
+        return packing_list(docs)
 
 
 STAGES = [
@@ -70,7 +74,8 @@ def publish(spark: SparkSession, sf_dir: str, folder: str) -> None:
             raise FileExistsError(path)
     with Steps(spark) as steps:
         _cleaned(spark, sf_dir, steps).write.parquet(documents)
-    training_sequences(spark.read.parquet(documents)).write.parquet(sequences)
+    with small_arrow_batches(spark):
+        training_sequences(spark.read.parquet(documents)).write.parquet(sequences)
 
 
 def _cleaned(spark: SparkSession, sf_dir: str, steps: Steps) -> DataFrame:

@@ -68,6 +68,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # A model's own cache of words outlives it, so a worker would keep one for every task that it has run.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._reserved = [str(token).lower().encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[bytes, bytes] = {}
         self.reuses_words = False

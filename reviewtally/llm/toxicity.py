@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtally.folders import Steps
+from reviewtally.folders import Steps, written
 from reviewtally.llm.arrays import offsets_of, range_sums
-from reviewtally.llm.corpus import agreed_labels
+from reviewtally.llm.corpus import DOCUMENT, agreed_labels, boxed, identity
 from reviewtally.llm.subwords import BUCKETS, Subwords
 from reviewtally.llm.texts import slices
+from reviewtally.operators.lookups import Lookup
 
 # A text is averaged as if it had this many more words of no meaning, so that one n-gram cannot convict a short one.
 _PADDING_WORDS = 40
@@ -49,11 +50,13 @@ class ToxicityModel(NamedTuple):
 
         @F.arrow_udf("double")
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_bucket = np.zeros(BUCKETS)
-            by_bucket[buckets] = leanings
+            # Few buckets have a leaning, so a table of their places is much smaller than one of the leanings.
+            places, by_place = np.zeros(BUCKETS, np.min_scalar_type(len(buckets))), np.append(0.0, leanings)
+            places[buckets] = np.arange(1, len(by_place))
             for column in columns:
                 bags = (Subwords.of(batch["text"]) for batch in slices([pa.record_batch({"text": column})]))
-                log_odds = [bag.totals(by_bucket) / (bag.n_words + _PADDING_WORDS) + prior for bag in bags]
+                placed = (bag._replace(buckets=places[bag.buckets]) for bag in bags)
+                log_odds = [bag.totals(by_place) / (bag.n_words + _PADDING_WORDS) + prior for bag in placed]
                 yield pa.array((1 + np.tanh(np.concatenate(log_odds) / 2)) / 2)
 
         return toxicity(_readable(text))
@@ -86,8 +89,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows that `score_toxicity` passes, with all their columns."""
-    return docs.where(model.score(docs["text"]) < threshold)
+    """The rows that `score_toxicity` passes, with all their columns. Texts are scored once, during this call."""
+    toxic = Lookup(docs.where(model.score(docs["text"]) >= threshold).select(identity(docs)), DOCUMENT, written)
+    rejected = F.broadcast(toxic.rows) if toxic.is_small else toxic.rows
+    return boxed(docs).join(rejected, DOCUMENT, "left_anti").select("row.*")
 
 
 def _readable(text: Column) -> Column:

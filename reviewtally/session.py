@@ -3,10 +3,14 @@
 The jobs give the same results in any session and leave its settings as they were.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = 2**21
+
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +29,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session, or join the running one. Without `master`, `spark-submit` decides."""
     builder = SparkSession.builder.appName("reviewtally").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Actions inside the block hand their rows to Python about `ARROW_BATCH_BYTES` at a time. No row is ever cut.
+
+    Spark's usual batch holds up to 64 MB of long texts. It is copied several times outside the executor's heap,
+    and much of that memory stays with the executor afterwards.
+    """
+    before = spark.conf.get(_ARROW_BATCH_LIMIT, None)
+    spark.conf.set(_ARROW_BATCH_LIMIT, ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_ARROW_BATCH_LIMIT)
+        else:
+            spark.conf.set(_ARROW_BATCH_LIMIT, before)

@@ -3,10 +3,13 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ProcessPoolExecutor
 from itertools import combinations
+from multiprocessing import get_context
 from pathlib import Path
 
 import numpy as np
+import psutil
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,7 +20,7 @@ from tokenizers import Tokenizer
 from reviewtally.llm import jobs, tokenization
 from reviewtally.llm.packing import fullest, pack, plan_bins, sequences
 from reviewtally.llm.tokenization import TOKEN, Encoder, token_pieces
-from tests.llm.support import ODD_DOCUMENTS, corpus
+from tests.llm.support import ODD_DOCUMENTS, corpus, prose
 from tests.support import bag, columns_frame, stored_rows
 
 EXAMPLES = settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -50,6 +53,20 @@ def test_ids_are_those_of_the_tokenizer_on_any_text(monkeypatch, name, reuses_wo
         assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == expected
 
 
+def megabytes_after_each_task(n_tasks: int) -> list[int]:
+    definition, texts, sizes = Path(tokenizer_file()).read_text(encoding="utf-8"), pa.array([prose(1, 60_000)]), []
+    for _ in range(n_tasks):
+        Encoder(definition).encode(texts)
+        sizes.append(psutil.Process().memory_info().rss >> 20)
+    return sizes
+
+
+def test_a_worker_does_not_grow_with_the_tasks_it_has_run():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        sizes = worker.submit(megabytes_after_each_task, 36).result()
+    assert min(sizes[-4:]) - max(sizes[4:8]) < 20
+
+
 @EXAMPLES
 @given(st.lists(st.integers(1, 20), max_size=9), st.integers(0, 40))
 def test_no_combination_is_fuller(lengths, room):

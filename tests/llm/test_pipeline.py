@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reviewtally.llm import minhash, sentence_dedup, tokenization, toxicity
 from reviewtally.llm.jobs import packing_list, table
+from reviewtally.llm.texts import slices
 from tests.llm.support import ODD_DOCUMENTS, corpus, edited, labels, prose
 from tests.support import bag
 
@@ -55,5 +57,26 @@ def test_published_sequences_hold_the_cleaned_documents(spark, data_dir_with, tm
         corpus_pipeline.main(arguments)
 
 
+@pytest.mark.parametrize(
+    ("stage", "reader"),
+    [("toxicity", toxicity), ("near_dedup", minhash), ("substring_dedup", sentence_dedup), ("packing", tokenization)],
+)
+def test_a_large_partition_reaches_python_in_small_batches(spark, data_dir_with, monkeypatch, stage, reader):
+    def checked_slices(batches, *arguments):
+        for batch in batches:
+            if batch.nbytes > 3 * 2**20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from slices([batch], *arguments)
+
+    monkeypatch.setattr(reader, "slices", checked_slices)
+    data_dir = data_dir_with([(n, prose(n, 5_000)) for n in range(1_000, 1_120)])
+    table(spark, data_dir, "documents").coalesce(1).write.parquet(f"{data_dir}/one_file.parquet")
+    docs, limit = table(spark, data_dir, "one_file"), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(limit)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir)
+    assert {row.doc_id for row in result.collect()} == set(range(1_000, 1_120))
+    assert spark.conf.get(limit) == before
+
+
 def test_no_rows_give_no_rows(spark, data_dir_with):
     assert corpus_pipeline.run(spark, data_dir_with([])).collect() == []

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reviewtally.llm import jobs
 from reviewtally.llm.subwords import Subwords
@@ -37,6 +38,15 @@ def test_odd_rows_are_harmless_and_a_long_text_is_read_to_its_end(spark, model):
     assert all(0 <= score <= 1 for (score,) in tuples(score_toxicity(docs, model).select("score")))
 
 
+def test_a_toxic_text_takes_no_other_row_of_its_id_with_it(spark, model, as_if_huge):
+    insult = edited(prose(999, 80), 5, 40, 60, word="gronkwaffle")
+    harmless = [(1, prose(1, 80)), (None, prose(2, 80)), (None, None), *[(2, prose(3, 80))] * 2]
+    docs = corpus(spark, [*harmless, (1, insult), (None, insult), *[(3, insult)] * 2])
+    docs = docs.withColumn("headers", F.create_map(F.lit("lang"), F.lit("en")))
+    kept = without_toxic(docs, model)
+    assert kept.dtypes == docs.dtypes and bag(kept.select("doc_id", "text")) == bag(harmless)
+
+
 def test_held_out_documents_are_told_apart(spark, large_sample_dir):
     held_out = jobs.classify_toxicity(spark, large_sample_dir).where("held_out")
     scored = held_out.join(jobs.table(spark, large_sample_dir, "labels"), "doc_id")
